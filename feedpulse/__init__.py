@@ -11,3 +11,21 @@ Parquet tables.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "models"]
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped-map fits run in Python workers, which may not have the package
+    installed; pickling its functions by value makes the job self-contained.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
