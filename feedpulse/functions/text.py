@@ -18,7 +18,7 @@ def short_decimal(col: Column) -> Column:
 
 def fixed2(col: Column) -> Column:
     """Exactly two decimals, ties to even; 'n/a' when NULL."""
-    return F.coalesce(F.format_string("%.2f", F.bround(col, 2)), F.lit("n/a"))
+    return F.when(col.isNotNull(), F.format_string("%.2f", F.bround(col, 2))).otherwise(F.lit("n/a"))
 
 
 def day_label(col: Column) -> Column:

@@ -65,11 +65,14 @@ def value_counts(obs: DataFrame, keys: list[str]) -> DataFrame:
 
 def mid_ranks(counts: DataFrame, keys: list[str], ranges: int = 64) -> DataFrame:
     """Adds the mid-rank of each distinct value within its key (equal values share it)."""
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", probs, 10000).alias("_cuts"))
-    ranged = (counts.join(F.broadcast(cuts), keys)
-              .withColumn("_range", F.size(F.filter("_cuts", lambda x: x < F.col("value"))))
-              .drop("_cuts"))
+    if ranges <= 1:
+        ranged = counts.withColumn("_range", F.lit(0))
+    else:
+        probs = [i / ranges for i in range(1, ranges)]
+        cuts = counts.groupBy(*keys).agg(F.percentile_approx("value", probs, 10000).alias("_cuts"))
+        ranged = (counts.join(F.broadcast(cuts), keys)
+                  .withColumn("_range", F.size(F.filter("_cuts", lambda x: x < F.col("value"))))
+                  .drop("_cuts"))
     totals = ranged.groupBy(*keys, "_range").agg(F.sum("c").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
