@@ -538,13 +538,14 @@ FROM {_ACTORS} a WHERE {_DAY} <= {_D} GROUP BY user_id
 """
 
 FEED_ACTIONS_INGEST_SQL = f"""
-SELECT {_DAY} AS event_date, ts, user_id, post_id, {_ACTION} AS action, gender, age, country, city, os, source,
-       exp_group, received_at
+SELECT {_DAY} AS event_date, timezone('UTC', ts) AS ts, user_id, post_id, {_ACTION} AS action, gender, age, country,
+       city, os, source, exp_group, timezone('UTC', received_at) AS received_at
 FROM feed_actions
 WHERE ts IS NOT NULL AND user_id IS NOT NULL AND post_id IS NOT NULL AND {_ACTION} IN ('view', 'like')
 """
 
 MESSAGE_ACTIONS_INGEST_SQL = f"""
-SELECT {_DAY} AS event_date, ts, user_id, recipient_id, gender, age, country, city, os, source, received_at
+SELECT {_DAY} AS event_date, timezone('UTC', ts) AS ts, user_id, recipient_id, gender, age, country, city, os,
+       source, timezone('UTC', received_at) AS received_at
 FROM message_actions WHERE ts IS NOT NULL AND user_id IS NOT NULL AND recipient_id IS NOT NULL
 """

@@ -267,7 +267,7 @@ ev AS (SELECT {_bucket(seconds)} AS bucket, user_id AS feed_user,
        FROM message_actions WHERE ts >= TIMESTAMPTZ '{start}+00' AND ts < TIMESTAMPTZ '{end}+00' {vis}),
 agg AS (SELECT bucket, count(DISTINCT feed_user) AS users_feed, sum(v) AS views, sum(l) AS likes,
                count(DISTINCT sender) AS users_messenger, sum(m) AS messages FROM ev GROUP BY 1)
-SELECT cal.bucket, CAST(timezone('UTC', cal.bucket) AS DATE) AS date, strftime(timezone('UTC', cal.bucket), '%H:%M')
+SELECT timezone('UTC', cal.bucket) AS bucket, CAST(timezone('UTC', cal.bucket) AS DATE) AS date, strftime(timezone('UTC', cal.bucket), '%H:%M')
          AS hour_minutes,
        CAST(coalesce(users_feed, 0) AS BIGINT) AS users_feed, CAST(coalesce(views, 0) AS BIGINT) AS views,
        CAST(coalesce(likes, 0) AS BIGINT) AS likes, CAST(coalesce(users_messenger, 0) AS BIGINT) AS users_messenger,

@@ -48,11 +48,13 @@ WITH ev AS (SELECT {_BUCKET} AS bucket, received_at, user_id AS feed_user,
                    CAST(coalesce({_ACTION} = 'like', false) AS INT) AS l, NULL::BIGINT AS sender, 0 AS m
             FROM feed_actions
             UNION ALL SELECT {_BUCKET}, received_at, NULL, 0, 0, user_id, 1 FROM message_actions),
-last_arrival AS (SELECT max(received_at) AS t FROM ev)
-SELECT bucket, count(DISTINCT feed_user) AS users_feed, CAST(sum(v) AS BIGINT) AS views,
-       CAST(sum(l) AS BIGINT) AS likes, count(DISTINCT sender) AS users_messenger, CAST(sum(m) AS BIGINT) AS messages
-FROM ev WHERE received_at <= bucket + INTERVAL 25 MINUTE
-GROUP BY bucket HAVING bucket + INTERVAL 25 MINUTE < (SELECT t FROM last_arrival)
+last_arrival AS (SELECT max(received_at) AS t FROM ev),
+agg AS (SELECT bucket, count(DISTINCT feed_user) AS users_feed, CAST(sum(v) AS BIGINT) AS views,
+               CAST(sum(l) AS BIGINT) AS likes, count(DISTINCT sender) AS users_messenger,
+               CAST(sum(m) AS BIGINT) AS messages
+        FROM ev WHERE received_at <= bucket + INTERVAL 25 MINUTE
+        GROUP BY bucket HAVING bucket + INTERVAL 25 MINUTE < (SELECT t FROM last_arrival))
+SELECT timezone('UTC', bucket) AS bucket, users_feed, views, likes, users_messenger, messages FROM agg
 """
 
 _UNPIVOT = ", ".join(f"('{m}', CAST({m} AS DOUBLE))" for m in
