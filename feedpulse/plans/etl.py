@@ -363,12 +363,52 @@ def segment_table_path(spark: SparkSession, data_dir: str) -> str:
     return job_path(spark, "segments", source_tag(data_dir))
 
 
-def run_daily_segment_etl(spark: SparkSession, data_dir: str, day=ETL_DAY) -> DataFrame:
-    """Daily job: load one day's segment counters into the day-partitioned segment table."""
+def user_table_root(spark: SparkSession, data_dir: str) -> str:
+    return job_path(spark, "user_first_seen", source_tag(data_dir))
+
+
+def ensure_user_table(spark: SparkSession, feed: DataFrame, messages: DataFrame, root: str,
+                      day: dt.date) -> dt.date | None:
+    """Merge the stored user table forward to ``day`` if it is behind; returns the day it reaches."""
+    through = merged_through(spark, root)
+    if through is not None and through >= day:
+        return through
+    if through is None:
+        earliest = actor_rows(feed, messages).agg(F.min("ts")).first()[0]
+        if earliest is None:
+            return None
+        first = earliest.date()
+    else:
+        first = through + dt.timedelta(days=1)
+    return merge_user_days(spark, feed, messages, root, first, day)
+
+
+def segment_counters_from_users(feed: DataFrame, messages: DataFrame, users: DataFrame, day: dt.date) -> DataFrame:
+    """One day's segment counters with attributes from a user table merged through that day."""
+    acts = tagged_activity(feed, messages, day, day)
+    return segment_rollup(acts.join(users.select("user_id", *ATTRIBUTES), "user_id", "left")).select(
+        *SEGMENT_COLUMNS)
+
+
+def run_daily_segment_etl(spark: SparkSession, data_dir: str, day=ETL_DAY, incremental: bool = True) -> DataFrame:
+    """Daily job: load one day's segment counters into the day-partitioned segment table.
+
+    With ``incremental`` the stored user table is merged forward by the new
+    day and supplies the attributes, so the job reads one day of events and
+    the user table instead of the whole history. A day older than the table
+    (a late backfill) is computed from the history instead.
+    """
     day = as_date(day)
     logs = Logs(spark, data_dir)
+    feed, messages = logs.feed, logs.messages
     target = segment_table_path(spark, data_dir)
-    load_segments(logs.feed, logs.messages, day, day, target)
+    root = user_table_root(spark, data_dir)
+    through = ensure_user_table(spark, feed, messages, root, day) if incremental else None
+    if through == day:
+        write_partitions(segment_counters_from_users(feed, messages, user_table(spark, root, day), day), target,
+                         ["event_date"])
+    else:
+        load_segments(feed, messages, day, day, target)
     return read_segments(spark, target).where(F.col("event_date") == F.lit(day))
 
 
@@ -386,7 +426,7 @@ def run_user_first_seen_merge(spark: SparkSession, data_dir: str, last_day=SPAN_
     """Bring the stored user table up to ``last_day``, starting at the first day of the logs."""
     last_day = as_date(last_day)
     logs = Logs(spark, data_dir)
-    root = job_path(spark, "user_first_seen", source_tag(data_dir))
+    root = user_table_root(spark, data_dir)
     if first_day is None:
         earliest = actor_rows(logs.feed, logs.messages).agg(F.min("ts")).first()[0]
         first_day = earliest.date() if earliest is not None else last_day

@@ -257,3 +257,17 @@ def test_marks_flags(spark):
     flags = series.period_flag(marks, dt.date(2026, 5, 1), dt.date(2026, 5, 4)).orderBy("event_date").collect()
     assert [r.flag for r in flags] == [0, 1, 1, 0]
     assert math.isclose(sum(r.flag for r in flags), 2)
+
+
+def test_daily_segments_from_user_table_equal_history_path(spark, tmp_path):
+    days = [DAY - dt.timedelta(days=d) for d in range(3)]
+    f = [(ts(8, day=days[2]), 1, 10, "view", 0, 20, "iOS"), (ts(8, day=days[1]), 1, 10, "like", None, 21, None),
+         (ts(9, day=days[0]), 1, 11, "view", None, None, "Android"), (ts(9, day=days[0]), 4, 11, "view", 1, 30, None)]
+    m = [(ts(10, day=days[0]), 4, 1, 1, 30, "iOS"), (ts(10, day=days[0]), 4, 9, 1, 30, "iOS"),
+         (ts(11, day=days[1]), 1, 4, 0, 21, "iOS")]
+    feed, msgs = feed_rows(spark, f), message_rows(spark, m)
+    root = str(tmp_path / "users")
+    assert etl.ensure_user_table(spark, feed, msgs, root, days[0]) == days[0]
+    fast = etl.segment_counters_from_users(feed, msgs, etl.user_table(spark, root, days[0]), days[0])
+    slow = etl.segment_counters(feed, msgs, days[0], days[0])
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
