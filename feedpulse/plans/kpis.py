@@ -368,3 +368,30 @@ FROM k
 FEED_DAILY_KPIS_EXACT_SQL = f"""
 SELECT event_date, dau, views, likes, ctr FROM ({FEED_DAILY_REPORT_SQL})
 """
+
+_BLOCKS = ", ".join(f"('{kind}', {i}, '{label}', '{metric}')"
+                    for kind, spec in (("audience", AUDIENCE_BLOCKS), ("activity", ACTIVITY_BLOCKS))
+                    for i, (label, metric) in enumerate(spec))
+
+_FIXED2 = "coalesce(printf('%.2f', round_even({x}, 2)), 'n/a')"
+
+APP_DIGEST_SQL = f"""
+WITH r AS ({APP_DAILY_REPORT_SQL}),
+l AS (SELECT event_date, kv.metric, kv.value FROM r, LATERAL (VALUES {_METRIC_UNPIVOT}) kv(metric, value)),
+c AS (SELECT *, value / nullif(lag(value, 1) OVER w, 0) * 100 - 100 AS c1,
+                value / nullif(lag(value, 7) OVER w, 0) * 100 - 100 AS c7
+      FROM l WINDOW w AS (PARTITION BY metric ORDER BY event_date)),
+last AS (SELECT * FROM c WHERE event_date = (SELECT max(event_date) FROM c)),
+layout AS (SELECT * FROM (VALUES {_BLOCKS}) t(kind, pos, label, metric)),
+blocks AS (SELECT kind, pos, event_date,
+                  label || ': ' ||
+                  CASE WHEN last.metric = 'ctr' THEN coalesce(CAST(value AS VARCHAR), 'n/a')
+                       ELSE replace(format('{{:,}}', CAST(value AS BIGINT)), ',', ' ') END || chr(10) ||
+                  'day ago: ' || {_FIXED2.format(x='c1')} || '%' || chr(10) ||
+                  'week ago: ' || {_FIXED2.format(x='c7')} || '%' || chr(10) || chr(10) AS block
+           FROM layout JOIN last USING (metric))
+SELECT kind, event_date,
+       CASE kind WHEN 'audience' THEN 'Audience data for ' ELSE 'Activity data for ' END ||
+       strftime(event_date, '%a %d %b') || chr(10) || chr(10) || string_agg(block, '' ORDER BY pos) AS text
+FROM blocks GROUP BY kind, event_date
+"""

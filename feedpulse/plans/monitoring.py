@@ -317,3 +317,40 @@ WITH b AS ({_bands_sql(INTERVAL_METRICS_SQL, 'metric', False)})
 SELECT metric, bucket, value, low, up, coalesce(value < low OR value > up, false) AS is_alert
 FROM b WHERE bucket = (SELECT max(bucket) FROM b)
 """
+
+_OS = "coalesce(os, 'unknown')"
+
+SEGMENT_INTERVAL_ALERTS_SQL = f"""
+WITH ev AS (SELECT {_OS} AS os, {_bucket(3600)} AS bucket, user_id,
+                   CAST(coalesce({_ACTION} = 'view', false) AS INT) AS v,
+                   CAST(coalesce({_ACTION} = 'like', false) AS INT) AS l
+            FROM feed_actions WHERE ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-05-25 00:00:00+00'),
+agg AS (SELECT os, bucket, count(DISTINCT user_id) AS users_feed, sum(v) AS views, sum(l) AS likes FROM ev GROUP BY 1, 2),
+grid AS (SELECT o.os, b AS bucket FROM (SELECT DISTINCT os FROM agg) o,
+         generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00', TIMESTAMPTZ '2026-05-24 23:00:00+00', INTERVAL 1 HOUR) t(b)),
+w AS (SELECT grid.os, grid.bucket, coalesce(users_feed, 0) AS users_feed, coalesce(views, 0) AS views,
+             coalesce(likes, 0) AS likes FROM grid LEFT JOIN agg USING (os, bucket)),
+l AS (SELECT w.os, w.bucket, kv.metric, kv.value FROM w,
+      LATERAL (VALUES ('users_feed', CAST(users_feed AS DOUBLE)), ('views', CAST(views AS DOUBLE)),
+                      ('likes', CAST(likes AS DOUBLE))) kv(metric, value)),
+q AS (SELECT *, CASE WHEN count(value) OVER p = 5 THEN quantile_cont(value, 0.25) OVER p END AS q25,
+                CASE WHEN count(value) OVER p = 5 THEN quantile_cont(value, 0.75) OVER p END AS q75
+      FROM l WINDOW p AS (PARTITION BY os, metric ORDER BY bucket ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+r AS (SELECT *, q25 - 4 * (q75 - q25) AS raw_low, q75 + 4 * (q75 - q25) AS raw_up FROM q),
+s AS (SELECT *, avg(raw_low) OVER t AS low, avg(raw_up) OVER t AS up
+      FROM r WINDOW t AS (PARTITION BY os, metric ORDER BY bucket ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT os, metric, timezone('UTC', bucket) AS bucket, value, low, up FROM s WHERE value < low OR value > up
+"""
+
+ALERT_MESSAGES_SQL = f"""
+WITH b AS ({_bands_sql(INTERVAL_METRICS_SQL, 'metric', False)}),
+c AS (SELECT metric, bucket, value, prev_value, value / nullif(prev_value, 0) * 100 - 100 AS change_pct
+      FROM b WHERE bucket = (SELECT max(bucket) FROM b) AND (value < low OR value > up)),
+d AS (SELECT *, CASE WHEN change_pct > 0 THEN 'up' WHEN change_pct < 0 THEN 'down' ELSE 'flat' END AS direction FROM c)
+SELECT metric, bucket, CAST(value AS BIGINT) AS value, change_pct, direction,
+       strftime(bucket, '%H:%M') || ' - ' || strftime(bucket + INTERVAL 15 MINUTE, '%H:%M') || chr(10) || chr(10) ||
+       metric || ': ' || replace(format('{{:,}}', CAST(value AS BIGINT)), ',', ' ') || chr(10) || chr(10) ||
+       'period ago: ' || coalesce(printf('%.2f', round_even(change_pct, 2)), 'n/a') || '%' ||
+       CASE direction WHEN 'up' THEN ' {ARROW_UP}' WHEN 'down' THEN ' {ARROW_DOWN}' ELSE '' END AS message
+FROM d
+"""
