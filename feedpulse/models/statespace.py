@@ -51,38 +51,52 @@ class Design:
         return q
 
 
-def kalman(y: np.ndarray, x: np.ndarray, design: Design, obs: float, level: float, slope: float):
-    """Filter y; returns log-likelihood (diffuse steps left out), final state mean and covariance."""
+def kalman(y: np.ndarray, x: np.ndarray, design: Design, obs, level, slope):
+    """Filters y for a batch of variance settings at once.
+
+    ``obs``, ``level`` and ``slope`` are arrays of equal length G (one entry
+    per setting). Returns the log-likelihoods (diffuse steps left out), final
+    state means (G, d) and covariances (G, d, d).
+    """
+    obs, level, slope = (np.atleast_1d(np.asarray(v, dtype=float)) for v in (obs, level, slope))
+    g, d = len(obs), design.dim
     t_mat = design.transition()
-    q = design.noise(level, slope)
-    a = np.zeros(design.dim)
-    p = np.eye(design.dim) * DIFFUSE
-    loglik, seen = 0.0, 0
+    q = np.zeros((g, d, d))
+    q[:, 0, 0] = level
+    if design.trend:
+        q[:, 1, 1] = slope
+    a = np.zeros((g, d))
+    p = np.broadcast_to(np.eye(d) * DIFFUSE, (g, d, d)).copy()
+    loglik = np.zeros(g)
+    seen = 0
     for i in range(len(y)):
         z = design.loading(x[i])
         if not np.isnan(y[i]):
-            f = float(z @ p @ z) + obs
-            v = y[i] - float(z @ a)
-            k = p @ z / f
-            a = a + k * v
-            p = p - np.outer(k, z @ p)
+            pz = p @ z
+            f = pz @ z + obs
+            v = y[i] - a @ z
+            k = pz / f[:, None]
+            a = a + k * v[:, None]
+            p = p - k[:, :, None] * pz[:, None, :]
             seen += 1
-            if seen > design.dim:
+            if seen > d:
                 loglik += -0.5 * (np.log(2 * np.pi * f) + v * v / f)
-        a = t_mat @ a
+        a = a @ t_mat.T
         p = t_mat @ p @ t_mat.T + q
     return loglik, a, p
 
 
-def fit(y: np.ndarray, x: np.ndarray, design: Design) -> tuple[float, float, float, float]:
-    """Grid maximum likelihood of (observation, level, slope) variances; returns them and the log-likelihood."""
-    best = None
+def fit(y: np.ndarray, x: np.ndarray, design: Design):
+    """Grid maximum likelihood of (observation, level, slope) variances, all settings filtered together.
+
+    Returns the chosen variances, the log-likelihood and the final state mean and covariance.
+    """
     slopes = SLOPE_GRID if design.trend else (0.0,)
-    for obs, level, slope in itertools.product(OBS_GRID, LEVEL_GRID, slopes):
-        ll, _, _ = kalman(y, x, design, obs, level, slope)
-        if best is None or ll > best[3]:
-            best = (obs, level, slope, ll)
-    return best
+    grid = np.array(list(itertools.product(OBS_GRID, LEVEL_GRID, slopes)))
+    ll, a, p = kalman(y, x, design, grid[:, 0], grid[:, 1], grid[:, 2])
+    best = int(np.argmax(ll))
+    obs, level, slope = grid[best]
+    return float(obs), float(level), float(slope), float(ll[best]), a[best], p[best]
 
 
 def counterfactual(pre_y: np.ndarray, pre_x: np.ndarray, post_x: np.ndarray, trend: bool):
@@ -104,8 +118,7 @@ def counterfactual(pre_y: np.ndarray, pre_x: np.ndarray, post_x: np.ndarray, tre
         pre_x = (pre_x[:, keep] - xm[keep]) / xs[keep]
         post_x = (post_x[:, keep] - xm[keep]) / xs[keep]
     design = Design(trend=trend, n_reg=pre_x.shape[1])
-    obs, level, slope, ll = fit(z, pre_x, design)
-    _, a, p = kalman(z, pre_x, design, obs, level, slope)
+    obs, level, slope, ll, a, p = fit(z, pre_x, design)
     t_mat = design.transition()
     q = design.noise(level, slope)
     h = len(post_x)
