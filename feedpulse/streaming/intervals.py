@@ -7,7 +7,8 @@ more than ``lateness`` after the bucket's end: the watermark is placed on
 ``received_at`` (before the late filter, so every arrival moves it) and each
 bucket's state carries an event-time timeout at ``bucket end + lateness``.
 ``applyInPandasWithState`` keeps per-bucket state - counts plus the exact
-user sets, or fixed-size HyperLogLog registers for the approximate variant -
+user sets, or for the approximate variant a sketch that holds exact hashes
+while small and fixed-size HyperLogLog registers once large -
 and emits a bucket once, with final values, when its timeout fires. State
 and output commits go through the query checkpoint, so a stop and restart
 neither loses nor repeats a bucket.
@@ -37,7 +38,8 @@ METRICS = ["users_feed", "views", "likes", "users_messenger", "messages"]
 OUTPUT_SCHEMA = ("bucket timestamp, users_feed bigint, views bigint, likes bigint, users_messenger bigint, "
                  "messages bigint")
 EXACT_STATE = "views bigint, likes bigint, messages bigint, feed_users array<bigint>, senders array<bigint>"
-APPROX_STATE = "views bigint, likes bigint, messages bigint, feed_regs binary, sender_regs binary"
+APPROX_STATE = ("views bigint, likes bigint, messages bigint, feed_sparse array<bigint>, feed_regs binary, "
+                "sender_sparse array<bigint>, sender_regs binary")
 
 HLL_P = 14
 HLL_M = 1 << HLL_P
@@ -53,21 +55,22 @@ def read_log_stream(spark: SparkSession, path: str, schema, max_files: int | Non
 
 def tagged_stream(feed: DataFrame, messages: DataFrame, seconds: int = BUCKET_SECONDS,
                   lateness: int = LATENESS_SECONDS, hashed: bool = False) -> DataFrame:
-    """Both logs as one stream of tagged rows, watermarked on arrival time, late rows removed."""
-    null_id = F.lit(None).cast("bigint")
-    f = feed.select(floor_seconds("ts", seconds).alias("bucket"), "received_at",
-                    F.col("user_id").alias("feed_user"), is_view().cast("int").alias("v"),
-                    is_like().cast("int").alias("l"), null_id.alias("sender"), F.lit(0).alias("m"))
-    m = messages.select(floor_seconds("ts", seconds).alias("bucket"), "received_at", null_id.alias("feed_user"),
-                        F.lit(0).alias("v"), F.lit(0).alias("l"), F.col("user_id").alias("sender"),
-                        F.lit(1).alias("m"))
+    """Both logs as one stream of tagged rows, watermarked on arrival time, late rows removed.
+
+    ``uid`` is the acting user (feed actor or sender) and ``m`` tells the
+    logs apart (0 feed, 1 message); with ``hashed`` the id is replaced by its
+    64-bit hash for sketching. No column is NULL, so ids reach Python as
+    exact 64-bit integers.
+    """
+    f = feed.select(floor_seconds("ts", seconds).alias("bucket"), "received_at", F.col("user_id").alias("uid"),
+                    is_view().cast("int").alias("v"), is_like().cast("int").alias("l"), F.lit(0).alias("m"))
+    m = messages.select(floor_seconds("ts", seconds).alias("bucket"), "received_at", F.col("user_id").alias("uid"),
+                        F.lit(0).alias("v"), F.lit(0).alias("l"), F.lit(1).alias("m"))
     rows = f.unionByName(m).withWatermark("received_at", "0 seconds")
     deadline = F.col("bucket") + F.make_dt_interval(secs=F.lit(seconds + lateness))
     rows = rows.where(F.col("received_at") <= deadline)
     if hashed:
-        rows = rows.select("bucket", "received_at", "v", "l", "m",
-                           F.when(F.col("feed_user").isNotNull(), F.xxhash64("feed_user")).alias("feed_user"),
-                           F.when(F.col("sender").isNotNull(), F.xxhash64("sender")).alias("sender"))
+        rows = rows.withColumn("uid", F.xxhash64("uid"))
     return rows
 
 
@@ -75,6 +78,10 @@ def _deadline_ms(bucket, seconds: int, lateness: int) -> int:
     return int(pd.Timestamp(bucket).value // 1_000_000) + (seconds + lateness) * 1000
 
 
+def _ids(pdf: pd.DataFrame, log: int) -> np.ndarray:
+    return pdf.loc[pdf["m"] == log, "uid"].to_numpy(dtype=np.int64)
+
+
 def _exact_state(seconds: int, lateness: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         bucket = key[0]
@@ -90,14 +97,17 @@ def _exact_state(seconds: int, lateness: int):
             views += int(pdf["v"].sum())
             likes += int(pdf["l"].sum())
             msgs += int(pdf["m"].sum())
-            users.update(int(u) for u in pdf["feed_user"].dropna().unique())
-            send.update(int(u) for u in pdf["sender"].dropna().unique())
+            users.update(int(u) for u in np.unique(_ids(pdf, 0)))
+            send.update(int(u) for u in np.unique(_ids(pdf, 1)))
         state.update((views, likes, msgs, sorted(users), sorted(send)))
         state.setTimeoutTimestamp(max(_deadline_ms(bucket, seconds, lateness), state.getCurrentWatermarkMs() + 1))
         yield from ()
     return update
 
 
+SPARSE_MAX = 4096
+
+
 def hll_add(regs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Adds 64-bit hashes to HyperLogLog registers (index from the top bits, rank of the rest)."""
     if len(hashes) == 0:
@@ -122,31 +132,47 @@ def hll_count(regs: np.ndarray) -> int:
     return int(round(est))
 
 
+def sketch_add(sparse: list[int], dense: bytes, hashes: np.ndarray) -> tuple[list[int], bytes]:
+    """Adds hashes to a sketch that keeps exact hashes up to SPARSE_MAX, then HyperLogLog registers.
+
+    Small sets are counted exactly (64-bit hashes practically never
+    collide); a set that outgrows the sparse list moves to fixed-size
+    registers, so the state of a bucket stays bounded however many users it has.
+    """
+    if not dense:
+        merged = set(sparse)
+        merged.update(int(h) for h in np.unique(hashes))
+        if len(merged) <= SPARSE_MAX:
+            return sorted(merged), b""
+        regs = hll_add(np.zeros(HLL_M, dtype=np.uint8), np.fromiter(merged, dtype=np.int64, count=len(merged)))
+        return [], regs.tobytes()
+    regs = np.frombuffer(dense, dtype=np.uint8).copy()
+    return [], hll_add(regs, hashes).tobytes()
+
+
+def sketch_count(sparse: list[int], dense: bytes) -> int:
+    return hll_count(np.frombuffer(dense, dtype=np.uint8)) if dense else len(sparse)
+
+
 def _approx_state(seconds: int, lateness: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         bucket = key[0]
         if state.hasTimedOut:
-            views, likes, msgs, fr, sr = state.get
+            views, likes, msgs, fs, fd, ss, sd = state.get
             state.remove()
-            fu = np.frombuffer(fr, dtype=np.uint8)
-            se = np.frombuffer(sr, dtype=np.uint8)
-            yield pd.DataFrame({"bucket": [bucket], "users_feed": [hll_count(fu)], "views": [views],
-                                "likes": [likes], "users_messenger": [hll_count(se)], "messages": [msgs]})
+            yield pd.DataFrame({"bucket": [bucket], "users_feed": [sketch_count(fs or [], fd or b"")],
+                                "views": [views], "likes": [likes],
+                                "users_messenger": [sketch_count(ss or [], sd or b"")], "messages": [msgs]})
             return
-        if state.exists:
-            views, likes, msgs, fr, sr = state.get
-            fu = np.frombuffer(fr, dtype=np.uint8).copy()
-            se = np.frombuffer(sr, dtype=np.uint8).copy()
-        else:
-            views, likes, msgs = 0, 0, 0
-            fu, se = np.zeros(HLL_M, dtype=np.uint8), np.zeros(HLL_M, dtype=np.uint8)
+        views, likes, msgs, fs, fd, ss, sd = state.get if state.exists else (0, 0, 0, [], b"", [], b"")
+        fs, fd, ss, sd = fs or [], fd or b"", ss or [], sd or b""
         for pdf in batches:
             views += int(pdf["v"].sum())
             likes += int(pdf["l"].sum())
             msgs += int(pdf["m"].sum())
-            fu = hll_add(fu, pdf["feed_user"].dropna().to_numpy(dtype=np.int64))
-            se = hll_add(se, pdf["sender"].dropna().to_numpy(dtype=np.int64))
-        state.update((views, likes, msgs, fu.tobytes(), se.tobytes()))
+            fs, fd = sketch_add(fs, fd, _ids(pdf, 0))
+            ss, sd = sketch_add(ss, sd, _ids(pdf, 1))
+        state.update((views, likes, msgs, fs, fd, ss, sd))
         state.setTimeoutTimestamp(max(_deadline_ms(bucket, seconds, lateness), state.getCurrentWatermarkMs() + 1))
         yield from ()
     return update
