@@ -4,12 +4,14 @@ Lateness and closing follow arrival time. A row is late when its
 ``received_at`` is more than ``lateness`` after its bucket's end; late rows
 are dropped by a stateless filter. A bucket closes once any row has arrived
 more than ``lateness`` after the bucket's end: the watermark is placed on
-``received_at`` (before the late filter, so every arrival moves it) and each
-bucket's state carries an event-time timeout at ``bucket end + lateness``.
-``applyInPandasWithState`` keeps per-bucket state - counts plus the exact
-user sets, or for the approximate variant a sketch that holds exact hashes
-while small and fixed-size HyperLogLog registers once large -
-and emits a bucket once, with final values, when its timeout fires. State
+``received_at`` (before the late filter, so every arrival moves it) and the
+state of each day carries an event-time timeout at the earliest deadline
+(``bucket end + lateness``) among its open buckets.
+``applyInPandasWithState`` keeps, per UTC day, the partial metrics of that
+day's open buckets - counts plus the exact user sets, or for the approximate
+variant a sketch that holds exact hashes while small and fixed-size
+HyperLogLog registers once large - and emits each bucket once, with final
+values, after the watermark passes its deadline. State
 and output commits go through the query checkpoint, so a stop and restart
 neither loses nor repeats a bucket.
 
@@ -37,9 +39,6 @@ METRICS = ["users_feed", "views", "likes", "users_messenger", "messages"]
 
 OUTPUT_SCHEMA = ("bucket timestamp, users_feed bigint, views bigint, likes bigint, users_messenger bigint, "
                  "messages bigint")
-EXACT_STATE = "views bigint, likes bigint, messages bigint, feed_users array<bigint>, senders array<bigint>"
-APPROX_STATE = ("views bigint, likes bigint, messages bigint, feed_sparse array<bigint>, feed_regs binary, "
-                "sender_sparse array<bigint>, sender_regs binary")
 
 HLL_P = 14
 HLL_M = 1 << HLL_P
@@ -74,37 +73,10 @@ def tagged_stream(feed: DataFrame, messages: DataFrame, seconds: int = BUCKET_SE
     return rows
 
 
-def _deadline_ms(bucket, seconds: int, lateness: int) -> int:
-    return int(pd.Timestamp(bucket).value // 1_000_000) + (seconds + lateness) * 1000
-
-
 def _ids(pdf: pd.DataFrame, log: int) -> np.ndarray:
     return pdf.loc[pdf["m"] == log, "uid"].to_numpy(dtype=np.int64)
 
 
-def _exact_state(seconds: int, lateness: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bucket = key[0]
-        if state.hasTimedOut:
-            views, likes, msgs, feed_users, senders = state.get
-            state.remove()
-            yield pd.DataFrame({"bucket": [bucket], "users_feed": [len(feed_users)], "views": [views],
-                                "likes": [likes], "users_messenger": [len(senders)], "messages": [msgs]})
-            return
-        views, likes, msgs, fu, se = state.get if state.exists else (0, 0, 0, [], [])
-        users, send = set(fu or []), set(se or [])
-        for pdf in batches:
-            views += int(pdf["v"].sum())
-            likes += int(pdf["l"].sum())
-            msgs += int(pdf["m"].sum())
-            users.update(int(u) for u in np.unique(_ids(pdf, 0)))
-            send.update(int(u) for u in np.unique(_ids(pdf, 1)))
-        state.update((views, likes, msgs, sorted(users), sorted(send)))
-        state.setTimeoutTimestamp(max(_deadline_ms(bucket, seconds, lateness), state.getCurrentWatermarkMs() + 1))
-        yield from ()
-    return update
-
-
 SPARSE_MAX = 4096
 
 
@@ -154,37 +126,115 @@ def sketch_count(sparse: list[int], dense: bytes) -> int:
     return hll_count(np.frombuffer(dense, dtype=np.uint8)) if dense else len(sparse)
 
 
-def _approx_state(seconds: int, lateness: int):
+class _Bucket:
+    """Partial metrics of one open bucket: counts plus user sets or sketches."""
+
+    def __init__(self, approx: bool):
+        self.views = self.likes = self.messages = 0
+        self.approx = approx
+        self.feed: set[int] | tuple[list[int], bytes] = ([], b"") if approx else set()
+        self.senders: set[int] | tuple[list[int], bytes] = ([], b"") if approx else set()
+
+    def add(self, pdf: pd.DataFrame) -> None:
+        self.views += int(pdf["v"].sum())
+        self.likes += int(pdf["l"].sum())
+        self.messages += int(pdf["m"].sum())
+        feed, senders = _ids(pdf, 0), _ids(pdf, 1)
+        if self.approx:
+            self.feed = sketch_add(*self.feed, feed)
+            self.senders = sketch_add(*self.senders, senders)
+        else:
+            self.feed.update(int(u) for u in np.unique(feed))
+            self.senders.update(int(u) for u in np.unique(senders))
+
+    def users(self) -> tuple[int, int]:
+        if self.approx:
+            return sketch_count(*self.feed), sketch_count(*self.senders)
+        return len(self.feed), len(self.senders)
+
+
+def _load(state: GroupState, approx: bool) -> dict[int, _Bucket]:
+    if not state.exists:
+        return {}
+    row = state.get
+    out = {}
+    for i, start in enumerate(row[0]):
+        b = _Bucket(approx)
+        b.views, b.likes, b.messages = int(row[1][i]), int(row[2][i]), int(row[3][i])
+        if approx:
+            b.feed = (list(row[4][i] or []), bytes(row[5][i] or b""))
+            b.senders = (list(row[6][i] or []), bytes(row[7][i] or b""))
+        else:
+            b.feed, b.senders = set(row[4][i] or []), set(row[5][i] or [])
+        out[int(start)] = b
+    return out
+
+
+def _save(state: GroupState, buckets: dict[int, _Bucket], approx: bool) -> None:
+    keys = sorted(buckets)
+    cols = [keys, [buckets[k].views for k in keys], [buckets[k].likes for k in keys],
+            [buckets[k].messages for k in keys]]
+    if approx:
+        cols += [[buckets[k].feed[0] for k in keys], [buckets[k].feed[1] for k in keys],
+                 [buckets[k].senders[0] for k in keys], [buckets[k].senders[1] for k in keys]]
+    else:
+        cols += [[sorted(buckets[k].feed) for k in keys], [sorted(buckets[k].senders) for k in keys]]
+    state.update(tuple(cols))
+
+
+def _day_state(seconds: int, lateness: int, approx: bool):
+    """State per UTC day: the day's open buckets; each is emitted once when its deadline has passed.
+
+    A bucket is closed when the watermark (latest arrival seen) is past its
+    end plus the lateness. The group's event-time timeout is the earliest
+    deadline among its open buckets, so closed buckets are emitted in the
+    batch after the watermark passes them, with or without new data.
+    """
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        bucket = key[0]
-        if state.hasTimedOut:
-            views, likes, msgs, fs, fd, ss, sd = state.get
+        buckets = _load(state, approx)
+        if not state.hasTimedOut:
+            for pdf in batches:
+                starts = pdf["bucket"].to_numpy(dtype="datetime64[s]").astype(np.int64)
+                for start in np.unique(starts):
+                    buckets.setdefault(int(start), _Bucket(approx)).add(pdf[starts == start])
+        watermark = state.getCurrentWatermarkMs()
+        deadline = {k: (k + seconds + lateness) * 1000 for k in buckets}
+        closed = sorted(k for k in buckets if deadline[k] < watermark)
+        if closed:
+            users = [buckets[k].users() for k in closed]
+            yield pd.DataFrame({
+                "bucket": pd.to_datetime(closed, unit="s"), "users_feed": [u[0] for u in users],
+                "views": [buckets[k].views for k in closed], "likes": [buckets[k].likes for k in closed],
+                "users_messenger": [u[1] for u in users], "messages": [buckets[k].messages for k in closed]})
+            for k in closed:
+                del buckets[k]
+        if buckets:
+            _save(state, buckets, approx)
+            state.setTimeoutTimestamp(max(min(deadline[k] for k in buckets), watermark + 1))
+        else:
             state.remove()
-            yield pd.DataFrame({"bucket": [bucket], "users_feed": [sketch_count(fs or [], fd or b"")],
-                                "views": [views], "likes": [likes],
-                                "users_messenger": [sketch_count(ss or [], sd or b"")], "messages": [msgs]})
-            return
-        views, likes, msgs, fs, fd, ss, sd = state.get if state.exists else (0, 0, 0, [], b"", [], b"")
-        fs, fd, ss, sd = fs or [], fd or b"", ss or [], sd or b""
-        for pdf in batches:
-            views += int(pdf["v"].sum())
-            likes += int(pdf["l"].sum())
-            msgs += int(pdf["m"].sum())
-            fs, fd = sketch_add(fs, fd, _ids(pdf, 0))
-            ss, sd = sketch_add(ss, sd, _ids(pdf, 1))
-        state.update((views, likes, msgs, fs, fd, ss, sd))
-        state.setTimeoutTimestamp(max(_deadline_ms(bucket, seconds, lateness), state.getCurrentWatermarkMs() + 1))
-        yield from ()
     return update
 
 
+EXACT_DAY_STATE = ("buckets array<bigint>, views array<bigint>, likes array<bigint>, messages array<bigint>, "
+                   "feed_users array<array<bigint>>, senders array<array<bigint>>")
+APPROX_DAY_STATE = ("buckets array<bigint>, views array<bigint>, likes array<bigint>, messages array<bigint>, "
+                    "feed_sparse array<array<bigint>>, feed_regs array<binary>, "
+                    "sender_sparse array<array<bigint>>, sender_regs array<binary>")
+
+
 def closed_buckets(feed: DataFrame, messages: DataFrame, approx: bool = False, seconds: int = BUCKET_SECONDS,
                    lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Streaming DataFrame of closed buckets with their five metrics, each emitted once."""
+    """Streaming DataFrame of closed buckets with their five metrics, each emitted once.
+
+    State is keyed by UTC day, so the state store holds one entry per day
+    with open buckets rather than one per bucket.
+    """
     rows = tagged_stream(feed, messages, seconds, lateness, hashed=approx)
-    fn = _approx_state(seconds, lateness) if approx else _exact_state(seconds, lateness)
-    return rows.groupBy("bucket").applyInPandasWithState(
-        fn, OUTPUT_SCHEMA, APPROX_STATE if approx else EXACT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    rows = rows.withColumn("day", F.date_trunc("day", "bucket"))
+    return rows.groupBy("day").applyInPandasWithState(
+        _day_state(seconds, lateness, approx), OUTPUT_SCHEMA, APPROX_DAY_STATE if approx else EXACT_DAY_STATE,
+        "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_bucket_stream(spark: SparkSession, feed_path: str, message_path: str, target: str, checkpoint: str,
