@@ -227,7 +227,7 @@ def run_app_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | st
     report = app_daily_report(logs.feed, logs.messages, as_of).cache()
     export_csv(report.orderBy("event_date"), job_path(spark, "app_daily_report", f"as_of={as_of}"))
     digest = app_digest(report)
-    write_outbox(outbox_rows(digest, "app_digest", F.concat(F.col("kind"), F.lit("/"), F.col("event_date")),
+    write_outbox(outbox_rows(digest, "app_digest", F.concat(F.col("kind"), F.lit("@"), F.col("event_date")),
                              F.col("event_date"), F.col("text")), job_path(spark, "outbox"))
     return report
 

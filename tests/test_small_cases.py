@@ -271,3 +271,20 @@ def test_daily_segments_from_user_table_equal_history_path(spark, tmp_path):
     fast = etl.segment_counters_from_users(feed, msgs, etl.user_table(spark, root, days[0]), days[0])
     slow = etl.segment_counters(feed, msgs, days[0], days[0])
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+
+
+def test_reports_replace_their_outbox_entries_on_rerun(spark, data_root):
+    import os
+
+    from feedpulse.session import job_path
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    for _ in range(2):
+        kpis.run_feed_daily_report(spark, data_dir)
+        kpis.run_app_daily_report(spark, data_dir)
+    outbox = spark.read.parquet(job_path(spark, "outbox"))
+    assert outbox.groupBy("kind", "key").count().where("count > 1").count() == 0
+    assert outbox.where(F.col("kind") == "feed_daily_report").count() == 1
+    assert outbox.where(F.col("kind") == "app_digest").count() == 2
+    csv = spark.read.option("header", True).csv(job_path(spark, "app_daily_report", "as_of=2026-05-25"))
+    assert csv.columns[0] == "event_date" and csv.count() == 8
