@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of an action value before matching.
@@ -57,6 +57,22 @@ def ts_on_days(first_day: dt.date | None, last_day: dt.date | None, col: str = "
     return cond
 
 
+def on_days(df: DataFrame, first_day: dt.date | None, last_day: dt.date | None, col: str = "ts") -> DataFrame:
+    """Rows of ``df`` whose day of ``col`` lies in [first_day, last_day].
+
+    Filters the raw timestamp (row-group statistics) and, when the input is a
+    day-partitioned table with an ``event_date`` column, the partition
+    column too, so only the partitions of those days are listed and read.
+    """
+    cond = ts_on_days(first_day, last_day, col)
+    if "event_date" in df.columns:
+        if first_day is not None:
+            cond = cond & (F.col("event_date") >= F.lit(first_day))
+        if last_day is not None:
+            cond = cond & (F.col("event_date") <= F.lit(last_day))
+    return df.where(cond)
+
+
 def floor_seconds(col: str | Column, seconds: int) -> Column:
     """Timestamp floored to a multiple of ``seconds`` since the epoch (UTC aligned)."""
     c = F.col(col) if isinstance(col, str) else col

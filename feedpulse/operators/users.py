@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import ts_on_days, utc_day
+from feedpulse.functions.columns import on_days, utc_day
 from feedpulse.operators.calendar import day_calendar, fill_calendar
 
 ATTRIBUTES = ("gender", "age", "os")
@@ -21,7 +21,7 @@ def first_seen_counts(events: DataFrame, key: str, first_day: dt.date, last_day:
     only after the minimum; the upper bound can be pushed to the scan because
     rows after it cannot move an earlier first sighting.
     """
-    first = (events.where(ts_on_days(None, last_day))
+    first = (on_days(events, None, last_day)
              .groupBy(key).agg(F.min("ts").alias("first_ts"))
              .select(utc_day("first_ts").alias("event_date"))
              .where(F.col("event_date") >= F.lit(first_day))
@@ -35,11 +35,12 @@ def latest_value(col: str) -> Column:
     return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col("ts"), F.col(col))))[col]
 
 
-def actor_rows(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Rows of both logs as (user_id, ts, gender, age, os, log); recipients are not actors."""
+def actor_rows(feed: DataFrame, messages: DataFrame, first_day: dt.date | None = None,
+               last_day: dt.date | None = None) -> DataFrame:
+    """Rows of both logs in the day range as (user_id, ts, gender, age, os, log); recipients are not actors."""
     cols = ["user_id", "ts", *ATTRIBUTES]
-    return (feed.select(*cols, F.lit("feed").alias("log"))
-            .unionByName(messages.select(*cols, F.lit("message").alias("log"))))
+    return (on_days(feed, first_day, last_day).select(*cols, F.lit("feed").alias("log"))
+            .unionByName(on_days(messages, first_day, last_day).select(*cols, F.lit("message").alias("log"))))
 
 
 def latest_attributes(feed: DataFrame, messages: DataFrame, until_day: dt.date) -> DataFrame:
@@ -48,7 +49,7 @@ def latest_attributes(feed: DataFrame, messages: DataFrame, until_day: dt.date)
     One partial-plus-final aggregate per user; a hot user is reduced map-side
     before the shuffle.
     """
-    rows = actor_rows(feed, messages).where(ts_on_days(None, until_day))
+    rows = actor_rows(feed, messages, None, until_day)
     return (rows.groupBy("user_id")
             .agg(*[latest_value(a).alias(a) for a in ATTRIBUTES],
                  utc_day(F.min("ts")).alias("first_seen")))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, is_like, is_view, normalized_action, ratio, ts_on_days, utc_day
+from feedpulse.functions.columns import as_date, is_like, is_view, normalized_action, on_days, ratio, utc_day
 from feedpulse.operators.users import ATTRIBUTES, actor_rows, latest_attributes
 from feedpulse.session import job_path, source_tag
 from feedpulse.sources.sinks import write_partitions
@@ -31,14 +31,14 @@ COUNTERS = ["views", "likes", "messages_received", "messages_sent", "users_recei
 
 def user_feed_activity(feed: DataFrame, day: dt.date) -> DataFrame:
     """Views and likes per user active in the feed on ``day`` (users with only other actions get 0)."""
-    return (feed.where(ts_on_days(day, day))
+    return (on_days(feed, day, day)
             .groupBy("user_id")
             .agg(F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
             .select(F.lit(day).alias("event_date"), "user_id", "views", "likes"))
 
 
 def _day_messages(messages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    return messages.where(ts_on_days(first_day, last_day) & F.col("recipient_id").isNotNull())
+    return on_days(messages, first_day, last_day).where(F.col("recipient_id").isNotNull())
 
 
 def messages_sent_per_user(messages: DataFrame, day: dt.date) -> DataFrame:
@@ -67,7 +67,7 @@ def tagged_activity(feed: DataFrame, messages: DataFrame, first_day: dt.date, la
     null_id = F.lit(None).cast("bigint")
     parts = []
     if with_feed:
-        parts.append(feed.where(ts_on_days(first_day, last_day)).select(
+        parts.append(on_days(feed, first_day, last_day).select(
             utc_day("ts").alias("event_date"), "user_id",
             is_view().cast("int").alias("v"), is_like().cast("int").alias("l"),
             zero.alias("s"), null_id.alias("partner_s"), zero.alias("r"), null_id.alias("partner_r")))
@@ -114,7 +114,7 @@ def user_daily_activity(feed: DataFrame, messages: DataFrame, day: dt.date) -> D
 
 def daily_attribute_maxima(feed: DataFrame, messages: DataFrame, last_day: dt.date) -> DataFrame:
     """Per (user_id, event_date) with actor rows: (ts, value) of the day's latest non-NULL attributes."""
-    rows = actor_rows(feed, messages).where(ts_on_days(None, last_day))
+    rows = actor_rows(feed, messages, None, last_day)
     return (rows.groupBy("user_id", utc_day("ts").alias("event_date"))
             .agg(*[F.max(F.when(F.col(a).isNotNull(), F.struct("ts", a))).alias(a) for a in ATTRIBUTES]))
 
@@ -221,7 +221,7 @@ USER_STATE_SCHEMA = ("user_id bigint, first_feed_day date, first_message_day dat
 
 def user_days_delta(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Days [first_day, last_day] of both logs reduced to the user-state shape."""
-    rows = actor_rows(feed, messages).where(ts_on_days(first_day, last_day))
+    rows = actor_rows(feed, messages, first_day, last_day)
     return (rows.groupBy("user_id").agg(
         F.min(F.when(F.col("log") == "feed", utc_day("ts"))).alias("first_feed_day"),
         F.min(F.when(F.col("log") == "message", utc_day("ts"))).alias("first_message_day"),

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import is_like, is_view, ratio, ts_on_days, utc_day
+from feedpulse.functions.columns import is_like, is_view, on_days, ratio, utc_day
 from feedpulse.functions.hashing import hash_bucket
 from feedpulse.operators.resample import dense_index, poisson_replicates, subsample_draws
 from feedpulse.operators.two_sample import CONTROL, TREATMENT, mann_whitney, side_moments, welch_from_moments, \
@@ -59,7 +59,7 @@ def user_ctr_units(feed: DataFrame, experiments: DataFrame, kind: str | None = N
         experiments = experiments.where(F.col("kind") == kind)
     lo, hi = period_bounds(experiments)
     days = broadcast_if_small(experiment_days(experiments))
-    rows = (feed.where(ts_on_days(lo, hi) & F.col("exp_group").isNotNull())
+    rows = (on_days(feed, lo, hi).where(F.col("exp_group").isNotNull())
             .select(utc_day("ts").alias("event_date"), "exp_group", "user_id",
                     is_view().cast("int").alias("v"), is_like().cast("int").alias("l")))
     return (rows.join(days, ["exp_group", "event_date"])

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, ts_on_days, utc_day
+from feedpulse.functions.columns import as_date, on_days, utc_day
 from feedpulse.models.dlt import Z90, fit_dlt, forecast
 from feedpulse.plans.series import SPAN_FIRST, SERIES_UNTIL, TRAIN_UNTIL, future_frame, total_activity_series, \
     with_flag
@@ -274,7 +274,7 @@ def information_criterion(rows: DataFrame) -> DataFrame:
 def segment_activity_rows(feed: DataFrame, marks: DataFrame, first_day: dt.date, until: dt.date,
                           periods: int = HORIZON) -> DataFrame:
     """Daily feed activity per os and per age value, gap-free, plus future rows with the flag."""
-    rows = feed.where(ts_on_days(first_day, until) & F.col("action").isNotNull())
+    rows = on_days(feed, first_day, until).where(F.col("action").isNotNull())
     segs = rows.select(utc_day("ts").alias("event_date"),
                        F.explode(F.array(
                            F.struct(F.lit("os").alias("dimension"),

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, is_like, is_view, rounded_ctr, ts_on_days, utc_day
+from feedpulse.functions.columns import as_date, is_like, is_view, on_days, rounded_ctr, utc_day
 from feedpulse.functions.text import day_label, fixed2, grouped_int, short_decimal
 from feedpulse.operators.calendar import day_calendar, fill_calendar
 from feedpulse.operators.users import first_seen_counts
@@ -38,7 +38,7 @@ def feed_day_counts(feed: DataFrame, first_day: dt.date, last_day: dt.date, exac
     aggs = [users, F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes")]
     if posts:
         aggs.append(F.count_distinct("post_id").alias("active_posts"))
-    return (feed.where(ts_on_days(first_day, last_day))
+    return (on_days(feed, first_day, last_day)
             .groupBy(utc_day("ts").alias("event_date")).agg(*aggs))
 
 
@@ -66,7 +66,7 @@ def feed_digest_text(kpis: DataFrame) -> DataFrame:
 
 def daily_active_posts(feed: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Distinct posts with any feed action per day, 0 on days without rows."""
-    counts = (feed.where(ts_on_days(first_day, last_day))
+    counts = (on_days(feed, first_day, last_day)
               .groupBy(utc_day("ts").alias("event_date"))
               .agg(F.count_distinct("post_id").alias("active_posts")))
     return fill_calendar(day_calendar(feed.sparkSession, first_day, last_day), counts, "event_date",
@@ -75,7 +75,7 @@ def daily_active_posts(feed: DataFrame, first_day: dt.date, last_day: dt.date) -
 
 def messenger_daily_kpis(messages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Distinct senders and messages sent per day; receiving does not make a user active."""
-    counts = (messages.where(ts_on_days(first_day, last_day))
+    counts = (on_days(messages, first_day, last_day)
               .groupBy(utc_day("ts").alias("event_date"))
               .agg(F.count_distinct("user_id").alias("dau_mes"), F.count(F.lit(1)).alias("messages_sent")))
     return fill_calendar(day_calendar(messages.sparkSession, first_day, last_day), counts, "event_date",

@@ -41,6 +41,9 @@ def tagged_events(feed: DataFrame, messages: DataFrame | None, start: dt.datetim
         cond = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
         if visible_at is not None:
             cond = cond & (F.col("received_at") <= F.lit(visible_at))
+        if "event_date" in df.columns:
+            last = (end - dt.timedelta(microseconds=1)).date()
+            cond = cond & F.col("event_date").between(F.lit(start.date()), F.lit(last))
         return df.where(cond)
 
     null_id = F.lit(None).cast("bigint")

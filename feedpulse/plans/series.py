@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, is_like, is_view, ratio, ts_on_days, utc_day
+from feedpulse.functions.columns import as_date, is_like, is_view, on_days, ratio, utc_day
 from feedpulse.operators.calendar import day_calendar
 from feedpulse.sources.tables import Logs
 
@@ -41,7 +41,7 @@ def with_flag(days: DataFrame, marks: DataFrame, kind: str, name: str = "anomaly
 
 def daily_feed_series(feed: DataFrame, until: dt.date) -> DataFrame:
     """Exact daily dau, views, likes, unrounded ctr, active and new posts from the log's first day to ``until``."""
-    rows = feed.where(ts_on_days(None, until))
+    rows = on_days(feed, None, until)
     daily = rows.groupBy(utc_day("ts").alias("event_date")).agg(
         F.count_distinct("user_id").alias("dau"), F.count_if(is_view()).alias("views"),
         F.count_if(is_like()).alias("likes"), F.count_distinct("post_id").alias("active_posts"))
@@ -58,9 +58,9 @@ def daily_feed_series(feed: DataFrame, until: dt.date) -> DataFrame:
 def total_activity_series(feed: DataFrame, messages: DataFrame, marks: DataFrame, first_day: dt.date,
                           until: dt.date) -> DataFrame:
     """Daily dau, feed activity, messages and their total, with the 0/1 model flag."""
-    f = (feed.where(ts_on_days(first_day, until)).groupBy(utc_day("ts").alias("event_date"))
+    f = (on_days(feed, first_day, until).groupBy(utc_day("ts").alias("event_date"))
          .agg(F.count_distinct("user_id").alias("dau"), F.count("action").alias("activity")))
-    m = (messages.where(ts_on_days(first_day, until)).groupBy(utc_day("ts").alias("event_date"))
+    m = (on_days(messages, first_day, until).groupBy(utc_day("ts").alias("event_date"))
          .agg(F.count("recipient_id").alias("mes_activity")))
     cal = day_calendar(feed.sparkSession, first_day, until)
     out = cal.join(f, "event_date", "left").join(m, "event_date", "left").fillna(

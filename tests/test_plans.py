@@ -44,3 +44,22 @@ def test_rank_sums_never_use_an_unpartitioned_window(spark):
     assert windows
     for line in windows:
         assert not re.search(r"\], \[\], \[", line), line
+
+
+def test_day_partitioned_input_is_pruned_and_gives_the_same_kpis(spark, data_root, tmp_path):
+    import datetime as dt
+
+    from feedpulse.functions.columns import utc_day
+    from feedpulse.sources.tables import Logs
+
+    raw = Logs(spark, os.path.join(data_root, "sf0.001")).feed
+    target = str(tmp_path / "feed_by_day")
+    raw.withColumn("event_date", utc_day("ts")).write.partitionBy("event_date").parquet(target)
+    by_day = spark.read.parquet(target)
+    as_of = dt.date(2026, 5, 25)
+    got = kpis.feed_daily_kpis(by_day, as_of)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, kpis.feed_daily_kpis(raw, as_of).collect()))
+    plan = plan_of(got)
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan), plan
+    window = monitoring.interval_metrics(by_day, None, dt.datetime(2026, 5, 19), dt.datetime(2026, 5, 20, 10))
+    assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan_of(window))
