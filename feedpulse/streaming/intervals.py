@@ -7,8 +7,8 @@ more than ``lateness`` after the bucket's end: the watermark is placed on
 ``received_at`` (before the late filter, so every arrival moves it) and the
 state of each day carries an event-time timeout at the earliest deadline
 (``bucket end + lateness``) among its open buckets.
-``applyInPandasWithState`` keeps, per UTC day, the partial metrics of that
-day's open buckets - counts plus the exact user sets, or for the approximate
+``applyInPandasWithState`` keeps, per UTC day and user salt, the partial
+metrics of that day's open buckets - counts plus the exact user sets, or for the approximate
 variant a sketch that holds exact hashes while small and fixed-size
 HyperLogLog registers once large - and emits each bucket once, with final
 values, after the watermark passes its deadline. State
@@ -223,33 +223,57 @@ APPROX_DAY_STATE = ("buckets array<bigint>, views array<bigint>, likes array<big
                     "sender_sparse array<array<bigint>>, sender_regs array<binary>")
 
 
-def closed_buckets(feed: DataFrame, messages: DataFrame, approx: bool = False, seconds: int = BUCKET_SECONDS,
-                   lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Streaming DataFrame of closed buckets with their five metrics, each emitted once.
+# Default number of user salts per day key; raise it with the cluster's core count.
+SALTS = 4
+
 
-    State is keyed by UTC day, so the state store holds one entry per day
-    with open buckets rather than one per bucket.
+def closed_buckets(feed: DataFrame, messages: DataFrame, approx: bool = False, seconds: int = BUCKET_SECONDS,
+                   lateness: int = LATENESS_SECONDS, salts: int = SALTS) -> DataFrame:
+    """Streaming DataFrame of closed-bucket parts: one row per closed bucket and user salt.
+
+    State is keyed by UTC day and a salt taken from a hash of the user, so
+    the rows of one busy quarter hour spread over ``salts`` tasks. A user
+    always lands in the same salt, so the parts' user sets are disjoint and
+    their counts add up exactly (approximately, for sketches); all parts of
+    a bucket close in the same micro-batch. :func:`bucket_totals` adds them.
     """
     rows = tagged_stream(feed, messages, seconds, lateness, hashed=approx)
-    rows = rows.withColumn("day", F.date_trunc("day", "bucket"))
-    return rows.groupBy("day").applyInPandasWithState(
+    rows = (rows.withColumn("day", F.date_trunc("day", "bucket"))
+            .withColumn("salt", F.pmod(F.xxhash64("uid"), F.lit(salts))))
+    return rows.groupBy("day", "salt").applyInPandasWithState(
         _day_state(seconds, lateness, approx), OUTPUT_SCHEMA, APPROX_DAY_STATE if approx else EXACT_DAY_STATE,
         "append", GroupStateTimeout.EventTimeTimeout)
 
 
+def bucket_totals(parts: DataFrame) -> DataFrame:
+    """One row per bucket: the five metrics summed over the bucket's salted parts."""
+    return parts.groupBy("bucket").agg(*[F.sum(m).cast("bigint").alias(m) for m in METRICS]).select(
+        "bucket", *METRICS)
+
+
+def _write_batch(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (bucket_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    return write
+
+
 def run_bucket_stream(spark: SparkSession, feed_path: str, message_path: str, target: str, checkpoint: str,
-                      approx: bool = False, max_files: int | None = None) -> DataFrame:
+                      approx: bool = False, max_files: int | None = None, salts: int = SALTS) -> DataFrame:
     """Runs the bucket stream over all available files and returns the bucket table.
 
-    The file sink with its metadata log is exactly-once: rerunning resumes
-    from the checkpoint and adds only buckets closed by new files.
+    Each micro-batch's closed buckets are written to a partition named by the
+    batch id; a batch replayed after a failure rewrites its own partition, so
+    a stop and restart neither loses nor repeats a bucket.
     """
     feed = read_log_stream(spark, feed_path, FEED_SCHEMA, max_files)
     messages = read_log_stream(spark, message_path, MESSAGE_SCHEMA, max_files)
-    query = (closed_buckets(feed, messages, approx).writeStream.format("parquet").option("path", target)
-             .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start())
+    query = (closed_buckets(feed, messages, approx, salts=salts).writeStream.foreachBatch(_write_batch(target))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(target)
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(target).drop("batch_id")
 
 
 # ------------------------------------------------------------------- alerts
@@ -263,7 +287,7 @@ def _judge_batch(spark: SparkSession, buckets_path: str, alerts_path: str, a: fl
     bucket_schema = OUTPUT_SCHEMA + ", batch_id bigint"
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        fresh = bucket_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(buckets_path))
         stored = spark.read.schema(bucket_schema).parquet(buckets_path)
@@ -291,12 +315,12 @@ def _judge_batch(spark: SparkSession, buckets_path: str, alerts_path: str, a: fl
 
 
 def run_alert_stream(spark: SparkSession, feed_path: str, message_path: str, root: str, a: float = 4.0,
-                     n: int = 5, max_files: int | None = None) -> DataFrame:
+                     n: int = 5, max_files: int | None = None, salts: int = SALTS) -> DataFrame:
     """Closed buckets judged as they close; returns every alert emitted so far (each once)."""
     feed = read_log_stream(spark, feed_path, FEED_SCHEMA, max_files)
     messages = read_log_stream(spark, message_path, MESSAGE_SCHEMA, max_files)
     buckets_path, alerts_path = f"{root}/buckets", f"{root}/alerts"
-    query = (closed_buckets(feed, messages).writeStream
+    query = (closed_buckets(feed, messages, salts=salts).writeStream
              .foreachBatch(_judge_batch(spark, buckets_path, alerts_path, a, n, BUCKET_SECONDS))
              .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()

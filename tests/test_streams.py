@@ -45,3 +45,17 @@ def test_bucket_and_alert_streams_survive_restart(spark, data_root, tmp_path):
     assert assert_matches(buckets, src, STREAM_INTERVAL_METRICS_SQL) == len(duck(src, STREAM_INTERVAL_METRICS_SQL))
     assert alerts.select("metric", "bucket").distinct().count() == alerts.count()
     assert_matches(alerts, src, STREAM_ALERTS_SQL)
+
+
+def test_salted_state_gives_the_same_buckets(spark, data_root, tmp_path):
+    from feedpulse.streaming.intervals import stream_source
+
+    src = os.path.join(data_root, "sf0.001")
+    feed = stream_source(spark, f"{src}/feed_actions.parquet")
+    msgs = stream_source(spark, f"{src}/message_actions.parquet")
+    results = []
+    for salts in (1, 3):
+        out = str(tmp_path / f"salts{salts}")
+        rows = run_bucket_stream(spark, feed, msgs, f"{out}/b", f"{out}/c", salts=salts).collect()
+        results.append(sorted(map(tuple, rows)))
+    assert results[0] == results[1] and len(results[0]) > 0
