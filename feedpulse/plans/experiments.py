@@ -237,17 +237,14 @@ def ab_test_report(units: DataFrame, experiments: DataFrame, replicates: int = 2
                          F.col("t").alias("statistic"), F.col(p).alias("p_value"))
 
     obs = ctr_observations(ab_units)
-    means = side_moments(obs, KEY).select("exp_id", "mean_control", "mean_treatment")
-    mw = mann_whitney(obs, KEY).join(means, "exp_id", "left")
-    bucket_obs = bucket_ctr(ab_units, buckets).select("exp_id", "side", F.col("bucket_ctr").alias("value"))
-    b_means = side_moments(bucket_obs, KEY).select("exp_id", "mean_control", "mean_treatment")
-    bmw = mann_whitney(bucket_obs, KEY).join(b_means, "exp_id", "left")
+    welch = welch_test(obs, KEY)
+    mw = mann_whitney(obs, KEY).join(welch.select("exp_id", "mean_control", "mean_treatment"), "exp_id", "left")
     bt = bucket_tests(ab_units, ab, buckets)
 
-    def mw_rows(df: DataFrame, method: str) -> DataFrame:
+    def mw_rows(df: DataFrame, method: str, p: str = "p_value") -> DataFrame:
         return df.select("exp_id", F.lit(method).alias("method"), "n_control", "n_treatment",
                          F.col("mean_control").alias("control_value"), F.col("mean_treatment").alias("treatment_value"),
-                         F.col("u").alias("statistic"), "p_value")
+                         F.col("u").alias("statistic"), F.col(p).alias("p_value"))
 
     pooled = group_global_ctr(ab_units).groupBy("exp_id").agg(
         F.max(F.when(F.col("side") == CONTROL, F.col("users"))).alias("n_control"),
@@ -258,10 +255,10 @@ def ab_test_report(units: DataFrame, experiments: DataFrame, replicates: int = 2
     boot_rows = pooled.join(boot, "exp_id", "left").select(
         "exp_id", F.lit("bootstrap_ctr").alias("method"), "n_control", "n_treatment", "control_value",
         "treatment_value", F.col("share_positive").alias("statistic"), F.lit(None).cast("double").alias("p_value"))
-    parts = [welch_rows(welch_test(obs, KEY), "welch_ctr"), mw_rows(mw, "mann_whitney_ctr"),
+    parts = [welch_rows(welch, "welch_ctr"), mw_rows(mw, "mann_whitney_ctr"),
              welch_rows(smoothed_ctr_test(ab_units, ab), "welch_smoothed_ctr"),
              welch_rows(linearized_likes_test(ab_units, ab), "welch_linearized_likes"),
-             welch_rows(bt, "welch_bucket_ctr", "welch_p"), mw_rows(bmw, "mann_whitney_bucket_ctr"), boot_rows]
+             welch_rows(bt, "welch_bucket_ctr", "welch_p"), mw_rows(bt, "mann_whitney_bucket_ctr", "mw_p"), boot_rows]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
