@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,7 +121,7 @@ def daily_attribute_maxima(feed: DataFrame, messages: DataFrame, last_day: dt.da
 
 
 def activity_with_attributes(feed: DataFrame, messages: DataFrame, first_day: dt.date,
-                             last_day: dt.date) -> DataFrame:
+                             last_day: dt.date, history: DataFrame | None = None) -> DataFrame:
     """Per active (event_date, user_id) in the range: six counters and attributes as of that day.
 
     An as-of join without a range condition: the day's activity rows and the
@@ -130,7 +131,8 @@ def activity_with_attributes(feed: DataFrame, messages: DataFrame, first_day: dt
     attributes of its own day.
     """
     acts = tagged_activity(feed, messages, first_day, last_day)
-    hist = daily_attribute_maxima(feed, messages, last_day)
+    hist = daily_attribute_maxima(feed, messages, last_day) if history is None else history.where(
+        F.col("event_date") <= F.lit(last_day))
     keyed = (acts.select("user_id", "event_date", F.lit(True).alias("_active"), *COUNTERS)
              .unionByName(hist.select("user_id", "event_date", F.lit(False).alias("_active"), *ATTRIBUTES),
                           allowMissingColumns=True))
@@ -186,9 +188,11 @@ def segment_daily_kpis(feed: DataFrame) -> DataFrame:
 SEGMENT_COLUMNS = ["event_date", "dimension", "dimension_value", *COUNTERS]
 
 
-def segment_counters(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+def segment_counters(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date,
+                     history: DataFrame | None = None) -> DataFrame:
     """Segment counters of every day in the range, attributes as of each day."""
-    return segment_rollup(activity_with_attributes(feed, messages, first_day, last_day)).select(*SEGMENT_COLUMNS)
+    return segment_rollup(activity_with_attributes(feed, messages, first_day, last_day, history)).select(
+        *SEGMENT_COLUMNS)
 
 
 def load_segments(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date, target: str,
@@ -199,11 +203,17 @@ def load_segments(feed: DataFrame, messages: DataFrame, first_day: dt.date, last
     backfill resumes by running again, and days outside the range are
     untouched.
     """
+    chunked = (last_day - first_day).days + 1 > days_per_job
+    # one reduction of the attribute history serves every chunk of a long backfill
+    history = daily_attribute_maxima(feed, messages, last_day).persist(StorageLevel.MEMORY_AND_DISK) \
+        if chunked else None
     start = first_day
     while start <= last_day:
         end = min(last_day, start + dt.timedelta(days=days_per_job - 1))
-        write_partitions(segment_counters(feed, messages, start, end), target, ["event_date"])
+        write_partitions(segment_counters(feed, messages, start, end, history), target, ["event_date"])
         start = end + dt.timedelta(days=1)
+    if history is not None:
+        history.unpersist()
 
 
 def read_segments(spark: SparkSession, target: str) -> DataFrame:
