@@ -68,20 +68,23 @@ def dense_index(units: DataFrame, keys: list[str], order_col: str, spread: int =
 def _draw(n: int, seed: int, key_col: str):
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for start in range(0, len(pdf), 64):
-                chunk = pdf.iloc[start:start + 64]
-                parts = []
+            for start in range(0, len(pdf), 256):
+                chunk = pdf.iloc[start:start + 256]
+                keys, sides, reps, idx = [], [], [], []
                 for key, side, size, rep in zip(chunk[key_col], chunk["side"], chunk["size"], chunk["replicate"]):
                     size = int(size)
                     if size <= n:
-                        idx = np.arange(size, dtype=np.int64)
+                        drawn = np.arange(size, dtype=np.int64)
                     else:
                         rng = np.random.default_rng([seed, int(key), SIDE_CODES[side], int(rep)])
-                        idx = rng.choice(size, n, replace=False).astype(np.int64)
-                    parts.append(pd.DataFrame({key_col: np.int64(key), "side": side, "replicate": np.int32(rep),
-                                               "idx": idx}))
-                if parts:
-                    yield pd.concat(parts, ignore_index=True)
+                        drawn = rng.choice(size, n, replace=False).astype(np.int64)
+                    idx.append(drawn)
+                    keys.append(np.full(len(drawn), int(key), dtype=np.int64))
+                    sides.append(np.full(len(drawn), side, dtype=object))
+                    reps.append(np.full(len(drawn), int(rep), dtype=np.int32))
+                if idx:
+                    yield pd.DataFrame({key_col: np.concatenate(keys), "side": np.concatenate(sides),
+                                        "replicate": np.concatenate(reps), "idx": np.concatenate(idx)})
     return draw
 
 
