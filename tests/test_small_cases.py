@@ -178,7 +178,7 @@ def test_ratio_metrics_hand_worked(spark):
     assert [lin[u] for u in (10, 11, 12, 13, 14)] == pytest.approx([-0.6, 0.6, 1.4, -0.4, 0.0])
 
 
-def test_bucket_hash_equals_reference_hash(spark):
+def test_bucket_hash_equals_the_xxhash_package(spark):
     ids = list(range(-5, 200)) + [2 ** 40 + 17, -(2 ** 62), 2 ** 63 - 1, 1000777]
     got = {r.id: r.b for r in spark.createDataFrame([(i,) for i in ids], "id long")
            .select("id", hash_bucket(F.col("id"), 50).alias("b")).collect()}
