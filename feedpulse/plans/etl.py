@@ -440,11 +440,17 @@ def run_user_first_seen_merge(spark: SparkSession, data_dir: str, last_day=SPAN_
     if first_day is None:
         earliest = actor_rows(logs.feed, logs.messages).agg(F.min("ts")).first()[0]
         first_day = earliest.date() if earliest is not None else last_day
+    through = merged_through(spark, root)
+    if through is not None and through > last_day:
+        # the stored table is already past the asked day: build that day's table from the logs,
+        # which equals merging day by day up to it
+        state = merge_user_state(spark.createDataFrame([], USER_STATE_SCHEMA),
+                                 user_days_delta(logs.feed, logs.messages, as_date(first_day), last_day))
+        return state.select("user_id", "first_feed_day", "first_message_day", "last_seen_day",
+                            *[F.col(a)[a].alias(a) for a in ATTRIBUTES])
     through = merge_user_days(spark, logs.feed, logs.messages, root, as_date(first_day), last_day)
     if through is None or through < last_day:
         raise ValueError(f"user table under {root} could not reach {last_day}")
-    if through > last_day:
-        raise ValueError(f"user table under {root} is already merged through {through}, past {last_day}")
     return user_table(spark, root, through)
 
 

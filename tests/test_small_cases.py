@@ -288,3 +288,15 @@ def test_reports_replace_their_outbox_entries_on_rerun(spark, data_root):
     assert outbox.where(F.col("kind") == "app_digest").count() == 2
     csv = spark.read.option("header", True).csv(job_path(spark, "app_daily_report", "as_of=2026-05-25"))
     assert csv.columns[0] == "event_date" and csv.count() == 8
+
+
+def test_user_table_for_an_earlier_day_than_the_stored_one(spark, data_root):
+    import os
+
+    from tests.oracle import assert_matches
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    etl.run_user_first_seen_merge(spark, data_dir).count()
+    earlier = dt.date(2026, 5, 10)
+    sql = etl.USER_FIRST_SEEN_MERGE_SQL.replace("DATE '2026-05-24'", "DATE '2026-05-10'")
+    assert assert_matches(etl.run_user_first_seen_merge(spark, data_dir, last_day=earlier), data_dir, sql) > 0
