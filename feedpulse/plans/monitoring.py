@@ -198,6 +198,24 @@ def segment_interval_alerts(feed: DataFrame, start: dt.datetime, end: dt.datetim
             .select(segment, "metric", "bucket", "value", "low", "up"))
 
 
+def segment_anomaly_history(feed: DataFrame, start: dt.datetime, end: dt.datetime,
+                            dims: tuple[str, ...] = ("gender", "age", "os"), every: str = "1 hour",
+                            a: float = 4.0, n: int = 5) -> DataFrame:
+    """The alert rule over every segment value of each dimension, in long form.
+
+    Each row's own attribute decides its segment ('unknown' when NULL); the
+    dimensions are unioned into one (dimension, dimension_value) key so all
+    segment series are counted and judged in one plan.
+    """
+    parts = [segment_interval_alerts(feed, start, end, d, every, a, n)
+             .select(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value"), "metric", "bucket", "value",
+                     "low", "up") for d in dims]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ------------------------------------------------------------------------ jobs
 
 def run_interval_feed_metrics(spark: SparkSession, data_dir: str, as_of=CHECK_AS_OF) -> DataFrame:
@@ -242,6 +260,12 @@ def run_anomaly_history(spark: SparkSession, data_dir: str, every: str = "15 min
     return anomaly_history(logs.feed, logs.messages, as_timestamp(start), as_timestamp(end), every)
 
 
+def run_segment_anomaly_history(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END,
+                                every: str = "1 hour") -> DataFrame:
+    """Hourly alert history of the feed metrics for every gender, age and os segment."""
+    return segment_anomaly_history(Logs(spark, data_dir).feed, as_timestamp(start), as_timestamp(end), every=every)
+
+
 def run_segment_interval_alerts(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
     return segment_interval_alerts(Logs(spark, data_dir).feed, as_timestamp(start), as_timestamp(end))
 
@@ -321,30 +345,39 @@ SELECT metric, bucket, value, low, up, coalesce(value < low OR value > up, false
 FROM b WHERE bucket = (SELECT max(bucket) FROM b)
 """
 
-_OS = "coalesce(os, 'unknown')"
-
-SEGMENT_INTERVAL_ALERTS_SQL = f"""
-WITH ev AS (SELECT {_OS} AS os, {_bucket(3600)} AS bucket, user_id,
+def _segment_alerts_sql(dim: str) -> str:
+    """Trailing-band alerts of hourly feed metrics per value of ``dim`` (column ``seg``)."""
+    return f"""
+WITH ev AS (SELECT coalesce(CAST({dim} AS VARCHAR), 'unknown') AS seg, {_bucket(3600)} AS bucket, user_id,
                    CAST(coalesce({_ACTION} = 'view', false) AS INT) AS v,
                    CAST(coalesce({_ACTION} = 'like', false) AS INT) AS l
             FROM feed_actions WHERE ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-05-25 00:00:00+00'),
-agg AS (SELECT os, bucket, count(DISTINCT user_id) AS users_feed, sum(v) AS views, sum(l) AS likes FROM ev GROUP BY 1, 2),
-grid AS (SELECT o.os, b AS bucket FROM (SELECT DISTINCT os FROM agg) o,
+agg AS (SELECT seg, bucket, count(DISTINCT user_id) AS users_feed, sum(v) AS views, sum(l) AS likes FROM ev GROUP BY 1, 2),
+grid AS (SELECT o.seg, b AS bucket FROM (SELECT DISTINCT seg FROM agg) o,
          generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00', TIMESTAMPTZ '2026-05-24 23:00:00+00', INTERVAL 1 HOUR) t(b)),
-w AS (SELECT grid.os, grid.bucket, coalesce(users_feed, 0) AS users_feed, coalesce(views, 0) AS views,
-             coalesce(likes, 0) AS likes FROM grid LEFT JOIN agg USING (os, bucket)),
-l AS (SELECT w.os, w.bucket, kv.metric, kv.value FROM w,
+w AS (SELECT grid.seg, grid.bucket, coalesce(users_feed, 0) AS users_feed, coalesce(views, 0) AS views,
+             coalesce(likes, 0) AS likes FROM grid LEFT JOIN agg USING (seg, bucket)),
+l AS (SELECT w.seg, w.bucket, kv.metric, kv.value FROM w,
       LATERAL (VALUES ('users_feed', CAST(users_feed AS DOUBLE)), ('views', CAST(views AS DOUBLE)),
                       ('likes', CAST(likes AS DOUBLE))) kv(metric, value)),
 q AS (SELECT *, CASE WHEN count(value) OVER p = 5 THEN quantile_cont(value, 0.25) OVER p END AS q25,
                 CASE WHEN count(value) OVER p = 5 THEN quantile_cont(value, 0.75) OVER p END AS q75
-      FROM l WINDOW p AS (PARTITION BY os, metric ORDER BY bucket ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
+      FROM l WINDOW p AS (PARTITION BY seg, metric ORDER BY bucket ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)),
 r AS (SELECT *, q25 - 4 * (q75 - q25) AS raw_low, q75 + 4 * (q75 - q25) AS raw_up FROM q),
 s AS (SELECT *, avg(raw_low) OVER t AS low, avg(raw_up) OVER t AS up
-      FROM r WINDOW t AS (PARTITION BY os, metric ORDER BY bucket ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
-SELECT os, metric, timezone('UTC', bucket) AS bucket, value, low, up FROM s WHERE value < low OR value > up
+      FROM r WINDOW t AS (PARTITION BY seg, metric ORDER BY bucket ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT seg, metric, timezone('UTC', bucket) AS bucket, value, low, up FROM s WHERE value < low OR value > up
+"""
+
+
+SEGMENT_INTERVAL_ALERTS_SQL = f"""
+SELECT seg AS os, metric, bucket, value, low, up FROM ({_segment_alerts_sql('os')})
 """
 
+SEGMENT_ANOMALY_HISTORY_SQL = " UNION ALL ".join(
+    f"SELECT '{d}' AS dimension, seg AS dimension_value, metric, bucket, value, low, up "
+    f"FROM ({_segment_alerts_sql(d)})" for d in ("gender", "age", "os"))
+
 ALERT_MESSAGES_SQL = f"""
 WITH b AS ({_bands_sql(INTERVAL_METRICS_SQL, 'metric', False)}),
 c AS (SELECT metric, bucket, value, prev_value, value / nullif(prev_value, 0) * 100 - 100 AS change_pct

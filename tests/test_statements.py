@@ -17,6 +17,7 @@ CASES = [
     (etl, "user_first_seen_merge"), (etl, "feed_actions_ingest"), (etl, "message_actions_ingest"),
     (monitoring, "interval_feed_metrics"), (monitoring, "interval_metrics"), (monitoring, "interval_alert_check"),
     (monitoring, "iqr_bands"), (monitoring, "anomaly_history"), (monitoring, "segment_interval_alerts"),
+    (monitoring, "segment_anomaly_history"),
     (monitoring, "alert_messages"),
     (experiments, "user_ctr_units"), (experiments, "describe_groups"), (experiments, "group_global_ctr"),
     (experiments, "ctr_histogram"),
