@@ -238,7 +238,7 @@ def run_interval_alert_check(spark: SparkSession, data_dir: str, as_of=CHECK_AS_
     logs = Logs(spark, data_dir)
     check = interval_alert_check(logs.feed, logs.messages, as_timestamp(as_of), a, n).cache()
     messages = alert_messages(check)
-    key = F.concat(F.col("metric"), F.lit("@"), F.date_format("bucket", "yyyy-MM-dd'T'HH:mm"))
+    key = F.concat(F.col("metric"), F.lit("@"), F.date_format("bucket", "yyyy-MM-dd'T'HHmm"))
     write_outbox(outbox_rows(messages, "interval_alert", key, F.to_date("bucket"), F.col("message")),
                  job_path(spark, "outbox"))
     return check.drop("prev_value")
