@@ -300,3 +300,14 @@ def test_user_table_for_an_earlier_day_than_the_stored_one(spark, data_root):
     earlier = dt.date(2026, 5, 10)
     sql = etl.USER_FIRST_SEEN_MERGE_SQL.replace("DATE '2026-05-24'", "DATE '2026-05-10'")
     assert assert_matches(etl.run_user_first_seen_merge(spark, data_dir, last_day=earlier), data_dir, sql) > 0
+
+
+def test_histogram_with_a_single_ctr_value_and_null_ctrs(spark):
+    units = spark.createDataFrame(
+        [(1, 1, "control", 10, 1, 2, 0.5), (1, 2, "treatment", 11, 2, 4, 0.5), (1, 2, "treatment", 12, 1, 0, None)],
+        "exp_id long, exp_group int, side string, user_id long, likes long, views long, ctr double")
+    rows = experiments.ctr_histogram(units).collect()
+    assert len(rows) == 40
+    assert {(r.lower, r.upper) for r in rows} == {(0.5, 0.5)}
+    filled = {(r.exp_group, r.bin): r.users for r in rows if r.users}
+    assert filled == {(1, 1): 1, (2, 1): 1}
