@@ -311,3 +311,18 @@ def test_histogram_with_a_single_ctr_value_and_null_ctrs(spark):
     assert {(r.lower, r.upper) for r in rows} == {(0.5, 0.5)}
     filled = {(r.exp_group, r.bin): r.users for r in rows if r.users}
     assert filled == {(1, 1): 1, (2, 1): 1}
+
+
+def test_tests_are_null_when_undefined(spark):
+    rows = [(1, "control", 0.2), (1, "treatment", 0.3), (1, "treatment", 0.4),
+            (2, "control", 0.5), (2, "control", 0.5), (2, "treatment", 0.5), (2, "treatment", 0.5),
+            (3, "control", 0.1), (3, "control", 0.2)]
+    obs = spark.createDataFrame(rows, "exp_id long, side string, value double")
+    w = {r.exp_id: r for r in welch_test(obs, ["exp_id"]).collect()}
+    assert (w[1].t, w[1].df, w[1].p_value) == (None, None, None)
+    assert (w[2].t, w[2].p_value) == (None, None) and w[2].n_control == 2
+    assert w[3].n_treatment == 0 and w[3].t is None
+    m = {r.exp_id: r for r in mann_whitney(obs, ["exp_id"]).collect()}
+    assert m[1].u == 2.0 and m[1].p_value is not None
+    assert (m[2].z, m[2].p_value) == (None, None)
+    assert (m[3].u, m[3].p_value) == (None, None)
