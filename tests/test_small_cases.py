@@ -326,3 +326,17 @@ def test_tests_are_null_when_undefined(spark):
     assert m[1].u == 2.0 and m[1].p_value is not None
     assert (m[2].z, m[2].p_value) == (None, None)
     assert (m[3].u, m[3].p_value) == (None, None)
+
+
+def test_outage_bucket_raises_an_alert_with_value_zero(spark):
+    as_of = dt.datetime(2026, 5, 20, 2, 15)
+    start = dt.datetime(2026, 5, 19)
+    rows = []
+    for i in range(104):
+        t = start + dt.timedelta(minutes=15 * i, seconds=30)
+        rows += [(t, 100 + k, 10 + k, "view", 0, 30, "iOS") for k in range(10)]
+    check = {r.metric: r for r in monitoring.interval_alert_check(
+        feed_rows(spark, rows), message_rows(spark, []), as_of).collect()}
+    assert check["views"].bucket == dt.datetime(2026, 5, 20, 2, 0)
+    assert check["views"].value == 0.0 and check["views"].is_alert
+    assert check["users_feed"].is_alert and not check["messages"].is_alert
