@@ -340,3 +340,16 @@ def test_outage_bucket_raises_an_alert_with_value_zero(spark):
     assert check["views"].bucket == dt.datetime(2026, 5, 20, 2, 0)
     assert check["views"].value == 0.0 and check["views"].is_alert
     assert check["users_feed"].is_alert and not check["messages"].is_alert
+
+
+def test_ingest_rerun_replaces_its_output(spark, data_root):
+    import os
+
+    from feedpulse.session import job_path, source_tag
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    first = etl.run_feed_actions_ingest(spark, data_dir).count()
+    second = etl.run_feed_actions_ingest(spark, data_dir).count()
+    raw = etl.Logs(spark, data_dir).feed.count()
+    bad = spark.read.parquet(job_path(spark, "quarantine", source_tag(data_dir), "feed_actions")).count()
+    assert first == second and first + bad == raw and bad > 0
