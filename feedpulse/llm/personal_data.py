@@ -141,11 +141,11 @@ def discover(scanned: DataFrame, rounds: int = ROUNDS, min_trust: float = MIN_TR
         "doc_id", "text_key", "kind", "start", "end").distinct()
 
 
-def _with_discovered(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Adds the spans found by context as array ``more``; rows have doc_id and text_key."""
-    more = checkpointed(found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("more")))
-    more = broadcast_if_small(more.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "more"))
-    return rows.join(more, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")), "left").drop("__id", "__key")
+def _with_discovered(rows: DataFrame, found: DataFrame, text_key: Column) -> DataFrame:
+    """Adds the spans found by context as array ``__more``; rows have a doc_id."""
+    more = checkpointed(found.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("__more")))
+    more = broadcast_if_small(more.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "__more"))
+    return rows.join(more, F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key == F.col("__key")), "left").drop("__id", "__key")
 
 
 def _spelled(spans: Column) -> Column:
@@ -156,8 +156,8 @@ def _spelled(spans: Column) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, counts of the certain formats, their digest, and all spans as kind:start:end."""
     scanned = checkpointed(scan(docs))
-    rows = _with_discovered(scanned.select("doc_id", "text_key", "base"), discover(scanned))
-    every = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "more")))
+    rows = _with_discovered(scanned.select("doc_id", "text_key", "base"), discover(scanned), F.col("text_key"))
+    every = F.when(F.col("__more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "__more")))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return rows.select("doc_id", *counts, F.sha2(_spelled(F.col("base")), 256).alias("base_sha256"), _spelled(every).alias("spans"))
@@ -169,10 +169,9 @@ def redact(docs: DataFrame) -> DataFrame:
     Overlapping spans become one, named after the first. The column n_chars, where there is one, follows the text.
     """
     found = discover(checkpointed(scan(docs)))
-    keyed = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    rows = _with_discovered(keyed, found)
+    rows = _with_discovered(docs, found, F.xxhash64(F.coalesce("text", F.lit(""))))
     empty = F.expr("cast(array() AS array<struct<kind:int,start:bigint,end:bigint>>)")
-    by_start = F.transform(F.concat(_base_spans(F.coalesce("text", F.lit(""))), F.coalesce("more", empty)),
+    by_start = F.transform(F.concat(_base_spans(F.coalesce("text", F.lit(""))), F.coalesce("__more", empty)),
                            lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     rows = rows.withColumn("__spans", F.sort_array(by_start))
     names = F.array(*map(F.lit, KINDS))
