@@ -9,8 +9,11 @@ Only a few suffixes need to travel. Every 400-byte string holds 201 strings of 2
 identifier stands for it. Neighbouring strings mostly share it and form a run. So equal strings lie in runs with equal keys:
 
 1. Runs are sorted into buckets by key. A run alone in its bucket repeats nothing.
-2. Within a bucket, runs with equal bytes repeat each other entirely.
-3. The other runs of a shared bucket, and one of each set of equal ones, are refined to single 400-byte strings.
+2. Within a bucket, runs with equal bytes repeat each other entirely. The other runs of a shared bucket, and one of each
+   set of equal ones, are cut into cells of up to 50 neighbouring strings, at fixed distances from the key.
+3. All strings of a cell share 351 bytes and lie within 449. Cells are sorted like runs, by the former into buckets and by the
+   latter within; a cell whose 351 bytes stand alone repeats nothing, and one whose 449 bytes repeat repeats entirely.
+4. What is left, near the ends of repeated passages, is compared string by string.
 
 Texts are dealt out once; each later step brings its findings to where the texts are. All tables are whole: repeats
 are found at any frequency. Matches never cross documents.
@@ -35,8 +38,10 @@ from feedpulse.llm.frames import read_documents, shuffle_partitions, utf8
 LENGTH = 400
 _KEY_LENGTH = LENGTH // 2
 _KEYS = LENGTH - _KEY_LENGTH + 1
+PART_BYTES = 32 << 20
 _PIECE = 1 << 19
-_REMOVE, _REFINE = 1, 2
+_CELL = 50
+_REMOVE, _REFINE, _SINGLE = 1, 2, 4
 
 _RUN = np.dtype([("key", "u8"), ("content", "u8"), ("row", "i8"), ("start", "i8"), ("length", "i2"), ("repeats", "?")])
 _TASK = np.dtype([("row", "i8"), ("start", "i8"), ("length", "i2"), ("todo", "i1")])
@@ -111,11 +116,11 @@ def find_runs(texts: Iterable[tuple[int, bytes]]) -> Iterator[np.ndarray]:
         new[1:] = (key[1:] != key[:-1]) | (part[1:] != part[:-1]) | (valid[1:] != valid[:-1])
         starts = np.flatnonzero(new)
         lengths = np.diff(np.append(starts, len(full)))
-        # Runs in periodic text can be long; cut, their first and last string cover them.
-        cuts = -(-lengths // _KEY_LENGTH)
+        # Only runs whose key repeats can be longer than this; cut, their first and last string cover them.
+        cuts = -(-lengths // _KEYS)
         inner = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-        starts = np.repeat(starts, cuts) + inner * _KEY_LENGTH
-        lengths = np.minimum(np.repeat(lengths, cuts) - inner * _KEY_LENGTH, _KEY_LENGTH)
+        starts = np.repeat(starts, cuts) + inner * _KEYS
+        lengths = np.minimum(np.repeat(lengths, cuts) - inner * _KEYS, _KEYS)
         kept = valid[starts]
         starts, lengths = starts[kept], lengths[kept]
         ends = starts + lengths - 1
@@ -135,7 +140,10 @@ def find_runs(texts: Iterable[tuple[int, bytes]]) -> Iterator[np.ndarray]:
 
 
 def sort_runs(runs: np.ndarray) -> np.ndarray:
-    """What to do with each run of whole buckets: remove it, refine it, or both; others are left out."""
+    """What to do with each run of whole buckets: remove it, refine it, or both; others are left out.
+
+    Where a key repeats within a run, distances from the key are ambiguous, so that bucket is refined to single strings at once.
+    """
     runs = runs[np.lexsort((runs["content"], runs["key"]))]
     new_key = np.append(True, runs["key"][1:] != runs["key"][:-1])
     new_content = new_key | np.append(True, runs["content"][1:] != runs["content"][:-1])
@@ -143,7 +151,8 @@ def sort_runs(runs: np.ndarray) -> np.ndarray:
     shared = np.bincount(bucket, 1 + runs["repeats"])[bucket] > 1
     copied = np.bincount(equal)[equal] > 1
     open_bucket = np.bincount(bucket, ~copied)[bucket] > 0
-    todo = np.where(copied, _REMOVE, 0) | np.where(open_bucket & new_content, _REFINE, 0)
+    finer = np.where(np.bincount(bucket, runs["repeats"])[bucket] > 0, _SINGLE, _REFINE)
+    todo = np.where(copied, _REMOVE, 0) | np.where(open_bucket & new_content, finer, 0)
     kept = shared & (todo > 0)
     tasks = np.empty(int(kept.sum()), _TASK)
     for name in ("row", "start", "length"):
@@ -190,24 +199,66 @@ def _with_texts(items: Iterable[tuple], *kinds: np.dtype) -> tuple[list[dict[int
     return found, texts()
 
 
-def _refined(items: Iterable[tuple], parts: int) -> Iterator[tuple[int, bytes]]:
-    """Identifiers of the single strings in the runs to refine."""
+def _positioned(texts: Iterable[tuple], tasks: dict[int, np.ndarray]) -> Iterator[tuple]:
+    """For joined texts with tasks: their identifiers, the tasks, where these start, and the bounds of their texts."""
+    wanted = ((row, text) for row, _, text in texts if row in tasks)
+    for data, rows, offsets, bounds in _pieces(wanted):
+        found = []
+        for k, (row, offset) in enumerate(zip(rows.tolist(), offsets.tolist())):
+            mine = tasks[row]
+            mine = mine[(mine["start"] >= offset) & (mine["start"] < offset + _PIECE)]
+            found.append((mine, mine["start"] - offset + bounds[k], np.full(len(mine), bounds[k]), np.full(len(mine), bounds[k + 1])))
+        yield *identifiers(data), *(np.concatenate(part) for part in zip(*found))
+
+
+def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For groups of the given sizes, the group and the number within it of each member."""
+    group = np.repeat(np.arange(len(counts)), counts)
+    return group, np.arange(len(group)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def cut_cells(short: np.ndarray, tasks: np.ndarray, first: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Cuts runs into cells, as runs of their own whose key is what all strings of a cell share."""
+    windows, key_at = np.lib.stride_tricks.sliding_window_view(short, _KEYS), np.empty(len(first), np.int64)
+    for at in range(0, len(first), 4096):
+        key_at[at: at + 4096] = first[at: at + 4096] + windows[first[at: at + 4096]].argmin(axis=1)
+    last = first + tasks["length"] - 1
+    nearest, farthest = (key_at - last) // _CELL, (key_at - first) // _CELL
+    run, step = _spread(farthest - nearest + 1)
+    inner = key_at[run] - (nearest[run] + step) * _CELL  # the last start in the whole cell
+    outer = inner - _CELL + 1
+    begin, end = np.maximum(first[run], outer), np.minimum(last[run], inner)
+    cells = np.empty(len(run), _RUN)
+    cells["row"], cells["start"], cells["length"] = tasks["row"][run], tasks["start"][run] + begin - first[run], end - begin + 1
+    cells["repeats"] = False
+    cells["key"] = _combined(short[inner], short[inner + LENGTH - _CELL + 1 - _KEY_LENGTH])
+    whole = (outer >= low[run]) & (inner + LENGTH <= high[run])
+    alone = _combined(cells["key"] + cells["row"].astype(np.uint64), cells["start"].astype(np.uint64))
+    at = np.where(whole, outer, 0)
+    around = _combined(_combined(short[at], short[np.where(whole, outer + _KEY_LENGTH, 0)]), short[np.where(whole, inner + _KEY_LENGTH, 0)])
+    cells["content"] = np.where(whole, around, alone)
+    return cells
+
+
+def _cells(items: Iterable[tuple], parts: int) -> Iterator[tuple[int, bytes]]:
     (tasks,), texts = _with_texts(items, _TASK)
-    for row, _, text in texts:
-        mine = tasks.get(row)
-        if mine is None or not (mine := mine[mine["todo"] & _REFINE > 0]).size:
-            continue
-        mine = mine[np.argsort(mine["start"])]
-        for offset in range(0, len(text) - LENGTH + 1, _PIECE):
-            here = mine[(mine["start"] >= offset) & (mine["start"] < offset + _PIECE)]
-            if not here.size:
-                continue
-            full = identifiers(np.frombuffer(text, np.uint8, min(_PIECE + 2 * LENGTH, len(text) - offset), offset))[1]
-            lengths = here["length"].astype(np.int64)
-            starts = np.repeat(here["start"], lengths) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            places = np.empty(len(starts), _PLACE)
-            places["id"], places["row"], places["start"] = full[starts - offset], row, starts
-            yield from _dealt(places, places["id"] >> np.uint64(8), parts)
+    tasks = {row: some for row, mine in tasks.items() if len(some := mine[mine["todo"] & _REFINE > 0])}
+    for short, _, *runs in _positioned(texts, tasks):
+        cells = cut_cells(short, *runs)
+        yield from _dealt(cells, cells["key"] >> np.uint64(8), parts)
+
+
+def _singles(items: Iterable[tuple], parts: int) -> Iterator[tuple[int, bytes]]:
+    """Identifiers of the single strings in runs with ambiguous keys and in cells to refine."""
+    (runs, cells), texts = _with_texts(items, _TASK, _TASK)
+    chosen = [{row: some for row, mine in found.items() if len(some := mine[mine["todo"] & todo > 0])}
+              for found, todo in ((runs, _SINGLE), (cells, _REFINE))]
+    tasks = {row: np.concatenate([found[row] for found in chosen if row in found]) for row in chosen[0].keys() | chosen[1].keys()}
+    for _, full, some, first, _, _ in _positioned(texts, tasks):
+        run, step = _spread(some["length"].astype(np.int64))
+        places = np.empty(len(run), _PLACE)
+        places["id"], places["row"], places["start"] = full[first[run] + step], some["row"][run], some["start"][run] + step
+        yield from _dealt(places, places["id"] >> np.uint64(8), parts)
 
 
 def _repeated(items: Iterable[tuple[int, bytes]], parts: int) -> Iterator[tuple[int, tuple[int, bytes]]]:
@@ -217,7 +268,7 @@ def _repeated(items: Iterable[tuple[int, bytes]], parts: int) -> Iterator[tuple[
     tasks = np.empty(len(places), _TASK)
     tasks["row"], tasks["start"], tasks["length"], tasks["todo"] = places["row"], places["start"], 1, _REMOVE
     for part, blob in _dealt(tasks, tasks["row"], parts):
-        yield part, (1, blob)
+        yield part, (2, blob)
 
 
 def _kept(text: bytes, removed: list[np.ndarray]) -> tuple[bytes, int]:
@@ -232,7 +283,7 @@ def _kept(text: bytes, removed: list[np.ndarray]) -> tuple[bytes, int]:
 
 
 def _cleaned(items: Iterable[tuple]) -> Iterator[tuple]:
-    found, texts = _with_texts(items, _TASK, _TASK)
+    found, texts = _with_texts(items, _TASK, _TASK, _TASK)
     for row, doc_id, text in texts:
         removed = [runs[runs["todo"] & _REMOVE > 0] for part in found if (runs := part.get(row)) is not None]
         kept, spans = _kept(text, removed) if removed else (text, 0)
@@ -241,21 +292,25 @@ def _cleaned(items: Iterable[tuple]) -> Iterator[tuple]:
 
 def remove_repeats(docs: DataFrame) -> tuple[RDD, T.DataType]:
     """Per document (doc_id, remaining bytes, bytes before, removed stretches), and the type of doc_id."""
-    parts = shuffle_partitions(docs.sparkSession)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(shuffle_partitions(docs.sparkSession), size // PART_BYTES)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", utf8().alias("raw"))
     texts = rows.rdd.map(lambda r: (r[0] % parts, (r[0], r[1], bytes(r[2])))).partitionBy(parts)
-    runs = texts.mapPartitions(lambda items: (
-        dealt for some in find_runs((row, text) for _, (row, _, text) in items) for dealt in _dealt(some, some["key"] >> np.uint64(8), parts)))
-
-    def sorted_out(items: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, tuple[int, bytes]]]:
-        tasks = sort_runs(_gathered(items, _RUN))
-        for part, blob in _dealt(tasks, tasks["row"], parts):
-            yield part, (0, blob)
-
-    tasks = runs.partitionBy(parts).mapPartitions(sorted_out).partitionBy(parts)
-    single = tasks.union(texts).mapPartitions(lambda items: _refined(items, parts)).partitionBy(parts)
-    hits = single.mapPartitions(lambda items: _repeated(items, parts)).partitionBy(parts)
-    return tasks.union(hits).union(texts).mapPartitions(_cleaned), docs.schema["doc_id"].dataType
+
+    def sorted_out(runs: RDD, level: int) -> RDD:
+        """Sends runs to their buckets, and what to do with them back to their texts."""
+        def sort(items: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, tuple[int, bytes]]]:
+            tasks = sort_runs(_gathered(items, _RUN))
+            for part, blob in _dealt(tasks, tasks["row"], parts):
+                yield part, (level, blob)
+        return runs.partitionBy(parts).mapPartitions(sort).partitionBy(parts)
+
+    runs = sorted_out(texts.mapPartitions(lambda items: (
+        dealt for some in find_runs((row, text) for _, (row, _, text) in items) for dealt in _dealt(some, some["key"] >> np.uint64(8), parts))), 0)
+    cells = sorted_out(runs.union(texts).mapPartitions(lambda items: _cells(items, parts)), 1)
+    singles = runs.union(cells).union(texts).mapPartitions(lambda items: _singles(items, parts)).partitionBy(parts)
+    hits = singles.mapPartitions(lambda items: _repeated(items, parts)).partitionBy(parts)
+    return runs.union(cells).union(hits).union(texts).mapPartitions(_cleaned), docs.schema["doc_id"].dataType
 
 
 def summarize_repeats(docs: DataFrame) -> DataFrame:
