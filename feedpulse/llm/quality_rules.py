@@ -21,6 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.llm.frames import broadcast_if_small, checkpointed, read_documents, utf8
 
@@ -95,10 +96,12 @@ def _coded(votes: list[int]) -> int:
     return sum(v * 3 ** k for k, v in enumerate(votes))
 
 
-@F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, votes int")
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTS] + [T.StructField("votes", T.IntegerType())]))
 def text_measures(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([measure(raw) for raw in texts],
-                        columns=["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "votes"])
+    return pd.DataFrame([measure(raw) for raw in texts], columns=[*COUNTS, "votes"])
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +147,7 @@ def judge_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     measured = checkpointed(docs.select("doc_id", text_measures(utf8()).alias("m")).select("doc_id", "m.*"))
     judged = measured.join(broadcast_if_small(pattern_posteriors(measured)), "votes", "left")
     return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "doc_id", *COUNTS,
         base_failed().alias("base_failed"), F.col("posterior"),
         (~base_failed() & (F.coalesce("posterior", F.lit(0.0)) >= threshold)).alias("kept"))
 

@@ -144,6 +144,8 @@ def sort_runs(runs: np.ndarray) -> np.ndarray:
 
     Where a key repeats within a run, distances from the key are ambiguous, so that bucket is refined to single strings at once.
     """
+    if not len(runs):
+        return np.empty(0, _TASK)
     runs = runs[np.lexsort((runs["content"], runs["key"]))]
     new_key = np.append(True, runs["key"][1:] != runs["key"][:-1])
     new_content = new_key | np.append(True, runs["content"][1:] != runs["content"][:-1])

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.llm.frames import read_documents
 
@@ -111,7 +112,8 @@ def _spelled(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-@F.pandas_udf("n_assign long, n_access long, n_hex long, n_literal long, base_sha256 string, spans string")
+@F.pandas_udf(T.StructType([T.StructField(f"n_{kind}", T.LongType()) for kind in KINDS] + [
+    T.StructField("base_sha256", T.StringType()), T.StructField("spans", T.StringType())]))
 def scan_texts(texts: pd.Series) -> pd.DataFrame:
     rows = []
     for text in texts:
@@ -119,7 +121,7 @@ def scan_texts(texts: pd.Series) -> pd.DataFrame:
         counts = Counter(kind for _, kind, _ in spans)
         base = _spelled([span for span in spans if span[1] < 3])
         rows.append((*(counts[k] for k in range(4)), hashlib.sha256(base.encode()).hexdigest(), _spelled(spans)))
-    return pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "n_literal", "base_sha256", "spans"])
+    return pd.DataFrame(rows, columns=[*(f"n_{kind}" for kind in KINDS), "base_sha256", "spans"])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
