@@ -100,16 +100,19 @@ def ctr_histogram(units: DataFrame, bins: int = 20) -> DataFrame:
     """Bin counts of user CTR per experiment group on edges shared by both groups."""
     valued = units.where(F.col("ctr").isNotNull())
     span = valued.groupBy("exp_id").agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    raw = F.floor((F.col("ctr") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins).cast("int") + 1
+
+    def edge(k):
+        return F.col("lo") + k * (F.col("hi") - F.col("lo")) / bins
+
+    raw = F.lit(1) + sum((F.col("ctr") >= edge(F.lit(k))).cast("int") for k in range(1, bins))
     binned = (valued.join(F.broadcast(span), "exp_id")
-              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins))))
+              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(raw))
               .groupBy("exp_id", "exp_group", "bin").agg(F.count(F.lit(1)).alias("users")))
     groups = units.select("exp_id", "exp_group").distinct().join(F.broadcast(span), "exp_id")
     grid = groups.select("exp_id", "exp_group", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    lower = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(F.col("lo") + (F.col("bin") - 1) * width)
+    lower = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(edge(F.col("bin") - 1))
     upper = (F.when(F.col("hi") == F.col("lo"), F.col("hi")).when(F.col("bin") == bins, F.col("hi"))
-             .otherwise(F.col("lo") + F.col("bin") * width))
+             .otherwise(edge(F.col("bin"))))
     return (grid.join(binned, ["exp_id", "exp_group", "bin"], "left")
             .select("exp_id", "exp_group", F.col("bin").cast("int").alias("bin"), lower.alias("lower"),
                     upper.alias("upper"), F.coalesce("users", F.lit(0)).alias("users")))
@@ -390,7 +393,7 @@ CTR_HISTOGRAM_SQL = f"""
 WITH u AS (SELECT * FROM ({USER_CTR_UNITS_SQL}) WHERE ctr IS NOT NULL),
 s AS (SELECT exp_id, min(ctr) AS lo, max(ctr) AS hi FROM u GROUP BY 1),
 b AS (SELECT u.exp_id, exp_group,
-             CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((ctr - lo) / (hi - lo) * 20) AS INT) + 1, 20) END AS bin,
+             CASE WHEN hi = lo THEN 1 ELSE 1 + CAST(len(list_filter(range(1, 20), k -> ctr >= lo + k * (hi - lo) / 20)) AS INT) END AS bin,
              count(*) AS users
       FROM u JOIN s USING (exp_id) GROUP BY 1, 2, 3),
 grid AS (SELECT DISTINCT u.exp_id, u.exp_group, lo, hi, CAST(k AS INT) AS bin

@@ -34,8 +34,8 @@ def _fit_group(keys: list[str], trend: bool, covariates: list[str]):
         post = pdf[pdf["period"] == "post"]
         cols = keys + ["event_date", "actual", "predicted", "lower", "upper", "cum_sd"]
         y = pre["value"].to_numpy(dtype=float)
-        if len(post) == 0 or np.count_nonzero(~np.isnan(y)) < 3:
-            return pd.DataFrame(columns=cols)
+        if np.count_nonzero(~np.isnan(y)) < 3:  # too little to fit: the days stay, without a prediction
+            return post.assign(actual=post["value"].astype(float), predicted=np.nan, lower=np.nan, upper=np.nan, cum_sd=np.nan)[cols]
         x_pre = pre[covariates].to_numpy(dtype=float) if covariates else np.zeros((len(pre), 0))
         x_post = post[covariates].to_numpy(dtype=float) if covariates else np.zeros((len(post), 0))
         if covariates:

@@ -16,7 +16,7 @@ from feedpulse.functions.columns import as_date, is_like, is_view, on_days, roun
 from feedpulse.functions.text import day_label, fixed2, grouped_int, short_decimal
 from feedpulse.operators.calendar import day_calendar, fill_calendar
 from feedpulse.operators.users import first_seen_counts
-from feedpulse.session import job_path
+from feedpulse.session import job_path, source_tag
 from feedpulse.sources.sinks import export_csv, outbox_rows, write_outbox
 from feedpulse.sources.tables import Logs
 
@@ -183,7 +183,7 @@ def run_feed_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | s
     report = feed_digest_text(feed_daily_kpis(logs.feed, as_of)).cache()
     latest = report.where(F.col("digest").isNotNull())
     write_outbox(outbox_rows(latest, "feed_daily_report", F.col("event_date"), F.col("event_date"),
-                             F.col("digest")), job_path(spark, "outbox"))
+                             F.col("digest")), job_path(spark, "outbox", source_tag(data_dir)))
     return report
 
 
@@ -228,7 +228,7 @@ def run_app_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | st
     export_csv(report.orderBy("event_date"), job_path(spark, "app_daily_report", f"as_of={as_of}"))
     digest = app_digest(report)
     write_outbox(outbox_rows(digest, "app_digest", F.concat(F.col("kind"), F.lit("@"), F.col("event_date")),
-                             F.col("event_date"), F.col("text")), job_path(spark, "outbox"))
+                             F.col("event_date"), F.col("text")), job_path(spark, "outbox", source_tag(data_dir)))
     return report
 
 

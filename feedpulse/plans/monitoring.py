@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import as_timestamp, floor_seconds, interval_seconds, is_like, is_view
 from feedpulse.functions.text import clock, fixed2, grouped_int
 from feedpulse.operators.calendar import bucket_calendar
-from feedpulse.session import job_path
+from feedpulse.session import job_path, source_tag
 from feedpulse.sources.sinks import outbox_rows, write_outbox
 from feedpulse.sources.tables import Logs
 
@@ -237,16 +237,23 @@ def run_interval_alert_check(spark: SparkSession, data_dir: str, as_of=CHECK_AS_
     """The 15-minute job: judge the latest closed bucket and send alert messages to the outbox."""
     logs = Logs(spark, data_dir)
     check = interval_alert_check(logs.feed, logs.messages, as_timestamp(as_of), a, n).cache()
-    messages = alert_messages(check)
+    send_alerts(spark, data_dir, alert_messages(check))
+    return check.drop("prev_value")
+
+
+def send_alerts(spark: SparkSession, data_dir: str, messages: DataFrame) -> None:
+    """Writes alert texts to the input's outbox, one entry per metric and bucket."""
     key = F.concat(F.col("metric"), F.lit("@"), F.date_format("bucket", "yyyy-MM-dd'T'HHmm"))
     write_outbox(outbox_rows(messages, "interval_alert", key, F.to_date("bucket"), F.col("message")),
-                 job_path(spark, "outbox"))
-    return check.drop("prev_value")
+                 job_path(spark, "outbox", source_tag(data_dir)))
 
 
 def run_alert_messages(spark: SparkSession, data_dir: str, as_of=CHECK_AS_OF) -> DataFrame:
+    """The texts of the latest closed bucket's alerts, also sent to the outbox."""
     logs = Logs(spark, data_dir)
-    return alert_messages(interval_alert_check(logs.feed, logs.messages, as_timestamp(as_of)))
+    messages = alert_messages(interval_alert_check(logs.feed, logs.messages, as_timestamp(as_of))).cache()
+    send_alerts(spark, data_dir, messages)
+    return messages
 
 
 def run_iqr_bands(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:

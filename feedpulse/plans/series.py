@@ -132,9 +132,13 @@ def campaign(marks: DataFrame) -> DataFrame:
         F.col("c.first_day").alias("campaign_first"), F.col("c.last_day").alias("campaign_last"))
 
 
-def impact_input_series(feed: DataFrame, marks: DataFrame, repair_until: dt.date = SERIES_UNTIL) -> DataFrame:
-    """Six daily feed metrics up to the campaign's end, bad days repaired, labelled pre or post."""
-    series = daily_feed_series(feed, repair_until)
+def impact_input_series(feed: DataFrame, marks: DataFrame) -> DataFrame:
+    """Six daily feed metrics up to the campaign's end, bad days repaired, labelled pre or post.
+
+    The series ends with the campaign, so nothing later enters a repair either. Without a campaign it is empty.
+    """
+    last_day = campaign(marks).first()["campaign_last"]
+    series = daily_feed_series(feed, last_day or dt.date.min)
     fixed = repair_points(series, marks)
     wide = (series.select("event_date", "new_posts").join(fixed, "event_date")
             .withColumn("ctr", ratio("likes", "views")))
@@ -272,8 +276,11 @@ SELECT CAST(DATE '2026-05-24' + CAST(k AS INT) AS DATE) AS event_date, CAST(k AS
 FROM range(1, 31) t(k)
 """
 
+_TO_CAMPAIGN_END = _REPAIR_CORE.replace(
+    "DATE '2026-05-24'", "(SELECT max(last_day) FROM day_marks WHERE kind = 'campaign')")
+
 IMPACT_INPUT_SERIES_SQL = f"""
-WITH {_REPAIR_CORE},
+WITH {_TO_CAMPAIGN_END},
 c AS (SELECT first_day AS cf, last_day AS cl FROM day_marks WHERE kind = 'campaign'),
 x AS (SELECT w.event_date, w.dau, w.views, w.likes, w.likes / nullif(w.views, 0) AS ctr, w.active_posts,
              CAST(s.new_posts AS DOUBLE) AS new_posts,

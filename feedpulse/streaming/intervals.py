@@ -1,37 +1,26 @@
 """Structured Streaming: closed quarter-hour buckets of both logs, and alerts on them.
 
-Lateness and closing follow arrival time. A row is late when its
-``received_at`` is more than ``lateness`` after its bucket's end; late rows
-are dropped by a stateless filter. A bucket closes once any row has arrived
-more than ``lateness`` after the bucket's end: the watermark is placed on
-``received_at`` (before the late filter, so every arrival moves it) and the
-state of each day carries an event-time timeout at the earliest deadline
-(``bucket end + lateness``) among its open buckets.
-``applyInPandasWithState`` keeps, per UTC day and user salt, the partial
-metrics of that day's open buckets - counts plus the exact user sets, or for the approximate
-variant a sketch that holds exact hashes while small and fixed-size
-HyperLogLog registers once large - and emits each bucket once, with final
-values, after the watermark passes its deadline. State
-and output commits go through the query checkpoint, so a stop and restart
-neither loses nor repeats a bucket.
-
-Alerts run in ``foreachBatch`` on the newly closed buckets: the batch's
-buckets and its alerts are written to partitions keyed by the batch id,
-which a replay after a failure overwrites rather than appends.
+A row is late when it arrived more than ``lateness`` after its bucket's end; late rows do not count. A bucket closes
+once any row has arrived after that deadline.
+
+Each micro-batch is reduced by Spark's own aggregates, for exact counts to one row per bucket and user, for approximate
+ones to one sketch per bucket, and stored as a partition named by the batch id. Totals come from all stored
+partitions. So no row is judged by what else its batch holds: if a file brings on-time rows of a bucket that has already
+closed, as when one log lags behind the other, the bucket's totals are written anew and the newer ones hold. A replayed
+batch rewrites its own partitions, so a stop and restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedpulse.functions.columns import floor_seconds, is_like, is_view
 from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedpulse.sources.sinks import outbox_rows
 
 BUCKET_SECONDS = 900
 LATENESS_SECONDS = 600
@@ -39,9 +28,9 @@ METRICS = ["users_feed", "views", "likes", "users_messenger", "messages"]
 
 OUTPUT_SCHEMA = ("bucket timestamp, users_feed bigint, views bigint, likes bigint, users_messenger bigint, "
                  "messages bigint")
-
-HLL_P = 14
-HLL_M = 1 << HLL_P
+EXACT_PARTS = "bucket timestamp, m int, uid bigint, v bigint, l bigint, n bigint, batch_id bigint"
+SKETCH_PARTS = "bucket timestamp, v bigint, l bigint, n bigint, feed binary, senders binary, batch_id bigint"
+SKETCH_BITS = 14
 
 
 def read_log_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
@@ -52,228 +41,91 @@ def read_log_stream(spark: SparkSession, path: str, schema, max_files: int | Non
     return reader.parquet(path)
 
 
-def tagged_stream(feed: DataFrame, messages: DataFrame, seconds: int = BUCKET_SECONDS,
-                  lateness: int = LATENESS_SECONDS, hashed: bool = False) -> DataFrame:
-    """Both logs as one stream of tagged rows, watermarked on arrival time, late rows removed.
-
-    ``uid`` is the acting user (feed actor or sender) and ``m`` tells the
-    logs apart (0 feed, 1 message); with ``hashed`` the id is replaced by its
-    64-bit hash for sketching. No column is NULL, so ids reach Python as
-    exact 64-bit integers.
-    """
+def tagged_stream(feed: DataFrame, messages: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Both logs as one stream: ``uid`` is the feed actor (``m`` = 0) or the sender (``m`` = 1)."""
     f = feed.select(floor_seconds("ts", seconds).alias("bucket"), "received_at", F.col("user_id").alias("uid"),
                     is_view().cast("int").alias("v"), is_like().cast("int").alias("l"), F.lit(0).alias("m"))
     m = messages.select(floor_seconds("ts", seconds).alias("bucket"), "received_at", F.col("user_id").alias("uid"),
                         F.lit(0).alias("v"), F.lit(0).alias("l"), F.lit(1).alias("m"))
-    rows = f.unionByName(m).withWatermark("received_at", "0 seconds")
-    deadline = F.col("bucket") + F.make_dt_interval(secs=F.lit(seconds + lateness))
-    rows = rows.where(F.col("received_at") <= deadline)
-    if hashed:
-        rows = rows.withColumn("uid", F.xxhash64("uid"))
-    return rows
-
-
-def _ids(pdf: pd.DataFrame, log: int) -> np.ndarray:
-    return pdf.loc[pdf["m"] == log, "uid"].to_numpy(dtype=np.int64)
-
-
-SPARSE_MAX = 4096
-
-
-def hll_add(regs: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Adds 64-bit hashes to HyperLogLog registers (index from the top bits, rank of the rest)."""
-    if len(hashes) == 0:
-        return regs
-    h = hashes.astype(np.int64).view(np.uint64)
-    idx = (h >> np.uint64(64 - HLL_P)).astype(np.int64)
-    rest = h & np.uint64((1 << (64 - HLL_P)) - 1)
-    _, exp = np.frexp(rest.astype(np.float64))
-    rank = np.where(rest == 0, 64 - HLL_P + 1, (64 - HLL_P) - exp + 1).astype(np.uint8)
-    np.maximum.at(regs, idx, rank)
-    return regs
-
-
-def hll_count(regs: np.ndarray) -> int:
-    """Cardinality estimate, with linear counting while registers are mostly empty."""
-    m = float(HLL_M)
-    alpha = 0.7213 / (1 + 1.079 / m)
-    est = alpha * m * m / float(np.sum(np.ldexp(1.0, -regs.astype(np.int64))))
-    zeros = int(np.count_nonzero(regs == 0))
-    if est <= 2.5 * m and zeros:
-        est = m * np.log(m / zeros)
-    return int(round(est))
-
-
-def sketch_add(sparse: list[int], dense: bytes, hashes: np.ndarray) -> tuple[list[int], bytes]:
-    """Adds hashes to a sketch that keeps exact hashes up to SPARSE_MAX, then HyperLogLog registers.
-
-    Small sets are counted exactly (64-bit hashes practically never
-    collide); a set that outgrows the sparse list moves to fixed-size
-    registers, so the state of a bucket stays bounded however many users it has.
-    """
-    if not dense:
-        merged = set(sparse)
-        merged.update(int(h) for h in np.unique(hashes))
-        if len(merged) <= SPARSE_MAX:
-            return sorted(merged), b""
-        regs = hll_add(np.zeros(HLL_M, dtype=np.uint8), np.fromiter(merged, dtype=np.int64, count=len(merged)))
-        return [], regs.tobytes()
-    regs = np.frombuffer(dense, dtype=np.uint8).copy()
-    return [], hll_add(regs, hashes).tobytes()
-
-
-def sketch_count(sparse: list[int], dense: bytes) -> int:
-    return hll_count(np.frombuffer(dense, dtype=np.uint8)) if dense else len(sparse)
-
-
-class _Bucket:
-    """Partial metrics of one open bucket: counts plus user sets or sketches."""
-
-    def __init__(self, approx: bool):
-        self.views = self.likes = self.messages = 0
-        self.approx = approx
-        self.feed: set[int] | tuple[list[int], bytes] = ([], b"") if approx else set()
-        self.senders: set[int] | tuple[list[int], bytes] = ([], b"") if approx else set()
-
-    def add(self, pdf: pd.DataFrame) -> None:
-        self.views += int(pdf["v"].sum())
-        self.likes += int(pdf["l"].sum())
-        self.messages += int(pdf["m"].sum())
-        feed, senders = _ids(pdf, 0), _ids(pdf, 1)
-        if self.approx:
-            self.feed = sketch_add(*self.feed, feed)
-            self.senders = sketch_add(*self.senders, senders)
-        else:
-            self.feed.update(int(u) for u in np.unique(feed))
-            self.senders.update(int(u) for u in np.unique(senders))
-
-    def users(self) -> tuple[int, int]:
-        if self.approx:
-            return sketch_count(*self.feed), sketch_count(*self.senders)
-        return len(self.feed), len(self.senders)
-
-
-def _load(state: GroupState, approx: bool) -> dict[int, _Bucket]:
-    if not state.exists:
-        return {}
-    row = state.get
-    out = {}
-    for i, start in enumerate(row[0]):
-        b = _Bucket(approx)
-        b.views, b.likes, b.messages = int(row[1][i]), int(row[2][i]), int(row[3][i])
-        if approx:
-            b.feed = (list(row[4][i] or []), bytes(row[5][i] or b""))
-            b.senders = (list(row[6][i] or []), bytes(row[7][i] or b""))
-        else:
-            b.feed, b.senders = set(row[4][i] or []), set(row[5][i] or [])
-        out[int(start)] = b
-    return out
-
-
-def _save(state: GroupState, buckets: dict[int, _Bucket], approx: bool) -> None:
-    keys = sorted(buckets)
-    cols = [keys, [buckets[k].views for k in keys], [buckets[k].likes for k in keys],
-            [buckets[k].messages for k in keys]]
+    return f.unionByName(m)
+
+
+def _sums(count: F.Column) -> list[F.Column]:
+    return [F.sum("v").alias("v"), F.sum("l").alias("l"), count.cast("bigint").alias("n")]
+
+
+def reduce_batch(rows: DataFrame, approx: bool) -> DataFrame:
+    """On-time rows of one micro-batch as partial results."""
+    if not approx:
+        return rows.groupBy("bucket", "m", "uid").agg(*_sums(F.count(F.lit(1))))
+    return rows.groupBy("bucket").agg(
+        *_sums(F.sum("m")), F.hll_sketch_agg(F.when(F.col("m") == 0, F.col("uid")), SKETCH_BITS).alias("feed"),
+        F.hll_sketch_agg(F.when(F.col("m") == 1, F.col("uid")), SKETCH_BITS).alias("senders"))
+
+
+def combine_parts(parts: DataFrame, approx: bool) -> DataFrame:
+    """The five metrics per bucket from the partial results of any number of batches."""
     if approx:
-        cols += [[buckets[k].feed[0] for k in keys], [buckets[k].feed[1] for k in keys],
-                 [buckets[k].senders[0] for k in keys], [buckets[k].senders[1] for k in keys]]
-    else:
-        cols += [[sorted(buckets[k].feed) for k in keys], [sorted(buckets[k].senders) for k in keys]]
-    state.update(tuple(cols))
-
-
-def _day_state(seconds: int, lateness: int, approx: bool):
-    """State per UTC day: the day's open buckets; each is emitted once when its deadline has passed.
-
-    A bucket is closed when the watermark (latest arrival seen) is past its
-    end plus the lateness. The group's event-time timeout is the earliest
-    deadline among its open buckets, so closed buckets are emitted in the
-    batch after the watermark passes them, with or without new data.
-    """
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        buckets = _load(state, approx)
-        if not state.hasTimedOut:
-            for pdf in batches:
-                starts = pdf["bucket"].to_numpy(dtype="datetime64[s]").astype(np.int64)
-                for start in np.unique(starts):
-                    buckets.setdefault(int(start), _Bucket(approx)).add(pdf[starts == start])
-        watermark = state.getCurrentWatermarkMs()
-        deadline = {k: (k + seconds + lateness) * 1000 for k in buckets}
-        closed = sorted(k for k in buckets if deadline[k] < watermark)
-        if closed:
-            users = [buckets[k].users() for k in closed]
-            yield pd.DataFrame({
-                "bucket": pd.to_datetime(closed, unit="s"), "users_feed": [u[0] for u in users],
-                "views": [buckets[k].views for k in closed], "likes": [buckets[k].likes for k in closed],
-                "users_messenger": [u[1] for u in users], "messages": [buckets[k].messages for k in closed]})
-            for k in closed:
-                del buckets[k]
-        if buckets:
-            _save(state, buckets, approx)
-            state.setTimeoutTimestamp(max(min(deadline[k] for k in buckets), watermark + 1))
-        else:
-            state.remove()
-    return update
-
-
-EXACT_DAY_STATE = ("buckets array<bigint>, views array<bigint>, likes array<bigint>, messages array<bigint>, "
-                   "feed_users array<array<bigint>>, senders array<array<bigint>>")
-APPROX_DAY_STATE = ("buckets array<bigint>, views array<bigint>, likes array<bigint>, messages array<bigint>, "
-                    "feed_sparse array<array<bigint>>, feed_regs array<binary>, "
-                    "sender_sparse array<array<bigint>>, sender_regs array<binary>")
-
-
-# Default number of user salts per day key; raise it with the cluster's core count.
-SALTS = 4
-
-
-def closed_buckets(feed: DataFrame, messages: DataFrame, approx: bool = False, seconds: int = BUCKET_SECONDS,
-                   lateness: int = LATENESS_SECONDS, salts: int = SALTS) -> DataFrame:
-    """Streaming DataFrame of closed-bucket parts: one row per closed bucket and user salt.
-
-    State is keyed by UTC day and a salt taken from a hash of the user, so
-    the rows of one busy quarter hour spread over ``salts`` tasks. A user
-    always lands in the same salt, so the parts' user sets are disjoint and
-    their counts add up exactly (approximately, for sketches); all parts of
-    a bucket close in the same micro-batch. :func:`bucket_totals` adds them.
-    """
-    rows = tagged_stream(feed, messages, seconds, lateness, hashed=approx)
-    rows = (rows.withColumn("day", F.date_trunc("day", "bucket"))
-            .withColumn("salt", F.pmod(F.xxhash64("uid"), F.lit(salts))))
-    return rows.groupBy("day", "salt").applyInPandasWithState(
-        _day_state(seconds, lateness, approx), OUTPUT_SCHEMA, APPROX_DAY_STATE if approx else EXACT_DAY_STATE,
-        "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def bucket_totals(parts: DataFrame) -> DataFrame:
-    """One row per bucket: the five metrics summed over the bucket's salted parts."""
-    return parts.groupBy("bucket").agg(*[F.sum(m).cast("bigint").alias(m) for m in METRICS]).select(
-        "bucket", *METRICS)
-
-
-def _write_batch(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (bucket_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-    return write
-
-
-def run_bucket_stream(spark: SparkSession, feed_path: str, message_path: str, target: str, checkpoint: str,
-                      approx: bool = False, max_files: int | None = None, salts: int = SALTS) -> DataFrame:
-    """Runs the bucket stream over all available files and returns the bucket table.
-
-    Each micro-batch's closed buckets are written to a partition named by the
-    batch id; a batch replayed after a failure rewrites its own partition, so
-    a stop and restart neither loses nor repeats a bucket.
-    """
+        return parts.groupBy("bucket").agg(
+            F.hll_sketch_estimate(F.hll_union_agg("feed")).alias("users_feed"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
+            F.hll_sketch_estimate(F.hll_union_agg("senders")).alias("users_messenger"), F.sum("n").alias("messages"))
+    sent = F.col("m") == 1
+    users = parts.groupBy("bucket", "m", "uid").agg(*_sums(F.sum("n")))
+    return users.groupBy("bucket").agg(
+        F.count_if(~sent).alias("users_feed"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
+        F.count_if(sent).alias("users_messenger"), F.coalesce(F.sum(F.when(sent, F.col("n"))), F.lit(0)).alias("messages"))
+
+
+def _write_part(df: DataFrame, batch_id: int, path: str) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def latest_totals(spark: SparkSession, path: str) -> DataFrame:
+    """One row per closed bucket: its newest totals, and the batches that first and last wrote them."""
+    stored = spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(path)
+    newest = stored.groupBy("bucket").agg(F.max_by(F.struct(*METRICS), "batch_id").alias("t"), F.min("batch_id").alias("closed_in"))
+    return newest.select("bucket", "t.*", "closed_in")
+
+
+def close_buckets(root: str, approx: bool = False, seconds: int = BUCKET_SECONDS, lateness: int = LATENESS_SECONDS):
+    """A batch function that stores the batch's partial results and writes the totals of the buckets it closes or corrects."""
+    wait = dt.timedelta(seconds=seconds + lateness)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        _write_part(batch.agg(F.max("received_at").alias("latest")).where("latest IS NOT NULL"), batch_id, f"{root}/arrivals")
+        _write_part(reduce_batch(batch.where(F.col("received_at") <= F.col("bucket") + F.lit(wait)), approx), batch_id, f"{root}/parts")
+        seen = spark.read.schema("latest timestamp, batch_id bigint").parquet(f"{root}/arrivals").agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("latest"))).alias("before"),
+            F.max(F.when(F.col("batch_id") <= batch_id, F.col("latest"))).alias("now")).first()
+        if seen["now"] is None:
+            return
+        parts = spark.read.schema(SKETCH_PARTS if approx else EXACT_PARTS).parquet(f"{root}/parts").where(F.col("batch_id") <= batch_id)
+        closed = parts.where(F.col("bucket") < F.lit(seen["now"] - wait))
+        if seen["before"] is not None:
+            touched = parts.where(F.col("batch_id") == batch_id).select("bucket").distinct()
+            newly = F.col("bucket") >= F.lit(seen["before"] - wait)
+            closed = closed.where(newly).unionByName(closed.where(~newly).join(touched, "bucket", "left_semi"))
+        _write_part(combine_parts(closed, approx).select("bucket", *METRICS), batch_id, f"{root}/buckets")
+    return process
+
+
+def _run(spark: SparkSession, feed_path: str, message_path: str, root: str, process, max_files: int | None) -> None:
     feed = read_log_stream(spark, feed_path, FEED_SCHEMA, max_files)
     messages = read_log_stream(spark, message_path, MESSAGE_SCHEMA, max_files)
-    query = (closed_buckets(feed, messages, approx, salts=salts).writeStream.foreachBatch(_write_batch(target))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (tagged_stream(feed, messages).writeStream.foreachBatch(process)
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    if not path_exists(spark, target):
+
+
+def run_bucket_stream(spark: SparkSession, feed_path: str, message_path: str, root: str, approx: bool = False,
+                      max_files: int | None = None) -> DataFrame:
+    """Runs the bucket stream over all available files and returns the closed buckets, each once."""
+    _run(spark, feed_path, message_path, root, close_buckets(root, approx), max_files)
+    if not path_exists(spark, f"{root}/buckets"):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    return spark.read.schema(OUTPUT_SCHEMA + ", batch_id bigint").parquet(target).drop("batch_id")
+    return latest_totals(spark, f"{root}/buckets").drop("closed_in")
 
 
 # ------------------------------------------------------------------- alerts
@@ -281,52 +133,50 @@ def run_bucket_stream(spark: SparkSession, feed_path: str, message_path: str, ta
 ALERT_SCHEMA = "metric string, bucket timestamp, value double, low double, up double"
 
 
-def _judge_batch(spark: SparkSession, buckets_path: str, alerts_path: str, a: float, n: int, seconds: int):
+def _judge_batch(root: str, a: float, n: int, seconds: int):
     from feedpulse.plans.monitoring import iqr_bands, outside
 
-    bucket_schema = OUTPUT_SCHEMA + ", batch_id bigint"
+    close = close_buckets(root, seconds=seconds)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        fresh = bucket_totals(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(buckets_path))
-        stored = spark.read.schema(bucket_schema).parquet(buckets_path)
+        spark = batch.sparkSession
+        close(batch, batch_id)
+        if not path_exists(spark, f"{root}/buckets"):
+            return
+        stored = latest_totals(spark, f"{root}/buckets")
         bounds = stored.agg(
             F.min("bucket").alias("first"),
-            F.max(F.when(F.col("batch_id") < batch_id, F.col("bucket"))).alias("judged"),
-            F.max(F.when(F.col("batch_id") == batch_id, F.col("bucket"))).alias("newest")).first()
+            F.max(F.when(F.col("closed_in") < batch_id, F.col("bucket"))).alias("judged"),
+            F.max(F.when(F.col("closed_in") == batch_id, F.col("bucket"))).alias("newest")).first()
         if bounds["newest"] is None:
             return
         step = F.make_dt_interval(secs=F.lit(seconds))
         start = bounds["first"] if bounds["judged"] is None else bounds["judged"]
         lo = max(bounds["first"], start - pd.Timedelta(seconds=seconds * (n + 2)).to_pytimedelta())
         grid = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(bounds["newest"]), step)).alias("bucket"))
-        recent = stored.where(F.col("bucket") >= F.lit(lo)).drop("batch_id")
+        recent = stored.where(F.col("bucket") >= F.lit(lo)).drop("closed_in")
         wide = grid.join(recent, "bucket", "left").fillna(0, subset=METRICS)
         long = wide.select("bucket", *[F.col(m).cast("double").alias(m) for m in METRICS]).unpivot(
             "bucket", METRICS, "metric", "value")
         bands = iqr_bands(long, ["metric"], a, n, centred=False)
         cond = F.lit(True) if bounds["judged"] is None else F.col("bucket") > F.lit(bounds["judged"])
         alerts = (bands.where(cond & outside(F.col("value"), F.col("low"), F.col("up")))
-                  .select("metric", "bucket", "value", "low", "up", F.lit(batch_id).cast("bigint").alias("batch_id")))
-        (alerts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(alerts_path))
+                  .select("metric", "bucket", "value", "low", "up"))
+        _write_part(alerts, batch_id, f"{root}/alerts")
+        written = spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(f"{root}/alerts").where(F.col("batch_id") == batch_id)
+        text = F.format_string("%s at %s UTC is %.4g, outside %.4g to %.4g", "metric", F.date_format("bucket", "yyyy-MM-dd HH:mm"), "value", "low", "up")
+        key = F.concat("metric", F.lit("@"), F.date_format("bucket", "yyyy-MM-dd'T'HHmm"))
+        _write_part(outbox_rows(written, "stream_alert", key, F.to_date("bucket"), text), batch_id, f"{root}/outbox")
     return judge
 
 
 def run_alert_stream(spark: SparkSession, feed_path: str, message_path: str, root: str, a: float = 4.0,
-                     n: int = 5, max_files: int | None = None, salts: int = SALTS) -> DataFrame:
-    """Closed buckets judged as they close; returns every alert emitted so far (each once)."""
-    feed = read_log_stream(spark, feed_path, FEED_SCHEMA, max_files)
-    messages = read_log_stream(spark, message_path, MESSAGE_SCHEMA, max_files)
-    buckets_path, alerts_path = f"{root}/buckets", f"{root}/alerts"
-    query = (closed_buckets(feed, messages, salts=salts).writeStream
-             .foreachBatch(_judge_batch(spark, buckets_path, alerts_path, a, n, BUCKET_SECONDS))
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    if not path_exists(spark, alerts_path):
+                     n: int = 5, max_files: int | None = None) -> DataFrame:
+    """Closed buckets judged as they close; returns every alert emitted so far. Each also has one entry in ``root``/outbox."""
+    _run(spark, feed_path, message_path, root, _judge_batch(root, a, n, BUCKET_SECONDS), max_files)
+    if not path_exists(spark, f"{root}/alerts"):
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(alerts_path).drop("batch_id")
+    return spark.read.schema(ALERT_SCHEMA + ", batch_id bigint").parquet(f"{root}/alerts").drop("batch_id")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

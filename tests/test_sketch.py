@@ -1,20 +1,20 @@
-"""The user-count sketch of the approximate stream against exact counts."""
+"""User counts of the approximate stream, combined from several batches, against exact counts."""
+
+from functools import reduce
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from feedpulse.streaming.intervals import SPARSE_MAX, sketch_add, sketch_count
+from feedpulse.streaming.intervals import combine_parts, reduce_batch
 
 
-@pytest.mark.parametrize("n", [0, 1, 7, 100, SPARSE_MAX, SPARSE_MAX + 1, 30000, 200000])
-def test_sketch_within_five_percent(n):
-    rng = np.random.default_rng(n)
-    hashes = rng.integers(-(2 ** 63), 2 ** 63 - 1, size=n, dtype=np.int64)
-    sparse, dense = [], b""
-    for part in np.array_split(np.concatenate([hashes, hashes[: n // 3]]), 7):
-        sparse, dense = sketch_add(sparse, dense, part)
-    got = sketch_count(sparse, dense)
-    if n <= SPARSE_MAX:
-        assert got == n
-    else:
-        assert got == pytest.approx(n, rel=0.05)
+@pytest.mark.parametrize("n", [0, 1, 7, 100, 4096, 4097, 30000, 200000])
+def test_sketch_within_five_percent(spark, n):
+    users = spark.range(n + 1).select(
+        F.timestamp_seconds(F.lit(0)).alias("bucket"), F.col("id").alias("uid"), F.lit(0).alias("v"), F.lit(0).alias("l"),
+        (F.col("id") == n).cast("int").alias("m"))
+    batches = [users.where(F.col("uid") % 3 == k) for k in range(3)] + [users.where((F.col("uid") < n // 3) & (F.col("m") == 0))]
+    parts = reduce(lambda a, b: a.unionByName(b), [reduce_batch(batch, approx=True) for batch in batches])
+    row = combine_parts(parts, approx=True).first()
+    assert row["users_feed"] == pytest.approx(n, rel=0.05)
+    assert (row["users_messenger"], row["messages"]) == (1, 1)

@@ -276,13 +276,13 @@ def test_daily_segments_from_user_table_equal_history_path(spark, tmp_path):
 def test_reports_replace_their_outbox_entries_on_rerun(spark, data_root):
     import os
 
-    from feedpulse.session import job_path
+    from feedpulse.session import job_path, source_tag
 
     data_dir = os.path.join(data_root, "sf0.001")
     for _ in range(2):
         kpis.run_feed_daily_report(spark, data_dir)
         kpis.run_app_daily_report(spark, data_dir)
-    outbox = spark.read.parquet(job_path(spark, "outbox"))
+    outbox = spark.read.parquet(job_path(spark, "outbox", source_tag(data_dir)))
     assert outbox.groupBy("kind", "key").count().where("count > 1").count() == 0
     assert outbox.where(F.col("kind") == "feed_daily_report").count() == 1
     assert outbox.where(F.col("kind") == "app_digest").count() == 2

@@ -1,11 +1,13 @@
 """Streams across a stop and restart equal the batch statement over all rows."""
 
+import datetime as dt
 import os
 
 import duckdb
 
 from feedpulse.plans.streams import STREAM_ALERTS_SQL, STREAM_INTERVAL_METRICS_SQL
-from feedpulse.streaming.intervals import run_alert_stream, run_bucket_stream
+from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
+from feedpulse.streaming.intervals import run_alert_stream, run_bucket_stream, stream_source
 from tests.oracle import assert_matches, duck
 
 
@@ -35,27 +37,47 @@ def test_bucket_and_alert_streams_survive_restart(spark, data_root, tmp_path):
     split_by_arrival(src, staged)
     stage(staged, live, "a")
     feed, msgs = f"{live}/feed_actions", f"{live}/message_actions"
-    first = run_bucket_stream(spark, feed, msgs, f"{out}/buckets", f"{out}/ck").count()
+    first = run_bucket_stream(spark, feed, msgs, f"{out}/buckets").count()
     run_alert_stream(spark, feed, msgs, f"{out}/alerts").count()
     stage(staged, live, "b")
-    buckets = run_bucket_stream(spark, feed, msgs, f"{out}/buckets", f"{out}/ck")
+    buckets = run_bucket_stream(spark, feed, msgs, f"{out}/buckets")
     alerts = run_alert_stream(spark, feed, msgs, f"{out}/alerts")
     assert 0 < first < buckets.count()
     assert buckets.select("bucket").distinct().count() == buckets.count()
     assert assert_matches(buckets, src, STREAM_INTERVAL_METRICS_SQL) == len(duck(src, STREAM_INTERVAL_METRICS_SQL))
     assert alerts.select("metric", "bucket").distinct().count() == alerts.count()
     assert_matches(alerts, src, STREAM_ALERTS_SQL)
+    outbox = spark.read.parquet(f"{out}/alerts/outbox")
+    assert outbox.count() == outbox.select("key").distinct().count() == alerts.count()
 
 
-def test_salted_state_gives_the_same_buckets(spark, data_root, tmp_path):
-    from feedpulse.streaming.intervals import stream_source
+def log_row(second: int, user: int, received: int, **more) -> dict:
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    return {"ts": start + dt.timedelta(seconds=second), "user_id": user, "received_at": start + dt.timedelta(seconds=received), **more}
 
+
+def test_on_time_rows_count_whatever_file_brings_them(spark, tmp_path):
+    """Two files share a second, and the message log lags behind the feed; both across restarts."""
+    feed, msgs, out = (str(tmp_path / name) for name in ("feed", "messages", "out"))
+
+    def add(path, schema, *rows):
+        filled = [tuple(row.get(f.name) for f in schema.fields) for row in rows]
+        spark.createDataFrame(filled, schema).coalesce(1).write.mode("append").parquet(path)
+
+    view = {"post_id": 1, "action": "view"}
+    add(feed, FEED_SCHEMA, log_row(10, 1, 20, **view))
+    add(msgs, MESSAGE_SCHEMA, log_row(5, 8, 6))
+    assert run_bucket_stream(spark, feed, msgs, out).count() == 0
+    add(feed, FEED_SCHEMA, log_row(11, 2, 20, **view), log_row(12, 3, 1501, **view), log_row(2000, 4, 2001, **view))
+    assert [tuple(r)[1:] for r in run_bucket_stream(spark, feed, msgs, out).collect()] == [(2, 2, 0, 1, 1)]
+    add(msgs, MESSAGE_SCHEMA, log_row(30, 9, 31))
+    assert [tuple(r)[1:] for r in run_bucket_stream(spark, feed, msgs, out).collect()] == [(2, 2, 0, 2, 2)]
+
+
+def test_sketched_users_are_near_exact_ones(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.001")
-    feed = stream_source(spark, f"{src}/feed_actions.parquet")
-    msgs = stream_source(spark, f"{src}/message_actions.parquet")
-    results = []
-    for salts in (1, 3):
-        out = str(tmp_path / f"salts{salts}")
-        rows = run_bucket_stream(spark, feed, msgs, f"{out}/b", f"{out}/c", salts=salts).collect()
-        results.append(sorted(map(tuple, rows)))
-    assert results[0] == results[1] and len(results[0]) > 0
+    paths = [stream_source(spark, f"{src}/{name}.parquet") for name in ("feed_actions", "message_actions")]
+    exact, near = (run_bucket_stream(spark, *paths, str(tmp_path / str(approx)), approx=approx).toPandas().set_index("bucket").sort_index()
+                   for approx in (False, True))
+    assert (exact.index == near.index).all() and (exact[["views", "likes", "messages"]] == near[["views", "likes", "messages"]]).all().all()
+    assert ((exact - near).abs() <= 1 + 0.05 * exact).all().all()
