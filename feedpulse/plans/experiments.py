@@ -393,7 +393,7 @@ CTR_HISTOGRAM_SQL = f"""
 WITH u AS (SELECT * FROM ({USER_CTR_UNITS_SQL}) WHERE ctr IS NOT NULL),
 s AS (SELECT exp_id, min(ctr) AS lo, max(ctr) AS hi FROM u GROUP BY 1),
 b AS (SELECT u.exp_id, exp_group,
-             CASE WHEN hi = lo THEN 1 ELSE 1 + CAST(len(list_filter(range(1, 20), k -> ctr >= lo + k * (hi - lo) / 20)) AS INT) END AS bin,
+             CASE WHEN hi = lo THEN 1 ELSE 1 + CAST(len(list_filter(range(1, 20), lambda k: ctr >= lo + k * (hi - lo) / 20)) AS INT) END AS bin,
              count(*) AS users
       FROM u JOIN s USING (exp_id) GROUP BY 1, 2, 3),
 grid AS (SELECT DISTINCT u.exp_id, u.exp_group, lo, hi, CAST(k AS INT) AS bin
