@@ -22,14 +22,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedpulse.llm.frames import checkpointed, read_documents
 
 GIANT_CHARS = 100_000
 CHUNK_CHARS = 16_384
+ROWS_AT_ONCE = 256  # tokens are handed on in small batches, so that a task's memory does not grow with Spark's batch size
 SPACE = "▁"
 _OWN_SPACE_MARK = "\ud800"  # stands for U+2581 in a text; no valid text holds a lone surrogate
 
@@ -230,11 +233,17 @@ def encode_documents(docs: DataFrame, model: str | None = None, giant_chars: int
     """Per document: doc_id, token_ids, n_tokens, and restored: whether decoding gives the text back."""
     model = model or default_model()
 
-    @F.pandas_udf("token_ids array<int>, restored boolean")
-    def encode(texts: pd.Series) -> pd.DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(model)
-        ids = [words.encode(text) for text in texts]
-        return pd.DataFrame({"token_ids": ids, "restored": [words.decode(i) == text for i, text in zip(ids, texts)]})
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                texts = part.column("text").to_pylist()
+                ids = [words.encode(text) for text in texts]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                restored = pa.array([words.decode(i) == text for i, text in zip(ids, texts)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens, restored], ["doc_id", "token_ids", "restored"])
 
     @F.pandas_udf("boolean")
     def restores(ids: pd.Series, texts: pd.Series) -> pd.Series:
@@ -243,7 +252,8 @@ def encode_documents(docs: DataFrame, model: str | None = None, giant_chars: int
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_giant = F.char_length("text") > giant_chars
-    ordinary = texts.filter(~is_giant).select("doc_id", encode("text").alias("e")).select("doc_id", "e.*")
+    encoded_as = T.StructType([docs.schema["doc_id"], T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
+    ordinary = texts.filter(~is_giant).mapInArrow(encode, encoded_as)
     giants = checkpointed(texts.filter(is_giant).withColumn("row", F.monotonically_increasing_id()))
     encoded = giants.join(encode_giants(giants.select("row", "text"), model, chunk_chars), "row")
     both = ordinary.unionByName(encoded.select("doc_id", "token_ids", restores("token_ids", "text").alias("restored")))
