@@ -1,4 +1,4 @@
-"""Distribution tails and resampling weights as column expressions.
+"""Distribution tails as column expressions.
 
 Tail probabilities come from Apache Commons Math, which ships with Spark,
 through ``try_reflect``; it returns NULL for NULL input.
@@ -31,34 +31,3 @@ def normal_two_sided(z: Column) -> Column:
 def normal_upper_tail(z: Column) -> Column:
     """One-sided tail P(Z > |z|)."""
     return normal_two_sided(z) / 2
-
-
-def unit_uniform(*cols: Column) -> Column:
-    """A uniform number in [0, 1) derived from a hash of the given columns.
-
-    The value depends only on the column values, never on partitioning or
-    task order, so resamples are reproducible on any cluster layout.
-    """
-    h = F.xxhash64(*cols)
-    return F.shiftrightunsigned(h, 11).cast("double") * (2.0 ** -53)
-
-
-def _poisson1_cdf(k_max: int) -> list[float]:
-    cdf, term, total = [], math.exp(-1.0), 0.0
-    for k in range(k_max + 1):
-        total += term
-        cdf.append(total)
-        term /= k + 1
-    return cdf
-
-
-# P(X <= k) of Poisson(1) for k = 0..17; beyond that the tail is below 1e-16.
-POISSON1_CDF = _poisson1_cdf(17)
-
-
-def poisson1(u: Column) -> Column:
-    """Inverse-CDF transform of a uniform into a Poisson(1) count."""
-    total = F.lit(0)
-    for c in POISSON1_CDF:
-        total = total + (u >= F.lit(c)).cast("int")
-    return total

@@ -1,9 +1,8 @@
 """Reproducible resampling: Poisson bootstrap weights and subsamples without replacement.
 
-Random draws never depend on partitioning or task order. Bootstrap weights
-come from a hash of (seed, unit, replicate); subsample indices come from a
-NumPy generator seeded by (seed, key, side, replicate) inside
-``mapInPandas``, so reruns and recomputations after a lost executor repeat
+Random draws never depend on partitioning or task order. They come from NumPy
+generators inside ``mapInPandas``: bootstrap weights are seeded by (seed, key,
+side, numbers of the units), subsample indices by (seed, key, side, replicate), so reruns and recomputations after a lost executor repeat
 exactly the same draws.
 """
 
@@ -16,34 +15,40 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.stats import poisson1, unit_uniform
-
 SIDE_CODES = {"control": 0, "treatment": 1}
 
 
-def poisson_replicates(units: DataFrame, keys: list[str], unit_cols: list[str], replicates: int, seed: int,
-                       num: str = "likes", den: str = "views") -> DataFrame:
+def poisson_replicates(units: DataFrame, key: str, replicates: int, seed: int, num: str = "likes",
+                       den: str = "views") -> DataFrame:
     """Per key and replicate: weighted ratio of sums of each side, one Poisson(1) weight per unit.
 
-    Each unit row is expanded into its replicates inside the scan task and
-    reduced by a partial aggregate before the shuffle, so the shuffle carries
-    one row per (partition, key, replicate), not per unit. Units with zero
-    numerator and denominator add nothing to either sum and are skipped.
+    The weights of c units with equal numbers add up to one Poisson(c) count, so units are grouped by their numbers
+    first and each group draws once per replicate. A task adds up what it draws and hands on one row per key, side
+    and replicate. Units with zero numerator and denominator add nothing to either sum and are skipped.
     """
-    active = units.where((F.col(num) != 0) | (F.col(den) != 0))
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    expanded = active.select(*keys, "side", *unit_cols, num, den, rep)
-    w = poisson1(unit_uniform(F.lit(seed), *[F.col(c) for c in keys], *[F.col(c) for c in unit_cols],
-                              F.col("replicate")))
-    weighted = expanded.select(*keys, "side", "replicate", (w * F.col(num)).alias("wn"), (w * F.col(den)).alias("wd"))
+    alike = (units.where((F.col(num) != 0) | (F.col(den) != 0))
+             .groupBy(key, "side", F.col(num).alias("num"), F.col(den).alias("den")).agg(F.count(F.lit(1)).alias("units")))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple[int, str], np.ndarray] = {}
+        for pdf in batches:
+            for k, side, n, d, count in zip(pdf[key], pdf["side"], pdf["num"], pdf["den"], pdf["units"]):
+                rng = np.random.default_rng([seed, int(k), SIDE_CODES[side], int(n), int(d)])
+                weights = rng.poisson(count, replicates)
+                total = totals.setdefault((k, side), np.zeros((2, replicates), np.int64))
+                total += np.outer([n, d], weights)
+        for (k, side), (wn, wd) in totals.items():
+            yield pd.DataFrame({key: k, "side": side, "replicate": np.arange(replicates, dtype=np.int32), "wn": wn, "wd": wd})
+
+    weighted = alike.mapInPandas(draw, f"{key} bigint, side string, replicate int, wn bigint, wd bigint")
 
     def side_sum(col: str, side: str) -> F.Column:
         return F.sum(F.when(F.col("side") == side, F.col(col)))
 
-    sums = weighted.groupBy(*keys, "replicate").agg(
+    sums = weighted.groupBy(key, "replicate").agg(
         side_sum("wn", "control").alias("nc"), side_sum("wd", "control").alias("dc"),
         side_sum("wn", "treatment").alias("nt"), side_sum("wd", "treatment").alias("dt"))
-    return sums.select(*keys, F.col("replicate").cast("int").alias("replicate"),
+    return sums.select(key, "replicate",
                        F.try_divide(F.col("nc").cast("double"), F.col("dc").cast("double")).alias("ctr_control"),
                        F.try_divide(F.col("nt").cast("double"), F.col("dt").cast("double")).alias("ctr_treatment"))
 

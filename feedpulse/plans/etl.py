@@ -195,6 +195,17 @@ def segment_counters(feed: DataFrame, messages: DataFrame, first_day: dt.date, l
         *SEGMENT_COLUMNS)
 
 
+def write_segments(counters: DataFrame, first_day: dt.date, last_day: dt.date, target: str) -> None:
+    """Replace the days [first_day, last_day] of the segment table.
+
+    Each day also gets one row without a dimension, which readers skip. So a day that has no
+    active users any more is replaced as well, instead of keeping the rows of an earlier load.
+    """
+    days = counters.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("event_date"))
+    write_partitions(counters.unionByName(days, allowMissingColumns=True), target, ["event_date"])
+
+
 def load_segments(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date, target: str,
                   days_per_job: int = 31) -> None:
     """Load the segment counters of [first_day, last_day] into ``target``, chunk by chunk.
@@ -210,7 +221,7 @@ def load_segments(feed: DataFrame, messages: DataFrame, first_day: dt.date, last
     start = first_day
     while start <= last_day:
         end = min(last_day, start + dt.timedelta(days=days_per_job - 1))
-        write_partitions(segment_counters(feed, messages, start, end, history), target, ["event_date"])
+        write_segments(segment_counters(feed, messages, start, end, history), start, end, target)
         start = end + dt.timedelta(days=1)
     if history is not None:
         history.unpersist()
@@ -219,7 +230,7 @@ def load_segments(feed: DataFrame, messages: DataFrame, first_day: dt.date, last
 def read_segments(spark: SparkSession, target: str) -> DataFrame:
     schema = ("dimension string, dimension_value string, views bigint, likes bigint, messages_received bigint, "
               "messages_sent bigint, users_received bigint, users_sent bigint, event_date date")
-    return spark.read.schema(schema).parquet(target).select(*SEGMENT_COLUMNS)
+    return spark.read.schema(schema).parquet(target).where("dimension IS NOT NULL").select(*SEGMENT_COLUMNS)
 
 
 # ------------------------------------------------------ incremental user table
@@ -415,8 +426,7 @@ def run_daily_segment_etl(spark: SparkSession, data_dir: str, day=ETL_DAY, incre
     root = user_table_root(spark, data_dir)
     through = ensure_user_table(spark, feed, messages, root, day) if incremental else None
     if through == day:
-        write_partitions(segment_counters_from_users(feed, messages, user_table(spark, root, day), day), target,
-                         ["event_date"])
+        write_segments(segment_counters_from_users(feed, messages, user_table(spark, root, day), day), day, day, target)
     else:
         load_segments(feed, messages, day, day, target)
     return read_segments(spark, target).where(F.col("event_date") == F.lit(day))

@@ -130,6 +130,12 @@ def with_registry_rows(tests: DataFrame, experiments: DataFrame, zero_cols: list
     return experiments.select("exp_id").join(tests, "exp_id", "left").fillna(0, subset=zero_cols)
 
 
+def with_every_replicate(results: DataFrame, experiments: DataFrame, replicates: int) -> DataFrame:
+    """One row per experiment of the registry and replicate, NULL where an experiment has no users."""
+    grid = experiments.select("exp_id", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate"))
+    return grid.join(results, ["exp_id", "replicate"], "left").select(*results.columns)
+
+
 def welch_ctr(units: DataFrame, experiments: DataFrame) -> DataFrame:
     return with_registry_rows(welch_test(ctr_observations(units), KEY), experiments, ["n_control", "n_treatment"])
 
@@ -183,7 +189,7 @@ def bucket_tests(units: DataFrame, experiments: DataFrame, buckets: int = 50) ->
 
 def poisson_bootstrap_ctr(units: DataFrame, replicates: int = 2000, seed: int = SEED) -> DataFrame:
     """Per experiment and replicate: pooled CTR of each side with Poisson(1) user weights."""
-    return poisson_replicates(units, KEY, ["exp_group", "user_id"], replicates, seed)
+    return poisson_replicates(units, "exp_id", replicates, seed)
 
 
 def bootstrap_ctr_difference(replicas: DataFrame) -> DataFrame:
@@ -226,11 +232,16 @@ def aa_split_check(pvalues: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 REPORT_COLUMNS = ["exp_id", "method", "n_control", "n_treatment", "control_value", "treatment_value", "statistic",
                   "p_value"]
+METHODS = ["welch_ctr", "mann_whitney_ctr", "welch_smoothed_ctr", "welch_linearized_likes", "welch_bucket_ctr",
+           "mann_whitney_bucket_ctr", "bootstrap_ctr"]
 
 
 def ab_test_report(units: DataFrame, experiments: DataFrame, replicates: int = 2000, seed: int = SEED,
                    buckets: int = 50) -> DataFrame:
-    """All comparisons of every A/B experiment side by side, treatment minus control."""
+    """All comparisons of every A/B experiment side by side, treatment minus control.
+
+    An experiment without users has its row for each method too, with counts of 0.
+    """
     ab = experiments.where(F.col("kind") == "ab")
     ab_units = units.join(F.broadcast(ab.select("exp_id")), "exp_id")
 
@@ -265,7 +276,9 @@ def ab_test_report(units: DataFrame, experiments: DataFrame, replicates: int = 2
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(*REPORT_COLUMNS)
+    every = ab.select("exp_id", F.explode(F.array(*map(F.lit, METHODS))).alias("method"))
+    return (every.join(out, ["exp_id", "method"], "left").fillna(0, subset=["n_control", "n_treatment"])
+            .select(*REPORT_COLUMNS))
 
 
 # ----------------------------------------------------------------------- jobs
@@ -325,24 +338,28 @@ def run_bucket_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_poisson_bootstrap_ctr(spark: SparkSession, data_dir: str, replicates: int = 2000,
                               seed: int = SEED) -> DataFrame:
-    return poisson_bootstrap_ctr(_units(spark, data_dir, "ab")[0], replicates, seed)
+    units, exps = _units(spark, data_dir, "ab")
+    return with_every_replicate(poisson_bootstrap_ctr(units, replicates, seed), exps, replicates)
 
 
 def run_bootstrap_ctr_difference(spark: SparkSession, data_dir: str, replicates: int = 2000,
                                  seed: int = SEED) -> DataFrame:
-    return bootstrap_ctr_difference(poisson_bootstrap_ctr(_units(spark, data_dir, "ab")[0], replicates, seed))
+    units, exps = _units(spark, data_dir, "ab")
+    return with_registry_rows(bootstrap_ctr_difference(poisson_bootstrap_ctr(units, replicates, seed)), exps, ["replicates"])
 
 
 def run_aa_pvalues(spark: SparkSession, data_dir: str, replicates: int = 10000, n: int = 500,
                    seed: int = SEED) -> DataFrame:
-    return aa_pvalues(_units(spark, data_dir, "aa")[0], replicates, n, seed)
+    units, exps = _units(spark, data_dir, "aa")
+    return with_every_replicate(aa_pvalues(units, replicates, n, seed), exps, replicates).fillna(
+        0, subset=["n_control", "n_treatment"])
 
 
 def run_aa_split_check(spark: SparkSession, data_dir: str, replicates: int = 10000, n: int = 500,
                        seed: int = SEED) -> DataFrame:
     """A/A check: per-replicate p-values written as a side table, then summarised per experiment."""
     target = job_path(spark, "aa_pvalues", source_tag(data_dir))
-    write_table(aa_pvalues(_units(spark, data_dir, "aa")[0], replicates, n, seed), target)
+    write_table(run_aa_pvalues(spark, data_dir, replicates, n, seed), target)
     pvalues = spark.read.parquet(target)
     return aa_split_check(pvalues)
 

@@ -71,6 +71,15 @@ def test_segment_load_is_idempotent(spark, tmp_path):
     assert sorted(map(tuple, etl.read_segments(spark, target).collect())) == once
 
 
+def test_reloading_a_day_that_became_empty_clears_it(spark, tmp_path):
+    before = DAY - dt.timedelta(days=1)
+    rows = [(ts(9, day=before), 1, 10, "view", *ATTRS[1]), (ts(9), 1, 10, "view", *ATTRS[1])]
+    target = str(tmp_path / "segments")
+    etl.load_segments(feed_rows(spark, rows), message_rows(spark, []), before, DAY, target)
+    etl.load_segments(feed_rows(spark, rows[:1]), message_rows(spark, []), DAY, DAY, target)
+    assert {r.event_date for r in etl.read_segments(spark, target).collect()} == {before}
+
+
 def test_user_table_merge_is_idempotent_and_resumes(spark, tmp_path):
     days = [DAY - dt.timedelta(days=d) for d in range(4)]
     f = [(ts(8, day=d), 1, 10, "view", 0, 20 + i, "iOS") for i, d in enumerate(reversed(days))]
@@ -196,12 +205,30 @@ def test_poisson_replicates_do_not_depend_on_layout(spark):
     assert sum(r.ctr_control for r in a) / len(a) == pytest.approx(pooled_c, rel=0.02)
 
 
-def test_poisson_weights_have_unit_mean_and_variance(spark):
-    from feedpulse.functions.stats import poisson1, unit_uniform
+def test_bootstrap_spreads_as_independent_unit_weights_do(spark):
+    rows = [(1, side, u, u % 4, 4 + u % 3) for side in ("control", "treatment") for u in range(600)]
+    units = spark.createDataFrame(rows, "exp_id long, side string, user_id long, likes long, views long")
+    got = experiments.poisson_bootstrap_ctr(units, 4000, seed=3).agg(
+        F.avg("ctr_control"), F.stddev("ctr_control"), F.stddev("ctr_treatment"), F.corr("ctr_control", "ctr_treatment")).first()
+    likes, views = sum(r[3] for r in rows) / 2, sum(r[4] for r in rows) / 2
+    pooled = likes / views
+    spread = math.sqrt(sum((r[3] - pooled * r[4]) ** 2 for r in rows) / 2) / views
+    assert got[0] == pytest.approx(pooled, rel=0.005)
+    assert (got[1], got[2]) == pytest.approx((spread, spread), rel=0.06) and abs(got[3]) < 0.08
 
-    w = spark.range(200000).select(poisson1(unit_uniform(F.lit(1), F.col("id"))).alias("w"))
-    row = w.agg(F.avg("w"), F.var_samp("w")).first()
-    assert row[0] == pytest.approx(1.0, abs=0.01) and row[1] == pytest.approx(1.0, abs=0.02)
+
+def test_experiment_without_users_has_all_its_rows(spark):
+    rows = [(1, 1 + u % 2, "treatment" if u % 2 else "control", u, u % 3, 5, u % 3 / 5) for u in range(60)]
+    units = spark.createDataFrame(
+        rows, "exp_id long, exp_group int, side string, user_id long, likes long, views long, ctr double")
+    registry = spark.createDataFrame([(1, "ab"), (2, "ab"), (3, "aa")], "exp_id long, kind string")
+    report = experiments.ab_test_report(units, registry, replicates=20).collect()
+    assert sorted((r.exp_id, r.method) for r in report) == sorted((e, m) for e in (1, 2) for m in experiments.METHODS)
+    assert {(r.n_control, r.n_treatment) for r in report if r.exp_id == 2} == {(0, 0)}
+    assert all(r.control_value is not None and r.statistic is not None for r in report if r.exp_id == 1)
+    replicates = experiments.with_every_replicate(experiments.poisson_bootstrap_ctr(units, 5), registry, 5).collect()
+    assert sorted((r.exp_id, r.replicate) for r in replicates) == [(e, r) for e in (1, 2, 3) for r in range(5)]
+    assert {r.ctr_control is None for r in replicates if r.exp_id != 1} == {True}
 
 
 def test_subsamples_are_distinct_and_reproducible(spark):
