@@ -10,6 +10,7 @@ reruns and backfills are idempotent.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import astuple, dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -240,7 +241,20 @@ USER_STATE_SCHEMA = ("user_id bigint, first_feed_day date, first_message_day dat
                      "os struct<ts:timestamp,os:string>")
 
 
-def user_days_delta(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+PROGRESS_SCHEMA = ("through date, feed struct<newest:timestamp,at_newest:bigint,unknown:bigint>, "
+                   "messages struct<newest:timestamp,at_newest:bigint,unknown:bigint>")
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """What a log has delivered: its newest arrival time, the rows that share it and the rows without one."""
+
+    newest: dt.datetime | None = None
+    at_newest: int = 0
+    unknown: int = 0
+
+
+def user_days_delta(feed: DataFrame, messages: DataFrame, first_day: dt.date | None, last_day: dt.date) -> DataFrame:
     """Days [first_day, last_day] of both logs reduced to the user-state shape."""
     rows = actor_rows(feed, messages, first_day, last_day)
     return (rows.groupBy("user_id").agg(
@@ -263,48 +277,104 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def merged_through(spark: SparkSession, root: str) -> dt.date | None:
-    """Last day merged into the stored user table (snapshots are named by the day they reach)."""
+@dataclass(frozen=True)
+class UserTableStep:
+    """A stored version of the user table: the last day it covers and, per log, the arrivals it has seen."""
+
+    number: int
+    through: dt.date
+    feed: Arrivals
+    messages: Arrivals
+
+
+def latest_step(spark: SparkSession, root: str) -> UserTableStep | None:
+    """The newest complete version; its progress row is written after its users, so a stopped step does not count."""
     jvm, path, fs = _fs(spark, root)
     if not fs.exists(path):
         return None
-    days = []
+    numbers = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            days.append(dt.date.fromisoformat(name[len("through="):]))
-    return max(days) if days else None
+        if name.startswith("step=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "progress/_SUCCESS")):
+            numbers.append(int(name[len("step="):]))
+    if not numbers:
+        return None
+    row = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{root}/step={max(numbers)}/progress").first()
+    return UserTableStep(max(numbers), row.through, Arrivals(*row.feed), Arrivals(*row.messages))
+
+
+def merged_through(spark: SparkSession, root: str) -> dt.date | None:
+    """Last day merged into the stored user table."""
+    step = latest_step(spark, root)
+    return step.through if step else None
+
+
+def arrived_since(log: DataFrame, seen: Arrivals) -> DataFrame:
+    """Rows that may have arrived after ``seen``: its last second again, and rows without an arrival time."""
+    if seen.newest is None:
+        return log
+    return log.where(F.col("received_at").isNull() | (F.col("received_at") >= F.lit(seen.newest)))
+
+
+def arrivals(log: DataFrame, seen: Arrivals = Arrivals()) -> Arrivals:
+    """The newest arrival time of a log, the rows that share it and the rows without one."""
+    per_time = arrived_since(log, seen).groupBy("received_at").agg(F.count(F.lit(1)).alias("n"))
+    newest = F.max(F.when(F.col("received_at").isNotNull(), F.struct("received_at", "n")))
+    row = per_time.agg(newest["received_at"], newest["n"], F.sum(F.when(F.col("received_at").isNull(), F.col("n")))).first()
+    return Arrivals(row[0], row[1] or 0, row[2] or 0)
 
 
 def merge_user_days(spark: SparkSession, feed: DataFrame, messages: DataFrame, root: str, first_day: dt.date,
                     last_day: dt.date, days_per_step: int = 31) -> dt.date | None:
-    """Merge the unmerged days up to ``last_day`` into the stored user table, in order.
-
-    Days at or before the last merged day are already in the table and
-    merging them again would change nothing, so they are skipped; a stopped
-    run resumes at the next unmerged day. Consecutive unmerged days are
-    merged ``days_per_step`` at a time, which equals merging them one by one
-    because the merge is associative. Each step writes a new snapshot and
-    never rewrites the one it reads.
+    """Bring the stored user table up to ``last_day`` and to all rows that have arrived; returns the day it reaches.
+
+    Days after the last merged one are merged in order, ``days_per_step`` at a
+    time, which equals merging them one by one because the merge is
+    associative. Rows of earlier days that arrived since the last merge join
+    the first step; merging a row twice changes nothing. Without new days or
+    arrivals the table stays as it is. Each step writes a new version and
+    never rewrites the one it reads, so a stopped run resumes where it was.
     """
-    through = merged_through(spark, root)
-    start = first_day if through is None else max(first_day, through + dt.timedelta(days=1))
-    while start <= last_day:
-        end = min(last_day, start + dt.timedelta(days=days_per_step - 1))
-        state = (spark.read.schema(USER_STATE_SCHEMA).parquet(f"{root}/through={through}") if through
-                 else spark.createDataFrame([], USER_STATE_SCHEMA))
-        merged = merge_user_state(state, user_days_delta(feed, messages, start, end))
-        merged.write.mode("overwrite").parquet(f"{root}/through={end}")
-        through, start = end, end + dt.timedelta(days=1)
-    return through
-
-
-def user_table(spark: SparkSession, root: str, through: dt.date) -> DataFrame:
-    state = spark.read.schema(USER_STATE_SCHEMA).parquet(f"{root}/through={through}")
+    step = latest_step(spark, root)
+    if step is None:
+        through, number = first_day - dt.timedelta(days=1), 0
+        state = spark.createDataFrame([], USER_STATE_SCHEMA)
+        seen = arrivals(feed), arrivals(messages)
+        late = None
+    else:
+        through, number = step.through, step.number
+        state = _stored_users(spark, root, number)
+        seen = arrivals(feed, step.feed), arrivals(messages, step.messages)
+        late = user_days_delta(arrived_since(feed, step.feed), arrived_since(messages, step.messages), None, through) \
+            if seen != (step.feed, step.messages) else None
+    while through < last_day or late is not None:
+        end = max(through, min(last_day, through + dt.timedelta(days=days_per_step)))
+        if late is not None:
+            state, late = merge_user_state(state, late), None
+        if end > through:
+            state = merge_user_state(state, user_days_delta(feed, messages, through + dt.timedelta(days=1), end))
+        through, number = end, number + 1
+        state.write.mode("overwrite").parquet(f"{root}/step={number}/users")
+        progress = spark.createDataFrame([(through, *map(astuple, seen))], PROGRESS_SCHEMA)
+        progress.coalesce(1).write.mode("overwrite").parquet(f"{root}/step={number}/progress")
+        state = _stored_users(spark, root, number)
+    return through if number else None
+
+
+def _stored_users(spark: SparkSession, root: str, number: int) -> DataFrame:
+    return spark.read.schema(USER_STATE_SCHEMA).parquet(f"{root}/step={number}/users")
+
+
+def _with_plain_attributes(state: DataFrame) -> DataFrame:
     return state.select("user_id", "first_feed_day", "first_message_day", "last_seen_day",
                         *[F.col(a)[a].alias(a) for a in ATTRIBUTES])
 
 
+def user_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of the stored user table."""
+    return _with_plain_attributes(_stored_users(spark, root, latest_step(spark, root).number))
+
+
 # ---------------------------------------------------------------------- ingest
 
 INGEST_REASONS_FEED = [("ts", "ts is null"), ("user_id", "user_id is null"), ("post_id", "post_id is null")]
@@ -390,17 +460,16 @@ def user_table_root(spark: SparkSession, data_dir: str) -> str:
 
 def ensure_user_table(spark: SparkSession, feed: DataFrame, messages: DataFrame, root: str,
                       day: dt.date) -> dt.date | None:
-    """Merge the stored user table forward to ``day`` if it is behind; returns the day it reaches."""
+    """Merge new days up to ``day`` and late rows into the stored user table; returns the day it reaches."""
     through = merged_through(spark, root)
-    if through is not None and through >= day:
+    if through is not None and through > day:
         return through
+    first = day
     if through is None:
         earliest = actor_rows(feed, messages).agg(F.min("ts")).first()[0]
         if earliest is None:
             return None
-        first = earliest.date()
-    else:
-        first = through + dt.timedelta(days=1)
+        first = min(day, earliest.date())
     return merge_user_days(spark, feed, messages, root, first, day)
 
 
@@ -426,7 +495,7 @@ def run_daily_segment_etl(spark: SparkSession, data_dir: str, day=ETL_DAY, incre
     root = user_table_root(spark, data_dir)
     through = ensure_user_table(spark, feed, messages, root, day) if incremental else None
     if through == day:
-        write_segments(segment_counters_from_users(feed, messages, user_table(spark, root, day), day), day, day, target)
+        write_segments(segment_counters_from_users(feed, messages, user_table(spark, root), day), day, day, target)
     else:
         load_segments(feed, messages, day, day, target)
     return read_segments(spark, target).where(F.col("event_date") == F.lit(day))
@@ -447,21 +516,17 @@ def run_user_first_seen_merge(spark: SparkSession, data_dir: str, last_day=SPAN_
     last_day = as_date(last_day)
     logs = Logs(spark, data_dir)
     root = user_table_root(spark, data_dir)
-    if first_day is None:
-        earliest = actor_rows(logs.feed, logs.messages).agg(F.min("ts")).first()[0]
-        first_day = earliest.date() if earliest is not None else last_day
     through = merged_through(spark, root)
     if through is not None and through > last_day:
-        # the stored table is already past the asked day: build that day's table from the logs,
-        # which equals merging day by day up to it
-        state = merge_user_state(spark.createDataFrame([], USER_STATE_SCHEMA),
-                                 user_days_delta(logs.feed, logs.messages, as_date(first_day), last_day))
-        return state.select("user_id", "first_feed_day", "first_message_day", "last_seen_day",
-                            *[F.col(a)[a].alias(a) for a in ATTRIBUTES])
-    through = merge_user_days(spark, logs.feed, logs.messages, root, as_date(first_day), last_day)
-    if through is None or through < last_day:
-        raise ValueError(f"user table under {root} could not reach {last_day}")
-    return user_table(spark, root, through)
+        # the stored table is already past the asked day: build that day's table from the logs
+        return _with_plain_attributes(user_days_delta(logs.feed, logs.messages, None, last_day))
+    if first_day is None:
+        through = ensure_user_table(spark, logs.feed, logs.messages, root, last_day)
+    else:
+        through = merge_user_days(spark, logs.feed, logs.messages, root, as_date(first_day), last_day)
+    if through is None:
+        return _with_plain_attributes(spark.createDataFrame([], USER_STATE_SCHEMA))
+    return user_table(spark, root)
 
 
 def run_feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

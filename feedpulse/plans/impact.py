@@ -40,9 +40,10 @@ def _fit_group(keys: list[str], trend: bool, covariates: list[str]):
         x_post = post[covariates].to_numpy(dtype=float) if covariates else np.zeros((len(post), 0))
         if covariates:
             y = np.where(np.isnan(x_pre).any(axis=1), np.nan, y)
-            x_pre = np.nan_to_num(x_pre)
-            x_post = np.nan_to_num(x_post)
-        pred, sd, cum_sd, _ = counterfactual(y, x_pre, x_post, trend)
+        unknown = np.isnan(x_post).any(axis=1)  # days whose covariates are missing have no prediction
+        pred, sd, cum_sd, _ = counterfactual(y, np.nan_to_num(x_pre), np.nan_to_num(x_post), trend)
+        pred = np.where(unknown, np.nan, pred)
+        cum_sd = np.where(np.logical_or.accumulate(unknown), np.nan, cum_sd)
         out = post[keys + ["event_date"]].copy()
         out["actual"] = post["value"].to_numpy(dtype=float)
         out["predicted"] = pred

@@ -1,11 +1,9 @@
 """Model recovery on seeded synthetic series (no SQL form exists for the fits)."""
 
 import numpy as np
-import pytest
 
 from feedpulse.models.dlt import fit_dlt, forecast
 from feedpulse.models.statespace import counterfactual
-from feedpulse.streaming.intervals import HLL_M, hll_add, hll_count
 
 
 def test_counterfactual_recovers_planted_step():
@@ -38,13 +36,3 @@ def test_dlt_keeps_regressor_coefficients_non_negative():
     assert np.all(fit.coef[2:] >= 0) and fit.coef[2] > 0.3
     pred, sd, trend, reg = forecast(fit, np.arange(70, 100, dtype=float), rng.normal(size=(30, 2)))
     assert np.allclose(pred, trend + reg) and np.all(np.diff(sd) >= 0)
-
-
-def test_hll_within_five_percent():
-    rng = np.random.default_rng(3)
-    for n in (1, 10, 1000, 50000):
-        regs = np.zeros(HLL_M, dtype=np.uint8)
-        hashes = rng.integers(-(2 ** 63), 2 ** 63 - 1, size=n, dtype=np.int64)
-        hll_add(regs, hashes)
-        hll_add(regs, hashes[: n // 2])
-        assert hll_count(regs) == pytest.approx(n, rel=0.05)

@@ -90,12 +90,35 @@ def test_user_table_merge_is_idempotent_and_resumes(spark, tmp_path):
     etl.merge_user_days(spark, feed, msgs, root, days[-1], days[1], days_per_step=1)
     etl.merge_user_days(spark, feed, msgs, root, days[-1], days[0], days_per_step=1)
     etl.merge_user_days(spark, feed, msgs, root, days[-1], days[0], days_per_step=1)
-    got = {r.user_id: r for r in etl.user_table(spark, root, days[0]).collect()}
+    got = {r.user_id: r for r in etl.user_table(spark, root).collect()}
     assert got[1].first_feed_day == days[-1] and got[1].first_message_day is None
     assert got[1].age == 23 and got[1].os == "iOS"
     assert got[2].first_message_day == days[2] and got[2].first_feed_day is None
 
 
+def test_late_rows_enter_the_stored_user_table(spark, tmp_path):
+    before = DAY - dt.timedelta(days=1)
+    on_time = [(ts(8, day=before), 1, 10, "view", 0, 20, "iOS"), (ts(9), 2, 10, "view", 1, 30, "iOS")]
+    late = [(ts(7, day=before), 2, 10, "view", 1, 29, "iOS"), (ts(9, day=before), 1, 10, "view", 0, 21, "Android"),
+            (ts(9, day=before), 3, 10, "like", 0, 40, "iOS")]
+    feed, msgs = feed_rows(spark, on_time), message_rows(spark, [(ts(8), 1, 2, None, None, None)])
+    root = str(tmp_path / "users")
+    etl.merge_user_days(spark, feed, msgs, root, before, DAY)
+    # one late row shares its arrival second with the newest row merged so far, one has no arrival time
+    times = [ts(9), ts(12), None]
+    arrived = feed_rows(spark, late).collect()
+    later = feed.unionByName(spark.createDataFrame(
+        [(*tuple(row)[:-1], time) for row, time in zip(sorted(arrived, key=lambda r: r.user_id), times)], FEED_SCHEMA))
+    for day in (DAY, DAY):
+        assert etl.ensure_user_table(spark, later, msgs, root, day) == DAY
+        fresh = str(tmp_path / "fresh")
+        etl.merge_user_days(spark, later, msgs, fresh, before, DAY)
+        got = sorted(map(tuple, etl.user_table(spark, root).collect()))
+        assert got == sorted(map(tuple, etl.user_table(spark, fresh).collect()))
+    assert [row[0] for row in got] == [1, 2, 3] and got[0][5:] == (21, "Android") and got[1][1] == before
+    assert etl.latest_step(spark, root).number == 2
+
+
 def test_ingest_rejects_mismatched_schema(spark, tmp_path):
     from feedpulse.sources.tables import SchemaMismatch, read_declared
 
@@ -295,7 +318,7 @@ def test_daily_segments_from_user_table_equal_history_path(spark, tmp_path):
     feed, msgs = feed_rows(spark, f), message_rows(spark, m)
     root = str(tmp_path / "users")
     assert etl.ensure_user_table(spark, feed, msgs, root, days[0]) == days[0]
-    fast = etl.segment_counters_from_users(feed, msgs, etl.user_table(spark, root, days[0]), days[0])
+    fast = etl.segment_counters_from_users(feed, msgs, etl.user_table(spark, root), days[0])
     slow = etl.segment_counters(feed, msgs, days[0], days[0])
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
 
