@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from feedpulse.llm.frames import read_documents
 
 KINDS = ("assign", "access", "hex", "literal")
-MIN_SCORE = 1.0
+MIN_SCORE = 1.25  # a random literal under a name with "key" reaches 1.5, a short one under a password's name about 1.3
 
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(
@@ -49,8 +49,9 @@ _PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 
 def name_score(name: str) -> float:
-    """How sensitive a name sounds, by its parts: ``clientSecretKey`` has three."""
-    return min(1.0, sum(SENSITIVE.get(part.lower(), 0.0) for part in _PART.findall(name)))
+    """How sensitive a name sounds, by its parts and joined neighbours: ``apiKey`` has api, key and apikey."""
+    parts = [part.lower() for part in _PART.findall(name)]
+    return min(1.0, sum(SENSITIVE.get(part, 0.0) for part in parts + [a + b for a, b in zip(parts, parts[1:])]))
 
 
 def randomness(literal: str) -> float:
@@ -90,7 +91,7 @@ def assigned_literals(text: str) -> list[tuple[int, int]]:
             for _, start, end in parts:
                 if end > start:
                     best[start, end] = max(best.get((start, end), 0.0), score + whole)
-    return sorted(span for span, score in best.items() if score > MIN_SCORE + 0.5)
+    return sorted(span for span, score in best.items() if score > MIN_SCORE)
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:

@@ -91,6 +91,17 @@ def test_secrets_follow_names_through_variables():
     assert secret_scan.secret_spans("") == []
 
 
+@pytest.mark.parametrize("text", [
+    'x = "{}"\nClient(api_key=x)', 'apiKey := "{}"', "'api_key' => '{}'", 'encryption_key = "{}"', "STRIPE_KEY={}", 'x = "{}"\nencryptionKey = x'])
+def test_random_literals_under_key_names_are_secrets(text):
+    """The keys and passwords are made up."""
+    key = "qR7xtz498Lm21kPwXc5vB3nM0aSdF6gHjK4lQ8eY"
+    for value, pattern in ((key, text), ("hunter2", "'password' => '{}'"), ("hunter2", 'x = "{}"\npassword := x')):
+        whole = pattern.format(value)
+        assert [whole[start:end] for start, _, end in secret_scan.secret_spans(whole)] == [value]
+    assert secret_scan.secret_spans(f'colour = "{key}"\nsort_key = "last_name"') == []
+
+
 def test_byte_network_learns_junk_it_has_not_seen(spark):
     good, bad = [prose(k, 80) for k in range(150)], [prose(k, 80).upper().replace(" ", "!! ") for k in range(150, 300)]
     rows = [(i, text) for i, text in enumerate(good + bad)] + [(900, None), (901, "")]
