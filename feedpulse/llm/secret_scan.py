@@ -27,6 +27,7 @@ from feedpulse.llm.frames import read_documents
 
 KINDS = ("assign", "access", "hex", "literal")
 MIN_SCORE = 1.25  # a random literal under a name with "key" reaches 1.5, a short one under a password's name about 1.3
+FULL_BITS = 48
 
 _KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(
@@ -54,12 +55,26 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(part, 0.0) for part in parts + [a + b for a, b in zip(parts, parts[1:])]))
 
 
-def randomness(literal: str) -> float:
-    """Between 0 and 1: bits of a literal's letter distribution times its length, full at 48; 0 for plain words."""
-    if len(literal) < 6 or any(c.isspace() for c in literal) or not re.search(r"[0-9]", literal) and literal.lower() == literal:
-        return 0.0
-    bits = -sum(n * math.log2(n / len(literal)) for n in Counter(literal).values())
-    return min(1.0, bits / 48)
+class Value:
+    """A literal, or what an assignment joins from earlier values: its letters, and the best score of the names it reaches."""
+
+    def __init__(self, literal: str = "", span: tuple[int, int] | None = None, sources: tuple[Value, ...] = ()) -> None:
+        self.span, self.sources, self.score = span, sources, 0.0
+        self.letters = Counter(literal)
+        for source in sources:
+            self.letters.update(source.letters)
+        self.spaced = any(c.isspace() for c in literal) or any(source.spaced for source in sources)
+        self.mixed = bool(re.search(r"[0-9]", literal)) or literal.lower() != literal or any(source.mixed for source in sources)
+        if len(sources) > 1 and self.bits() >= FULL_BITS:  # more letters never make it less random
+            self.letters = Counter({c: 1 for c in map(chr, range(FULL_BITS))})
+
+    def bits(self) -> float:
+        length = self.letters.total()
+        return -sum(n * math.log2(n / length) for n in self.letters.values())
+
+    def randomness(self) -> float:
+        """Between 0 and 1: bits of the letter distribution times the length, full at FULL_BITS; 0 for plain words."""
+        return 0.0 if self.letters.total() < 6 or self.spaced or not self.mixed else min(1.0, self.bits() / FULL_BITS)
 
 
 def pairs(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, bool]]]]:
@@ -79,19 +94,27 @@ def pairs(text: str) -> Iterator[tuple[str, list[tuple[str, int, int, bool]]]]:
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that reach a sensitive name."""
-    parts_of: dict[str, list[tuple[str, int, int]]] = {}
-    best: dict[tuple[int, int], float] = {}
-    for name, terms in pairs(text):
-        parts = [part for value, start, end, quoted in terms
-                 for part in (parts_of.get(value, [(value, start, end)]) if not quoted else [(value, start, end)])]
-        parts_of[name] = parts[:64]
-        score = name_score(name)
+    assigned = [(name, name_score(name), terms) for name, terms in pairs(text)]
+    if not any(score for _, score, _ in assigned):
+        return []
+    values: list[Value] = []
+    latest: dict[str, Value] = {}
+    for name, score, terms in assigned:
+        sources = []
+        for literal, start, end, quoted in terms:
+            source = None if quoted else latest.get(literal)
+            if source is None:
+                source = Value(literal, (start, end))
+                values.append(source)
+            sources.append(source)
+        latest[name] = whole = Value(sources=tuple(dict.fromkeys(sources)))
+        values.append(whole)
         if score:
-            whole = randomness("".join(value for value, _, _ in parts))
-            for _, start, end in parts:
-                if end > start:
-                    best[start, end] = max(best.get((start, end), 0.0), score + whole)
-    return sorted(span for span, score in best.items() if score > MIN_SCORE)
+            whole.score = score + whole.randomness()
+    for value in reversed(values):  # sources come before what they are joined to
+        for source in value.sources:
+            source.score = max(source.score, value.score)
+    return sorted(value.span for value in values if value.span and value.span[0] < value.span[1] and value.score > MIN_SCORE)
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:

@@ -102,6 +102,15 @@ def test_random_literals_under_key_names_are_secrets(text):
     assert secret_scan.secret_spans(f'colour = "{key}"\nsort_key = "last_name"') == []
 
 
+def test_all_fragments_of_a_joined_secret_are_found():
+    """The key is made up; joining a variable to itself again and again must not take long."""
+    key = "qR7xtz498Lm21kPwXc5v" * 10
+    text = "x = " + " + ".join(f'"{c}"' for c in key) + "\n" + "x = x + x\n" * 2000 + "auth_key = x"
+    assert "".join(text[start:end] for start, _, end in secret_scan.secret_spans(text)) == key
+    text = 'x = "q"\n' + 'x = x + "R7"\n' * 5000 + "auth_key = x"
+    assert len(secret_scan.secret_spans(text)) == 5001
+
+
 def test_byte_network_learns_junk_it_has_not_seen(spark):
     good, bad = [prose(k, 80) for k in range(150)], [prose(k, 80).upper().replace(" ", "!! ") for k in range(150, 300)]
     rows = [(i, text) for i, text in enumerate(good + bad)] + [(900, None), (901, "")]
