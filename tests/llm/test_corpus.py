@@ -193,12 +193,27 @@ def test_sketches_estimate_and_merge(docs, spark):
 
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     rows = [(k, " ".join(PROSE[(k + i) % len(PROSE)] for i in range(80))) for k in range(100)] + [(200, None), (201, "unseen words only")]
-    scored = pitman_yor.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), contexts=10).toPandas()
+    scored = pitman_yor.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), coded=10, tabled=5).toPandas()
     held = scored[scored["held_out"] & (scored["doc_id"] < 100)]
     assert len(held) and held["score"].sum() > held["base_score"].sum()
     assert scored.set_index("doc_id").loc[200, "n_tokens"] == 1
 
 
+@pytest.mark.parametrize("coded, tabled", [(5, 2), (300, 20), (5000, 5000)])
+def test_words_after_rare_words_are_scored_by_their_context(spark, coded, tabled):
+    """Each of 600 equally rare words is always followed by the same one, so the word before tells nearly all."""
+    words = [f"w{k}" for k in range(600)]
+    rows = [(k, " ".join(words[(k * 37 + i) % 600] for i in range(200))) for k in range(150)]
+    scored = pitman_yor.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), coded=coded, tabled=tabled).toPandas()
+    held = scored[scored["held_out"]]
+    count = Counter(word for k, text in rows if k not in set(held["doc_id"]) for word in [*text.split(), ""])
+    total, n = sum(count.values()), len(count)
+    for r in held.itertuples():
+        expected = sum(np.log10((count[w] + 0.5) / (total + 0.5 * (n + 1))) for w in [*rows[r.doc_id][1].split(), ""])
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (201, 201, total) and r.base_score == pytest.approx(expected)
+    assert held["score"].sum() > 0.2 * held["base_score"].sum()
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
