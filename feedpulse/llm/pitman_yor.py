@@ -98,6 +98,7 @@ class Codes:
     """Numbers for frequent words, most frequent first; the end of a text is number 0."""
 
     def __init__(self, hashes: np.ndarray, tabled: int) -> None:
+        self.hashes = hashes
         self.size, self.tabled = len(hashes), min(tabled, len(hashes))
         self.order = np.argsort(hashes)
         self.sorted = hashes[self.order]
@@ -157,7 +158,9 @@ class Dishes:
             for column, values in zip(columns, found):
                 column.append(values)
         words, contexts, weights, self.rows = map(np.concatenate, columns)
-        _, first, self.pair = np.unique(words + contexts * _SPREAD, return_index=True, return_inverse=True)
+        pairs, self.pair = np.unique(words + contexts * _SPREAD, return_inverse=True)
+        first = np.empty(len(pairs), np.int64)
+        first[self.pair] = np.arange(len(words))
         self.words, self.pair_word = np.unique(words[first], return_inverse=True)
         self.customers = np.bincount(self.pair, weights, len(first)).astype(np.int64)
         number = codes.of(self.words)
@@ -242,7 +245,7 @@ def answer(items: Iterable[tuple], turn: int) -> Iterator[tuple[int, tuple]]:
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def frequent_words(docs: DataFrame, most: int) -> np.ndarray:
@@ -280,7 +283,8 @@ def _dealer(codes: Codes, parts: int):
             yield int(part), ("counts", table[to == part].tobytes())
         rest = ~common
         words, before, contexts, places, to = words[rest], before[rest], contexts[rest], places[rest], partition(words, numbers, contexts)[rest]
-        order = np.lexsort((words, to))
+        order = np.argsort(words)
+        order = order[np.argsort(to[order].astype(np.uint16 if parts <= 1 << 16 else np.int64), kind="stable")]
         words, before, contexts, places, edges = words[order], before[order], contexts[order], places[order], np.searchsorted(to[order], np.arange(parts + 1))
         for part in np.flatnonzero(np.diff(edges)):
             here = slice(edges[part], edges[part + 1])
@@ -369,7 +373,8 @@ def score_documents(docs: DataFrame, coded: int = CODED, tabled: int = TABLED) -
     model = context.broadcast(np.log10(table))
 
     def score_common(rows: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        logs, codes, counts = model.value, shared.value, known.value.counts
+        logs, counts = model.value, known.value.counts
+        codes = Codes(shared.value.hashes[: len(counts)], len(counts))
         base = known.value.base(counts)
         for row, doc_id, learned, raw in rows:
             words = np.append(word_hashes(raw.lower().split()), np.uint64(_END))
