@@ -32,7 +32,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-_IDENTIFIER = r"(?:\G|(?<![^\x20\x09-\x0D]))(?:\+[0-9][\x20().0-9-]+[0-9]|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)"
+# Digits that neither a letter nor a time or fraction goes on from; several groups of them are one identifier, IPv4 addresses apart.
+_GROUP = r"(?![0-9]++(?:\.[0-9]++){3}+(?![.0-9]))[0-9]++(?![().-]*+[\p{L}@_/%+#]|[:,][0-9])"
+_IDENTIFIER = r"(?:\G|(?<![^\x20\x09-\x0D]))(?:\+[0-9][\x20().0-9-]+[0-9]|[(\[]?" + _GROUP + r"(?:[\x20().\[\]-]{1,3}+" + _GROUP + r")++|[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+)"
 _OVER_255 = r"(?:^|\.)0*(?:[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])"
 
 
@@ -103,7 +105,7 @@ def _contexts(found: Column) -> Column:
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """Per row: doc_id, text_key, the certain spans, and every word with a digit or an @ together with its surroundings."""
+    """Per row: doc_id, text_key, the certain spans, and every word with a digit or an @, or run of digit groups, with its surroundings."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = F.when(text.rlike("[0-9@]"), _located(text, _IDENTIFIER))
     return docs.select("doc_id", F.xxhash64(text).alias("text_key"), _base_spans(text).alias("base"), found.alias("found"))

@@ -83,6 +83,19 @@ def test_personal_data_formats_and_context(spark):
     assert clean[13].startswith("<email>, <email> 10.0.0.256 <ip>; <card>; ")
 
 
+def test_numbers_written_in_groups_are_found_by_context(spark):
+    """All numbers here are made up."""
+    known = [f"{w} please ring desk at +1 (415) 555-{n} today" for w, n in zip(PROSE, range(1000, 1012))]
+    numbers = ["020 7946 0958", "(415) 555 1234", "(415) 555-1234", "0123.456.789", "415 - 555 - 1234", "555-73321"]
+    rows = known + [f"so please ring desk at {n}{end}" for n in numbers for end in (" today", ", 5th floor", " 5th floor", ".")]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(frame).collect()}
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(frame).collect()}
+    for k, text in enumerate(rows[12:], 12):
+        number = numbers[(k - 12) // 4]
+        assert (found[k], clean[k]) == (f"phone:23:{23 + len(number)}", text.replace(number, "<phone>"))
+
+
 def test_secrets_follow_names_through_variables():
     """The keys are made up."""
     text = 'x = "qR7+tz/98Lm21kPw"\ny = x\nauth_key = y\ncolour = "qR7+tz/98Lm21kPv"\npassword: abc\nAPI_KEY="abcdef1"'
