@@ -238,13 +238,18 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("member"), F.col("b").alias("root"))
 
 
+def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Per distinct fingerprint: its smallest doc_id as first_id, and the root of its component."""
+    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    roots = components(forest(distinct, max_distance))
+    return (distinct.join(roots, F.col("fingerprint") == F.col("member"), "left")
+            .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Per row: doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id that links reach."""
     prints = checkpointed(docs.select("doc_id", fingerprint_column(shingle_words).alias("fingerprint")))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = components(forest(distinct, max_distance))
-    placed = (distinct.join(roots, F.col("fingerprint") == F.col("member"), "left")
-              .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
+    placed = _rooted(prints, max_distance)
     ids = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = placed.join(ids, "root").select(F.col("fingerprint").alias("of"), "component_id")
     return prints.join(named, F.col("fingerprint") == F.col("of")).select(
@@ -254,11 +259,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """The documents without near-duplicates: of each component the row with the smallest doc_id, all columns unchanged.
 
-    Of rows that repeat this doc_id, one stays. Rows with a NULL doc_id cannot be named, so none is removed.
+    Of rows of a component that repeat this doc_id, one stays; unrelated texts with one doc_id all stay. Rows with a NULL
+    doc_id cannot be named, so none is removed.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("__first")).distinct()
-    named = docs.join(first, F.col("doc_id") == F.col("__first"), "left_semi").dropDuplicates(["doc_id"])
+    text_key = F.xxhash64(F.coalesce("text", F.lit("")))
+    prints = checkpointed(docs.select("doc_id", text_key.alias("text_key"), fingerprint_column(shingle_words).alias("fingerprint")))
+    placed = checkpointed(_rooted(prints, max_distance))
+    ids = placed.groupBy("root").agg(F.min("first_id").alias("__first"))
+    homes = placed.join(ids, "root").filter("first_id = __first").select(F.col("fingerprint").alias("of"), "root", "__first")
+    first = prints.join(homes, (F.col("fingerprint") == F.col("of")) & (F.col("doc_id") == F.col("__first"))).groupBy(
+        "root", "__first").agg(F.min("text_key").alias("__kept"))
+    named = docs.withColumn("__key", text_key).join(
+        first, (F.col("doc_id") == F.col("__first")) & (F.col("__key") == F.col("__kept")), "left_semi")
+    named = named.dropDuplicates(["doc_id", "__key"]).drop("__key")
     return named.unionByName(docs.filter("doc_id IS NULL"))
 
 

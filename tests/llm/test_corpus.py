@@ -68,6 +68,12 @@ def test_near_duplicate_filter_keeps_one_and_all_columns(docs):
     assert kept.filter("doc_id IS NOT NULL").count() == components
 
 
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    rows = [(1, prose(1, 90)), (1, prose(2, 90)), (1, prose(2, 90)), (2, prose(2, 90)), (3, prose(3, 90))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted({rows[0], rows[1], rows[4]})
+
+
 def test_personal_data_formats_and_context(spark):
     """All addresses and numbers here are made up."""
     known = [f"{w} please ring desk at +1 (415) 555-{n} today" for w, n in zip(PROSE, range(1000, 1012))]
