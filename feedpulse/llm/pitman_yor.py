@@ -249,15 +249,13 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, most: int) -> np.ndarray:
-    """Hashes of the most frequent words of the training documents. A task leaves out those too rare in it to matter."""
+    """Hashes of the most frequent words of the training documents."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words: Counter[bytes] = Counter()
             for raw in batch["raw"]:
                 words.update(raw.lower().split())
-            least = sum(words.values()) / (20 * most)
-            kept = {w: n for w, n in words.items() if n >= least}
-            yield pd.DataFrame({"word": word_hashes(list(kept)).view(np.int64), "n": np.array(list(kept.values()), np.int64)})
+            yield pd.DataFrame({"word": word_hashes(list(words)).view(np.int64), "n": np.array(list(words.values()), np.int64)})
 
     counted = docs.filter("learned").select("raw").mapInPandas(count, "word long, n long")
     top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()

@@ -233,6 +233,14 @@ def test_words_after_rare_words_are_scored_by_their_context(spark, coded, tabled
     assert held["score"].sum() > 0.2 * held["base_score"].sum()
 
 
+def test_frequent_words_are_counted_whole(spark):
+    """Of 600 equally rare words, five are chosen; one more occurrence decides."""
+    rows = [(" ".join(f"w{k}" for k in range(600)) + " w77", True)]
+    docs = spark.createDataFrame(rows, "text string, learned boolean").select("learned", F.col("text").cast("binary").alias("raw"))
+    found = pitman_yor.frequent_words(docs, 5)
+    assert len(found) == 5 and found[0] == pitman_yor.word_hashes([b"w77"])[0]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
