@@ -43,7 +43,6 @@ _FAN = 8
 _PAIRS = 1 << 15
 _SPARE_BANDS = 3
 _GROWTH = 1.5
-_KNOWN_WORDS = 1 << 20
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -52,27 +51,23 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-class Shingler:
-    """Hashes texts to sets of shingles, remembering the hashes of words."""
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for arrays this small, faster than hashing them."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
 
-    def __init__(self, width: int = SHINGLE_WORDS) -> None:
-        self.width, self.known = width, {}
 
-    def __call__(self, raw: bytes) -> np.ndarray:
-        """The sorted distinct hashes of a text's shingles."""
-        words = raw.lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
-        if len(self.known) > _KNOWN_WORDS:
-            self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        width = min(self.width, len(words))
-        joined = np.full(len(words) - width + 1, width, np.uint64)
-        for k in range(width):
-            joined = _mixed(joined + hashes[k: len(hashes) - width + 1 + k])
-        return np.unique(joined)
+def shingle_set(raw: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """The sorted distinct hashes of a text's shingles."""
+    words = raw.lower().split()
+    if not words:
+        return np.empty(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    width = min(width, len(words))
+    joined = np.full(len(words) - width + 1, width, np.uint64)
+    for k in range(width):
+        joined = _mixed(joined + hashes[k: len(hashes) - width + 1 + k])
+    return distinct(joined)
 
 
 def _level_starts() -> np.ndarray:
@@ -211,9 +206,8 @@ def describe(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT
     schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("text_key long, n_shingles long, node long, keys array<long>").fields])
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingled = Shingler(width)
         for batch in batches:
-            sets = [shingled(raw.as_py()) for raw in batch["raw"]]
+            sets = [shingle_set(raw.as_py(), width) for raw in batch["raw"]]
             yield pa.RecordBatch.from_arrays([
                 batch["doc_id"], batch["text_key"], pa.array([len(one) for one in sets], pa.int64()),
                 pa.array([set_key(one) if len(one) else None for one in sets], pa.int64()),
@@ -229,11 +223,11 @@ def _text_key():
 def _sets(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
     """The shingles of each chosen set, read again from one of the texts that have it."""
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingled, seen = Shingler(width), set()
+        seen: set[int] = set()
         for batch in batches:
             fresh = [k for k, node in enumerate(batch["node"].to_pylist()) if node not in seen and not seen.add(node)]
             yield pa.RecordBatch.from_arrays([
-                batch["node"].take(pa.array(fresh, pa.int64())), pa.array([shingled(batch["raw"][k].as_py()).tobytes() for k in fresh], pa.binary())], ["node", "shingles"])
+                batch["node"].take(pa.array(fresh, pa.int64())), pa.array([shingle_set(batch["raw"][k].as_py(), width).tobytes() for k in fresh], pa.binary())], ["node", "shingles"])
 
     texts = docs.select(F.col("doc_id").alias("of"), _text_key().alias("of_key"), utf8().alias("raw"))
     return texts.join(chosen, (F.col("text_key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of"))).select(
