@@ -17,21 +17,21 @@ def _sources(spark: SparkSession, data_dir: str) -> tuple[str, str]:
 def run_stream_interval_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both logs and append each closed quarter-hour bucket once to the bucket table."""
     feed, messages = _sources(spark, data_dir)
-    root = job_path(spark, "streams", source_tag(data_dir), "interval_metrics_v2")
+    root = job_path(spark, "streams", source_tag(data_dir), "interval_metrics_v3")
     return run_bucket_stream(spark, feed, messages, root)
 
 
 def run_stream_interval_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket stream with user counts from sketches of fixed size."""
     feed, messages = _sources(spark, data_dir)
-    root = job_path(spark, "streams", source_tag(data_dir), "interval_users_approx_v2")
+    root = job_path(spark, "streams", source_tag(data_dir), "interval_users_approx_v3")
     return run_bucket_stream(spark, feed, messages, root, approx=True)
 
 
 def run_stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each newly closed bucket against its trailing band; every alert is written once."""
     feed, messages = _sources(spark, data_dir)
-    root = job_path(spark, "streams", source_tag(data_dir), "alerts_v2")
+    root = job_path(spark, "streams", source_tag(data_dir), "alerts_v3")
     return run_alert_stream(spark, feed, messages, root)
 
 

@@ -7,7 +7,7 @@ import duckdb
 
 from feedpulse.plans.streams import STREAM_ALERTS_SQL, STREAM_INTERVAL_METRICS_SQL
 from feedpulse.sources.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
-from feedpulse.streaming.intervals import run_alert_stream, run_bucket_stream, stream_source
+from feedpulse.streaming.intervals import closed_totals, run_alert_stream, run_bucket_stream, stream_source
 from tests.oracle import assert_matches, duck
 
 
@@ -74,6 +74,31 @@ def test_on_time_rows_count_whatever_file_brings_them(spark, tmp_path):
     assert [tuple(r)[1:] for r in run_bucket_stream(spark, feed, msgs, out).collect()] == [(2, 2, 0, 2, 2)]
 
 
+def test_partial_results_of_old_buckets_are_dropped(spark, data_root, tmp_path):
+    """One file a day, one batch a file: what is kept stays small, and totals and alerts are those of the whole logs."""
+    src = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    wanted = "received_at >= TIMESTAMPTZ '2026-04-01' AND received_at < TIMESTAMPTZ '2026-04-07'"
+    for table in ("feed_actions", "message_actions"):
+        os.makedirs(tmp_path / "whole", exist_ok=True)
+        os.makedirs(tmp_path / table)
+        rows = f"SELECT * FROM read_parquet('{src}/{table}.parquet') WHERE {wanted}"
+        con.execute(f"COPY ({rows}) TO '{tmp_path}/whole/{table}.parquet' (FORMAT parquet)")
+        for day in range(1, 7):
+            con.execute(f"COPY ({rows} AND CAST(received_at AS DATE) = DATE '2026-04-0{day}') TO '{tmp_path}/{table}/{day}.parquet' (FORMAT parquet)")
+            os.utime(tmp_path / table / f"{day}.parquet", (day, day))
+    for table in ("experiments", "day_marks"):
+        con.execute(f"COPY (FROM read_parquet('{src}/{table}.parquet')) TO '{tmp_path}/whole/{table}.parquet' (FORMAT parquet)")
+    out = str(tmp_path / "out")
+    alerts = run_alert_stream(spark, str(tmp_path / "feed_actions"), str(tmp_path / "message_actions"), out, max_files=1,
+                              keep=dt.timedelta(hours=6))
+    assert_matches(alerts, str(tmp_path / "whole"), STREAM_ALERTS_SQL)
+    assert_matches(closed_totals(spark, f"{out}/buckets"), str(tmp_path / "whole"), STREAM_INTERVAL_METRICS_SQL)
+    kept = spark.read.parquet(f"{out}/parts").groupBy("slot").agg({"bucket": "min"}).collect()
+    assert len(kept) == 2 and min(row[1] for row in kept) > dt.datetime(2026, 4, 3)
+
+
 def test_sketched_users_are_near_exact_ones(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.001")
     paths = [stream_source(spark, f"{src}/{name}.parquet") for name in ("feed_actions", "message_actions")]
