@@ -28,10 +28,13 @@ def _side(name: str, col: F.Column) -> F.Column:
     return F.when(F.col("side") == name, col)
 
 
-def side_moments(obs: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: n, mean and sample variance of the non-NULL values of each side."""
+def side_moments(obs: DataFrame, keys: list[str], keep_empty: bool = False) -> DataFrame:
+    """Per key: n, mean and sample variance of the non-NULL values of each side.
+
+    With ``keep_empty`` a key whose values are all NULL has a row too.
+    """
     v = F.col("value")
-    return obs.where(v.isNotNull()).groupBy(*keys).agg(
+    return (obs if keep_empty else obs.where(v.isNotNull())).groupBy(*keys).agg(
         F.count(_side(CONTROL, v)).alias("n_control"), F.count(_side(TREATMENT, v)).alias("n_treatment"),
         F.avg(_side(CONTROL, v)).alias("mean_control"), F.avg(_side(TREATMENT, v)).alias("mean_treatment"),
         F.var_samp(_side(CONTROL, v)).alias("var_control"), F.var_samp(_side(TREATMENT, v)).alias("var_treatment"))

@@ -30,6 +30,16 @@ def first_seen_counts(events: DataFrame, key: str, first_day: dt.date, last_day:
     return fill_calendar(cal, first, "event_date", [name])
 
 
+def first_day_counts(stored: DataFrame, column: str, first_day: dt.date, last_day: dt.date, name: str) -> DataFrame:
+    """As ``first_seen_counts``, from a stored table whose ``column`` holds the first day of each key.
+
+    The table may include later rows than ``last_day``: these can't move an earlier first sighting.
+    """
+    first = (stored.where(F.col(column).between(F.lit(first_day), F.lit(last_day)))
+             .groupBy(F.col(column).alias("event_date")).agg(F.count(F.lit(1)).alias(name)))
+    return fill_calendar(day_calendar(stored.sparkSession, first_day, last_day), first, "event_date", [name])
+
+
 def latest_value(col: str) -> Column:
     """Value of ``col`` on the latest row where it is not NULL; equal ts keep the larger value."""
     return F.max(F.when(F.col(col).isNotNull(), F.struct(F.col("ts"), F.col(col))))[col]

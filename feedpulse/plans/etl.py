@@ -164,24 +164,49 @@ def segment_rollup(activity: DataFrame, dims: tuple[str, ...] = ATTRIBUTES) -> D
     return agg.select("event_date", name.alias("dimension"), value.alias("dimension_value"), *COUNTERS)
 
 
-def segment_daily_kpis(feed: DataFrame) -> DataFrame:
-    """Daily feed KPIs per value of gender, age and os carried on each row, over the whole log."""
-    dims = list(ATTRIBUTES)
-    rows = feed.select(utc_day("ts").alias("event_date"), "user_id", "post_id",
-                       is_view().cast("int").alias("v"), is_like().cast("int").alias("l"),
-                       *[F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias(d) for d in dims])
-    sets = [[F.col("event_date"), F.col(d)] for d in dims]
-    agg = rows.groupingSets(sets, "event_date", *dims).agg(
-        F.count_distinct("user_id").alias("dau"), F.sum("v").cast("bigint").alias("views"),
-        F.sum("l").cast("bigint").alias("likes"), F.count_distinct("post_id").alias("active_posts"),
-        *[F.grouping(d).alias(f"_g_{d}") for d in dims])
-    name = F.lit(None).cast("string")
-    value = F.lit(None).cast("string")
+def _segment(dims: list[str]) -> tuple[F.Column, F.Column]:
+    """Name and value of the one dimension that a row of grouping sets is grouped by; each has a flag ``_g_`` and its name."""
+    name, value = F.lit(None).cast("string"), F.lit(None).cast("string")
     for d in dims:
         name = F.when(F.col(f"_g_{d}") == 0, F.lit(d)).otherwise(name)
         value = F.when(F.col(f"_g_{d}") == 0, F.col(d)).otherwise(value)
-    return agg.select("event_date", name.alias("dimension"), value.alias("dimension_value"), "dau", "views",
-                      "likes", ratio("likes", "views").alias("ctr"), "active_posts")
+    return name.alias("dimension"), value.alias("dimension_value")
+
+
+def _labelled(dims: list[str]) -> list[F.Column]:
+    return [F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias(d) for d in dims]
+
+
+def segment_daily_kpis(feed: DataFrame) -> DataFrame:
+    """Daily feed KPIs per value of gender, age and os carried on each row, over the whole log.
+
+    Rows are first reduced to one per day, attributes and user, and one per day, attributes and post. Only these are
+    expanded to the three dimensions, whose distinct counts then need a single pass.
+    """
+    dims = list(ATTRIBUTES)
+    seen = F.inline(F.array(F.struct(F.lit("user").alias("kind"), F.col("user_id").alias("id")),
+                            F.struct(F.lit("post").alias("kind"), F.col("post_id").alias("id"))))
+    rows = feed.select(utc_day("ts").alias("event_date"), is_view().cast("int").alias("v"), is_like().cast("int").alias("l"), *_labelled(dims), seen)
+    reduced = rows.groupBy("event_date", *dims, "kind", "id").agg(F.sum("v").alias("v"), F.sum("l").alias("l"))
+    sets = [[F.col("event_date"), F.col("kind"), F.col(d)] for d in dims]
+    counted = reduced.groupingSets(sets, "event_date", "kind", *dims).agg(
+        F.count_distinct("id").alias("n"), F.sum("v").alias("views"), F.sum("l").alias("likes"), *[F.grouping(d).alias(f"_g_{d}") for d in dims])
+
+    def of(kind: str, col: str) -> F.Column:
+        return F.max(F.when(F.col("kind") == kind, F.col(col)))
+
+    return counted.groupBy("event_date", *_segment(dims)).agg(
+        of("user", "n").alias("dau"), of("user", "views").alias("views"), of("user", "likes").alias("likes"), of("post", "n").alias("active_posts")).select(
+        "event_date", "dimension", "dimension_value", "dau", "views", "likes", ratio("likes", "views").alias("ctr"), "active_posts")
+
+
+def segment_new_posts(feed: DataFrame) -> DataFrame:
+    """Per day and segment value: posts on which users of the segment acted for the first time."""
+    dims = list(ATTRIBUTES)
+    reduced = feed.select("ts", "post_id", *_labelled(dims)).groupBy("post_id", *dims).agg(F.min("ts").alias("ts"))
+    first = reduced.groupingSets([[F.col("post_id"), F.col(d)] for d in dims], "post_id", *dims).agg(
+        utc_day(F.min("ts")).alias("event_date"), *[F.grouping(d).alias(f"_g_{d}") for d in dims])
+    return first.groupBy("event_date", *_segment(dims)).agg(F.count(F.lit(1)).alias("new_posts"))
 
 
 # --------------------------------------------------------------------- loads
@@ -473,6 +498,14 @@ def ensure_user_table(spark: SparkSession, feed: DataFrame, messages: DataFrame,
     return merge_user_days(spark, feed, messages, root, first, day)
 
 
+def current_users(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
+    """The stored user table, merged at least up to ``day``."""
+    logs, root = Logs(spark, data_dir), user_table_root(spark, data_dir)
+    if ensure_user_table(spark, logs.feed, logs.messages, root, day) is None:
+        return _with_plain_attributes(spark.createDataFrame([], USER_STATE_SCHEMA))
+    return user_table(spark, root)
+
+
 def segment_counters_from_users(feed: DataFrame, messages: DataFrame, users: DataFrame, day: dt.date) -> DataFrame:
     """One day's segment counters with attributes from a user table merged through that day."""
     acts = tagged_activity(feed, messages, day, day)

@@ -11,16 +11,19 @@ plan, keyed by ``exp_id``; nothing is collected per experiment.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import is_like, is_view, on_days, ratio, utc_day
 from feedpulse.functions.hashing import hash_bucket
+from feedpulse.operators.quantiles import exact_quantiles
 from feedpulse.operators.resample import dense_index, poisson_replicates, subsample_draws
 from feedpulse.operators.two_sample import CONTROL, TREATMENT, mann_whitney, side_moments, welch_from_moments, \
     welch_test
+from feedpulse.operators.users import latest_value
 from feedpulse.session import job_path, source_tag
 from feedpulse.sources.sinks import write_table
 from feedpulse.sources.tables import Logs
@@ -53,16 +56,21 @@ def period_bounds(experiments: DataFrame) -> tuple[dt.date | None, dt.date | Non
     return row[0], row[1]
 
 
-def user_ctr_units(feed: DataFrame, experiments: DataFrame, kind: str | None = None) -> DataFrame:
-    """Per experiment, group and user: likes, views and CTR over the period (NULL exp_group ignored)."""
-    if kind is not None:
-        experiments = experiments.where(F.col("kind") == kind)
+def unit_rows(feed: DataFrame, experiments: DataFrame, *columns: str) -> DataFrame:
+    """Feed rows of each experiment's groups and period, with view and like flags (NULL exp_group ignored)."""
     lo, hi = period_bounds(experiments)
     days = broadcast_if_small(experiment_days(experiments))
     rows = (on_days(feed, lo, hi).where(F.col("exp_group").isNotNull())
             .select(utc_day("ts").alias("event_date"), "exp_group", "user_id",
-                    is_view().cast("int").alias("v"), is_like().cast("int").alias("l")))
-    return (rows.join(days, ["exp_group", "event_date"])
+                    is_view().cast("int").alias("v"), is_like().cast("int").alias("l"), *columns))
+    return rows.join(days, ["exp_group", "event_date"])
+
+
+def user_ctr_units(feed: DataFrame, experiments: DataFrame, kind: str | None = None) -> DataFrame:
+    """Per experiment, group and user: likes, views and CTR over the period."""
+    if kind is not None:
+        experiments = experiments.where(F.col("kind") == kind)
+    return (unit_rows(feed, experiments)
             .groupBy("exp_id", "exp_group", "side", "user_id")
             .agg(F.sum("l").cast("bigint").alias("likes"), F.sum("v").cast("bigint").alias("views"))
             .withColumn("ctr", ratio("likes", "views")))
@@ -72,50 +80,64 @@ def ctr_observations(units: DataFrame) -> DataFrame:
     return units.select("exp_id", "side", F.col("ctr").alias("value"))
 
 
-def describe_groups(units: DataFrame, exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """Count, mean, std, min, quartiles and max of user CTR per experiment group.
+def registry_groups(experiments: DataFrame) -> DataFrame:
+    """(exp_id, side, exp_group): the control and treatment group of every experiment, with or without users."""
+    return experiments.select("exp_id", F.inline(F.array(
+        F.struct(F.lit(CONTROL).alias("side"), F.col("control_group").alias("exp_group")),
+        F.struct(F.lit(TREATMENT).alias("side"), F.col("treatment_group").alias("exp_group")))))
+
 
-    Exact quartiles read the per-group distinct CTR values with their counts
-    (``percentile`` with a frequency), so a group's state is bounded by its
-    distinct values, not its users. The approximate form uses
-    ``percentile_approx`` with rank error 1/accuracy.
+GROUP = ["exp_id", "exp_group"]
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+HISTOGRAM_BINS = 20
+
+
+def describe_values(values: DataFrame, keys: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
+    """n, mean, std, min, quartiles and max of ``value`` per key; NULL values don't count.
+
+    The approximate quartiles have a rank error of 1/accuracy.
     """
-    keys = ["exp_id", "exp_group"]
-    probs = [0.25, 0.5, 0.75]
-    base = units.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("users"), F.count("ctr").alias("n"), F.avg("ctr").alias("mean"),
-        F.stddev_samp("ctr").alias("std"), F.min("ctr").alias("min"), F.max("ctr").alias("max"))
-    valued = units.where(F.col("ctr").isNotNull())
+    valued = values.where(F.col("value").isNotNull())
+    base = valued.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+                                     F.min("value").alias("min"), F.max("value").alias("max"))
     if exact:
-        q = (valued.groupBy(*keys, "ctr").agg(F.count(F.lit(1)).alias("freq"))
-             .groupBy(*keys).agg(F.percentile("ctr", probs, F.col("freq")).alias("q")))
+        quartiles = exact_quantiles(valued, keys, QUARTILES)
     else:
-        q = valued.groupBy(*keys).agg(F.percentile_approx("ctr", probs, accuracy).alias("q"))
-    out = base.join(q, keys, "left")
-    return out.select(*keys, "users", "n", "mean", "std", "min", F.col("q")[0].alias("q25"),
-                      F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"), "max")
+        found = valued.groupBy(*keys).agg(F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("q"))
+        quartiles = found.select(*keys, *[F.col("q")[k].alias(name) for k, name in enumerate(QUARTILES)])
+    return base.join(quartiles, keys).select(*keys, "n", "mean", "std", "min", *QUARTILES, "max")
+
 
+def describe_groups(units: DataFrame, experiments: DataFrame, exact: bool = True) -> DataFrame:
+    """Users and the summary of their CTR for every experiment group, also for one without users."""
+    users = units.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("users"))
+    found = describe_values(units.select(*GROUP, F.col("ctr").alias("value")), GROUP, exact)
+    return (registry_groups(experiments).drop("side").join(users, GROUP, "left").join(found, GROUP, "left")
+            .fillna(0, subset=["users", "n"]))
 
-def ctr_histogram(units: DataFrame, bins: int = 20) -> DataFrame:
-    """Bin counts of user CTR per experiment group on edges shared by both groups."""
-    valued = units.where(F.col("ctr").isNotNull())
-    span = valued.groupBy("exp_id").agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi"))
 
-    def edge(k):
+def histogram(values: DataFrame, groups: DataFrame, span: DataFrame, keys: list[str], count: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Counts of ``value`` in equal-width bins from ``lo`` to ``hi``, for every row of ``groups`` and bin.
+
+    ``span`` has one row per ``keys``, whose groups share their edges. The first bin also takes lower values and the last one higher
+    values. If both edges are equal, all values fall in the first bin. Without a span, edges are NULL and counts 0.
+    """
+    def edge(k: F.Column) -> F.Column:
         return F.col("lo") + k * (F.col("hi") - F.col("lo")) / bins
 
-    raw = F.lit(1) + sum((F.col("ctr") >= edge(F.lit(k))).cast("int") for k in range(1, bins))
-    binned = (valued.join(F.broadcast(span), "exp_id")
-              .withColumn("bin", F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(raw))
-              .groupBy("exp_id", "exp_group", "bin").agg(F.count(F.lit(1)).alias("users")))
-    groups = units.select("exp_id", "exp_group").distinct().join(F.broadcast(span), "exp_id")
-    grid = groups.select("exp_id", "exp_group", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    lower = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(edge(F.col("bin") - 1))
-    upper = (F.when(F.col("hi") == F.col("lo"), F.col("hi")).when(F.col("bin") == bins, F.col("hi"))
-             .otherwise(edge(F.col("bin"))))
-    return (grid.join(binned, ["exp_id", "exp_group", "bin"], "left")
-            .select("exp_id", "exp_group", F.col("bin").cast("int").alias("bin"), lower.alias("lower"),
-                    upper.alias("upper"), F.coalesce("users", F.lit(0)).alias("users")))
+    above = F.lit(1) + sum((F.col("value") >= edge(F.lit(k))).cast("int") for k in range(1, bins))
+    binned = (values.where(F.col("value").isNotNull()).join(F.broadcast(span), keys)
+              .groupBy(*groups.columns, F.when(F.col("hi") == F.col("lo"), 1).otherwise(above).alias("bin")).agg(F.count(F.lit(1)).alias(count)))
+    grid = groups.join(span, keys, "left").withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+    upper = F.when(F.col("bin") == bins, F.col("hi")).otherwise(edge(F.col("bin")))
+    return grid.join(binned, [*groups.columns, "bin"], "left").select(
+        *groups.columns, "bin", edge(F.col("bin") - 1).alias("lower"), upper.alias("upper"), F.coalesce(count, F.lit(0)).alias(count))
+
+
+def ctr_histogram(units: DataFrame, experiments: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Bin counts of user CTR for every experiment group, on edges from the least to the highest CTR of both groups."""
+    span = units.groupBy("exp_id").agg(F.min("ctr").alias("lo"), F.max("ctr").alias("hi"))
+    return histogram(units.select(*GROUP, F.col("ctr").alias("value")), registry_groups(experiments).drop("side"), span, KEY, "users", bins)
 
 
 def group_global_ctr(units: DataFrame) -> DataFrame:
@@ -187,6 +209,98 @@ def bucket_tests(units: DataFrame, experiments: DataFrame, buckets: int = 50) ->
         "mw_p")
 
 
+def smoothed_ctr_rank_test(units: DataFrame, experiments: DataFrame, alpha: float = 5.0) -> DataFrame:
+    obs = smoothed_ctr(units, alpha).select("exp_id", "side", F.col("smoothed").alias("value"))
+    return with_registry_rows(mann_whitney(obs, KEY), experiments, ["n_control", "n_treatment"])
+
+
+def metric_values(units: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
+    """(exp_id, exp_group, metric, value) of metrics per user, and of CTR per bucket of users."""
+    sources = {"linearized_likes": lambda: (linearized_likes(units), "linearized"), "smoothed_ctr": lambda: (smoothed_ctr(units), "smoothed"),
+               "bucket_ctr": lambda: (bucket_ctr(units), "bucket_ctr")}
+    parts = [(frame.select(*GROUP, F.lit(metric).alias("metric"), F.col(column).alias("value")))
+             for metric in metrics for frame, column in [sources[metric]()]]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def metric_groups(experiments: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
+    return registry_groups(experiments).select(*GROUP, F.explode(F.array(*map(F.lit, metrics))).alias("metric"))
+
+
+def describe_experiment_metrics(units: DataFrame, experiments: DataFrame, metrics: tuple[str, ...] = ("smoothed_ctr", "bucket_ctr")) -> DataFrame:
+    """Summary of each metric for every experiment group, also for one without users."""
+    keys = [*GROUP, "metric"]
+    found = describe_values(metric_values(units, metrics), keys)
+    return metric_groups(experiments, metrics).join(found, keys, "left").fillna(0, subset=["n"])
+
+
+def experiment_histograms(units: DataFrame, experiments: DataFrame,
+                          metrics: tuple[str, ...] = ("linearized_likes", "smoothed_ctr", "bucket_ctr")) -> DataFrame:
+    """Histograms of each metric for every experiment group, both groups on edges from their common 1% to 99% quantile."""
+    keys, values = ["exp_id", "metric"], metric_values(units, metrics)
+    span = exact_quantiles(values.drop("exp_group"), keys, {"lo": 0.01, "hi": 0.99})
+    return histogram(values, metric_groups(experiments, metrics), span, keys, "observations")
+
+
+def resampling_histograms(replicas: DataFrame, pvalues: DataFrame, experiments: DataFrame) -> DataFrame:
+    """Histograms of bootstrapped CTR per side, of the difference between sides, and of A/A p-values.
+
+    ``replicas`` has ctr_control and ctr_treatment per replicate, ``pvalues`` has p_value. Edges go from the least to the highest value,
+    those of p-values from 0 to 1.
+    """
+    keys, groups = ["exp_id", "distribution"], ["exp_id", "distribution", "side"]
+
+    def rows(frame: DataFrame, distribution: str, side: str, value: F.Column) -> DataFrame:
+        return frame.select("exp_id", F.lit(distribution).alias("distribution"), F.lit(side).alias("side"), value.alias("value"))
+
+    values = reduce(DataFrame.unionByName, [
+        *[rows(replicas, "bootstrap_ctr", side, F.col(f"ctr_{side}")) for side in (CONTROL, TREATMENT)],
+        rows(replicas, "bootstrap_difference", "both", F.col("ctr_treatment") - F.col("ctr_control")),
+        rows(pvalues, "aa_pvalue", "both", F.col("p_value"))])
+    wanted = F.when(F.col("kind") == "ab", F.array(*[F.struct(F.lit(d).alias("distribution"), F.lit(side).alias("side")) for d, side in (
+        ("bootstrap_ctr", CONTROL), ("bootstrap_ctr", TREATMENT), ("bootstrap_difference", "both"))])).when(
+        F.col("kind") == "aa", F.array(F.struct(F.lit("aa_pvalue").alias("distribution"), F.lit("both").alias("side"))))
+    every = experiments.select("exp_id", F.inline(wanted))
+    found = values.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    is_p = F.col("distribution") == "aa_pvalue"
+    span = every.select(*keys).distinct().join(found, keys, "left").select(
+        *keys, F.when(is_p, 0.0).otherwise(F.col("lo")).alias("lo"), F.when(is_p, 1.0).otherwise(F.col("hi")).alias("hi"))
+    return histogram(values, every, span, keys, "replicates").select(*groups, "bin", "lower", "upper", "replicates")
+
+
+SEGMENT_DIMENSIONS = ("gender", "age", "os", "source", "country", "city")
+
+
+def unit_attributes(feed: DataFrame, experiments: DataFrame, dimensions: tuple[str, ...] = SEGMENT_DIMENSIONS) -> DataFrame:
+    """The unit table with each user's latest known attributes in the group and period, as text; 'unknown' without any."""
+    latest = [F.coalesce(latest_value(d).cast("string"), F.lit("unknown")).alias(d) for d in dimensions]
+    return unit_rows(feed, experiments, "ts", *dimensions).groupBy("exp_id", "exp_group", "side", "user_id").agg(
+        F.sum("l").alias("likes"), F.sum("v").alias("views"), *latest).withColumn("ctr", ratio("likes", "views"))
+
+
+def adjusted_p_values(tests: DataFrame, key: str) -> DataFrame:
+    """Adds ``p_adjusted``: p-values corrected for testing many at once, by the false-discovery rate over all tests of a key.
+
+    It is the least p * m / (number of p-values up to p) over all p from the test's own upwards; m counts the tests with a p-value.
+    """
+    same = Window.partitionBy(key)
+    upwards = same.orderBy("p_value").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    upto = same.orderBy("p_value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    scaled = tests.withColumn("_scaled", F.col("p_value") * F.count("p_value").over(same) / F.count("p_value").over(upto))
+    return scaled.withColumn("p_adjusted", F.when(F.col("p_value").isNotNull(), F.min("_scaled").over(upwards))).drop("_scaled")
+
+
+def experiment_segment_effects(feed: DataFrame, experiments: DataFrame, dimensions: tuple[str, ...] = SEGMENT_DIMENSIONS) -> DataFrame:
+    """CTR of treatment against control within every value of every user attribute, with p-values corrected per experiment."""
+    units = unit_attributes(feed, experiments.where("kind = 'ab'"), dimensions)
+    segments = F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value")) for d in dimensions]))
+    obs = units.select("exp_id", "side", F.col("ctr").alias("value"), segments)
+    keys = ["exp_id", "dimension", "dimension_value"]
+    # A segment stays in the report if none of its users has a CTR.
+    tests = welch_from_moments(side_moments(obs, keys, keep_empty=True), keys)
+    return adjusted_p_values(tests, "exp_id").select(*keys, "n_control", "n_treatment", "mean_control", "mean_treatment", "p_value", "p_adjusted")
+
+
 def poisson_bootstrap_ctr(units: DataFrame, replicates: int = 2000, seed: int = SEED) -> DataFrame:
     """Per experiment and replicate: pooled CTR of each side with Poisson(1) user weights."""
     return poisson_replicates(units, "exp_id", replicates, seed)
@@ -297,15 +411,15 @@ def run_user_ctr_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_describe_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe_groups(_units(spark, data_dir)[0])
+    return describe_groups(*_units(spark, data_dir))
 
 
 def run_describe_groups_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe_groups(_units(spark, data_dir)[0], exact=False)
+    return describe_groups(*_units(spark, data_dir), exact=False)
 
 
 def run_ctr_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ctr_histogram(_units(spark, data_dir)[0])
+    return ctr_histogram(*_units(spark, data_dir))
 
 
 def run_welch_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,7 +431,9 @@ def run_mann_whitney_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_group_global_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return group_global_ctr(_units(spark, data_dir)[0]).drop("side")
+    units, exps = _units(spark, data_dir)
+    found = group_global_ctr(units).drop("side")
+    return registry_groups(exps).drop("side").join(found, GROUP, "left").fillna(0, subset=["users", "likes", "views"])
 
 
 def run_smoothed_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +452,29 @@ def run_bucket_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return bucket_tests(*_units(spark, data_dir))
 
 
+def run_smoothed_ctr_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return smoothed_ctr_rank_test(*_units(spark, data_dir))
+
+
+def run_describe_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return describe_experiment_metrics(*_units(spark, data_dir))
+
+
+def run_experiment_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_histograms(*_units(spark, data_dir))
+
+
+def run_resampling_histograms(spark: SparkSession, data_dir: str, replicates: int = 2000, subsamples: int = 10000,
+                              seed: int = SEED) -> DataFrame:
+    return resampling_histograms(run_poisson_bootstrap_ctr(spark, data_dir, replicates, seed),
+                                 run_aa_pvalues(spark, data_dir, subsamples, seed=seed), Logs(spark, data_dir).experiments)
+
+
+def run_experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = Logs(spark, data_dir)
+    return experiment_segment_effects(logs.feed, logs.experiments)
+
+
 def run_poisson_bootstrap_ctr(spark: SparkSession, data_dir: str, replicates: int = 2000,
                               seed: int = SEED) -> DataFrame:
     units, exps = _units(spark, data_dir, "ab")
@@ -393,32 +532,58 @@ FROM feed_actions f JOIN g ON f.exp_group = g.exp_group
 GROUP BY 1, 2, 3
 """
 
+_GROUPS = """(SELECT exp_id, control_group AS exp_group FROM experiments
+              UNION ALL SELECT exp_id, treatment_group FROM experiments)"""
+
 DESCRIBE_GROUPS_SQL = f"""
-SELECT exp_id, exp_group, count(*) AS users, count(ctr) AS n, avg(ctr) AS mean, stddev_samp(ctr) AS std,
+SELECT exp_id, exp_group, count(user_id) AS users, count(ctr) AS n, avg(ctr) AS mean, stddev_samp(ctr) AS std,
        min(ctr) AS min, quantile_cont(ctr, 0.25) AS q25, quantile_cont(ctr, 0.5) AS median,
        quantile_cont(ctr, 0.75) AS q75, max(ctr) AS max
-FROM ({USER_CTR_UNITS_SQL}) GROUP BY 1, 2
+FROM {_GROUPS} g LEFT JOIN ({USER_CTR_UNITS_SQL}) u USING (exp_id, exp_group) GROUP BY 1, 2
 """
 
 GROUP_GLOBAL_CTR_SQL = f"""
-SELECT exp_id, exp_group, count(*) AS users, CAST(sum(likes) AS BIGINT) AS likes, CAST(sum(views) AS BIGINT) AS views,
-       CAST(sum(likes) AS DOUBLE) / nullif(sum(views), 0) AS global_ctr
-FROM ({USER_CTR_UNITS_SQL}) GROUP BY 1, 2
+SELECT exp_id, exp_group, count(user_id) AS users, CAST(coalesce(sum(likes), 0) AS BIGINT) AS likes,
+       CAST(coalesce(sum(views), 0) AS BIGINT) AS views, CAST(sum(likes) AS DOUBLE) / nullif(sum(views), 0) AS global_ctr
+FROM {_GROUPS} g LEFT JOIN ({USER_CTR_UNITS_SQL}) u USING (exp_id, exp_group) GROUP BY 1, 2
 """
 
-CTR_HISTOGRAM_SQL = f"""
-WITH u AS (SELECT * FROM ({USER_CTR_UNITS_SQL}) WHERE ctr IS NOT NULL),
-s AS (SELECT exp_id, min(ctr) AS lo, max(ctr) AS hi FROM u GROUP BY 1),
-b AS (SELECT u.exp_id, exp_group,
-             CASE WHEN hi = lo THEN 1 ELSE 1 + CAST(len(list_filter(range(1, 20), lambda k: ctr >= lo + k * (hi - lo) / 20)) AS INT) END AS bin,
-             count(*) AS users
-      FROM u JOIN s USING (exp_id) GROUP BY 1, 2, 3),
-grid AS (SELECT DISTINCT u.exp_id, u.exp_group, lo, hi, CAST(k AS INT) AS bin
-         FROM (SELECT DISTINCT exp_id, exp_group FROM ({USER_CTR_UNITS_SQL})) u JOIN s USING (exp_id),
-              range(1, 21) t(k))
-SELECT grid.exp_id, grid.exp_group, grid.bin,
-       CASE WHEN hi = lo THEN lo ELSE lo + (grid.bin - 1) * (hi - lo) / 20 END AS lower,
-       CASE WHEN hi = lo THEN hi WHEN grid.bin = 20 THEN hi ELSE lo + grid.bin * (hi - lo) / 20 END AS upper,
-       CAST(coalesce(users, 0) AS BIGINT) AS users
-FROM grid LEFT JOIN b USING (exp_id, exp_group, bin)
+
+def _histogram_sql(values: str, groups: str, span: str, keys: str, columns: str, count: str) -> str:
+    """Counts of ``values`` in 20 bins of the edges in ``span``, which has lo and hi per ``keys``."""
+    return f"""
+WITH v AS ({values}), s AS ({span}),
+b AS (SELECT {columns}, CASE WHEN hi = lo THEN 1
+               ELSE 1 + CAST(len(list_filter(range(1, 20), lambda k: value >= lo + k * (hi - lo) / 20)) AS INT) END AS bin, count(*) AS c
+      FROM v JOIN s USING ({keys}) WHERE value IS NOT NULL GROUP BY ALL),
+g AS (SELECT {columns}, lo, hi, CAST(k AS INT) AS bin FROM ({groups}) LEFT JOIN s USING ({keys}), range(1, 21) t(k))
+SELECT {columns}, bin, lo + (bin - 1) * (hi - lo) / 20 AS lower, CASE bin WHEN 20 THEN hi ELSE lo + bin * (hi - lo) / 20 END AS upper,
+       CAST(coalesce(c, 0) AS BIGINT) AS {count}
+FROM g LEFT JOIN b USING ({columns}, bin)
+"""
+
+
+CTR_HISTOGRAM_SQL = _histogram_sql(
+    f"SELECT exp_id, exp_group, ctr AS value FROM ({USER_CTR_UNITS_SQL})", f"SELECT * FROM {_GROUPS}",
+    "SELECT exp_id, min(value) AS lo, max(value) AS hi FROM v GROUP BY 1", "exp_id", "exp_id, exp_group", "users")
+
+# Per experiment, group and user: linearized likes and smoothed CTR.
+_METRICS = f"""
+SELECT u.exp_id, u.exp_group, kv.metric, kv.value
+FROM ({USER_CTR_UNITS_SQL}) u JOIN experiments e USING (exp_id)
+JOIN ({GROUP_GLOBAL_CTR_SQL}) own ON own.exp_id = u.exp_id AND own.exp_group = u.exp_group
+JOIN ({GROUP_GLOBAL_CTR_SQL}) control ON control.exp_id = u.exp_id AND control.exp_group = e.control_group,
+LATERAL (VALUES ('linearized_likes', u.likes - control.global_ctr * u.views),
+                ('smoothed_ctr', (u.likes + 5 * own.global_ctr) / (u.views + 5))) kv(metric, value)
+"""
+
+USER_METRICS_HISTOGRAM_SQL = _histogram_sql(
+    _METRICS, f"SELECT exp_id, exp_group, unnest(['linearized_likes', 'smoothed_ctr']) AS metric FROM {_GROUPS}",
+    "SELECT exp_id, metric, quantile_cont(value, 0.01) AS lo, quantile_cont(value, 0.99) AS hi FROM v GROUP BY 1, 2",
+    "exp_id, metric", "exp_id, exp_group, metric", "observations")
+
+SMOOTHED_CTR_SUMMARY_SQL = f"""
+SELECT exp_id, exp_group, 'smoothed_ctr' AS metric, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+       quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM {_GROUPS} g LEFT JOIN (SELECT * FROM ({_METRICS}) WHERE metric = 'smoothed_ctr') USING (exp_id, exp_group) GROUP BY 1, 2
 """

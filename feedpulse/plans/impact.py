@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import ratio
 from feedpulse.functions.stats import normal_upper_tail
 from feedpulse.models.statespace import counterfactual
-from feedpulse.plans.etl import segment_daily_kpis
+from feedpulse.plans.etl import segment_daily_kpis, segment_new_posts
 from feedpulse.plans.series import campaign, day_flags, impact_input_series, repair_days
 from feedpulse.session import job_path, source_tag
 from feedpulse.sources.sinks import write_table
@@ -24,7 +24,7 @@ from feedpulse.sources.tables import Logs
 
 Z95 = 1.959963984540054
 TREND_METRICS = ["dau", "views", "likes"]
-SEGMENT_METRICS = ["dau", "views", "likes", "ctr", "active_posts"]
+SEGMENT_METRICS = ["dau", "views", "likes", "ctr", "active_posts", "new_posts"]
 
 
 def _fit_group(keys: list[str], trend: bool, covariates: list[str]):
@@ -119,14 +119,15 @@ def segment_series(feed: DataFrame, marks: DataFrame) -> DataFrame:
     grid = (segs.withColumn("_one", F.lit(1)).join(F.broadcast(camp.withColumn("_one", F.lit(1))), "_one")
             .select("dimension", "dimension_value", "campaign_first",
                     F.explode(F.sequence("_first", "campaign_last")).alias("event_date")))
-    wide = (grid.join(kpis, ["dimension", "dimension_value", "event_date"], "left")
-            .fillna(0, subset=["dau", "views", "likes", "active_posts"])
+    day = ["dimension", "dimension_value", "event_date"]
+    wide = (grid.join(kpis, day, "left").join(segment_new_posts(feed), day, "left")
+            .fillna(0, subset=["dau", "views", "likes", "active_posts", "new_posts"])
             .withColumn("ctr", ratio("likes", "views"))
             .withColumn("period", F.when(F.col("event_date") < F.col("campaign_first"), "pre").otherwise("post")))
     long = wide.select("dimension", "dimension_value", "event_date", "period",
                        *[F.col(m).cast("double").alias(m) for m in SEGMENT_METRICS]).unpivot(
         ["dimension", "dimension_value", "event_date", "period"], SEGMENT_METRICS, "metric", "value")
-    return repair_days(long, day_flags(marks, "bad_day"), ["dimension", "dimension_value", "metric"]).drop("repaired")
+    return repair_days(long, day_flags(marks, "bad_day"), ["dimension", "dimension_value", "metric"], one_side=True).drop("repaired")
 
 
 # ----------------------------------------------------------------------- jobs

@@ -8,6 +8,7 @@ still make a user or post active. Repeated rows count each time.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import as_date, is_like, is_view, on_days, rounded_ctr, utc_day
 from feedpulse.functions.text import day_label, fixed2, grouped_int, short_decimal
 from feedpulse.operators.calendar import day_calendar, fill_calendar
-from feedpulse.operators.users import first_seen_counts
+from feedpulse.operators.users import first_day_counts, first_seen_counts
+from feedpulse.plans.etl import current_users
+from feedpulse.plans.posts import current_posts
 from feedpulse.session import job_path, source_tag
 from feedpulse.sources.sinks import export_csv, outbox_rows, write_outbox
 from feedpulse.sources.tables import Logs
@@ -94,18 +97,37 @@ def new_posts(feed: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFra
     return first_seen_counts(feed, "post_id", first_day, last_day, "new_posts")
 
 
-def app_daily_metrics(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+@dataclass(frozen=True)
+class FirstSeen:
+    """Stored tables of users (first_feed_day, first_message_day) and posts (first_day), merged at least up to the last day asked for."""
+
+    users: DataFrame
+    posts: DataFrame
+
+    def new_users_feed(self, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        return first_day_counts(self.users, "first_feed_day", first_day, last_day, "new_users_feed")
+
+    def new_users_messenger(self, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        return first_day_counts(self.users, "first_message_day", first_day, last_day, "new_users_mes")
+
+    def new_posts(self, first_day: dt.date, last_day: dt.date) -> DataFrame:
+        return first_day_counts(self.posts, "first_day", first_day, last_day, "new_posts")
+
+
+def app_daily_metrics(feed: DataFrame, messages: DataFrame, first_day: dt.date, last_day: dt.date,
+                      seen: FirstSeen | None = None) -> DataFrame:
     """The ten daily app metrics on a complete calendar (0 on days without rows).
 
     Each input is reduced to one row per day before the joins, so the joins
-    only ever see day-sized tables.
+    only ever see day-sized tables. With the stored tables in ``seen``, only the asked days of the logs are read.
     """
     spark = feed.sparkSession
     feed_counts = feed_day_counts(feed, first_day, last_day, posts=True).withColumnRenamed("dau", "dau_feed")
     out = day_calendar(spark, first_day, last_day)
-    for part in (feed_counts, messenger_daily_kpis(messages, first_day, last_day),
-                 new_users_feed(feed, first_day, last_day), new_users_messenger(messages, first_day, last_day),
-                 new_posts(feed, first_day, last_day)):
+    days = first_day, last_day
+    new = (seen.new_users_feed(*days), seen.new_users_messenger(*days), seen.new_posts(*days)) if seen else (
+        new_users_feed(feed, *days), new_users_messenger(messages, *days), new_posts(feed, *days))
+    for part in (feed_counts, messenger_daily_kpis(messages, *days), *new):
         out = out.join(part, "event_date", "left")
     counters = [m for m in APP_METRICS if m != "ctr"]
     out = out.fillna(0, subset=counters)
@@ -113,9 +135,9 @@ def app_daily_metrics(feed: DataFrame, messages: DataFrame, first_day: dt.date,
                       "likes", rounded_ctr().alias("ctr"), "active_posts", "new_posts", "messages_sent")
 
 
-def app_daily_report(feed: DataFrame, messages: DataFrame, as_of: dt.date, days: int = 8) -> DataFrame:
+def app_daily_report(feed: DataFrame, messages: DataFrame, as_of: dt.date, days: int = 8, seen: FirstSeen | None = None) -> DataFrame:
     """The ten metrics for the last ``days`` complete days before ``as_of``."""
-    return app_daily_metrics(feed, messages, as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1))
+    return app_daily_metrics(feed, messages, as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1), seen)
 
 
 # ------------------------------------------------------------- long form
@@ -176,6 +198,13 @@ def app_digest(report: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
+def _report(spark: SparkSession, data_dir: str, as_of: dt.date | str) -> DataFrame:
+    """The eight-day report from eight days of both logs and the stored tables of users and posts, which it first brings up to date."""
+    logs, as_of = Logs(spark, data_dir), as_date(as_of)
+    seen = FirstSeen(current_users(spark, data_dir, as_of - dt.timedelta(days=1)), current_posts(spark, data_dir))
+    return app_daily_report(logs.feed, logs.messages, as_of, seen=seen)
+
+
 def run_feed_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | str = REPORT_AS_OF) -> DataFrame:
     """Daily feed report: seven days of KPIs plus the latest day's digest, sent to the outbox."""
     as_of = as_date(as_of)
@@ -203,16 +232,18 @@ def run_messenger_daily_kpis(spark: SparkSession, data_dir: str, first_day=SPAN_
 
 
 def run_new_users_feed(spark: SparkSession, data_dir: str, first_day=NEW_FIRST, last_day=SPAN_LAST) -> DataFrame:
-    return new_users_feed(Logs(spark, data_dir).feed, as_date(first_day), as_date(last_day))
+    users = current_users(spark, data_dir, as_date(last_day))
+    return first_day_counts(users, "first_feed_day", as_date(first_day), as_date(last_day), "new_users_feed")
 
 
 def run_new_users_messenger(spark: SparkSession, data_dir: str, first_day=NEW_FIRST,
                             last_day=SPAN_LAST) -> DataFrame:
-    return new_users_messenger(Logs(spark, data_dir).messages, as_date(first_day), as_date(last_day))
+    users = current_users(spark, data_dir, as_date(last_day))
+    return first_day_counts(users, "first_message_day", as_date(first_day), as_date(last_day), "new_users_mes")
 
 
 def run_new_posts(spark: SparkSession, data_dir: str, first_day=NEW_FIRST, last_day=SPAN_LAST) -> DataFrame:
-    return new_posts(Logs(spark, data_dir).feed, as_date(first_day), as_date(last_day))
+    return first_day_counts(current_posts(spark, data_dir), "first_day", as_date(first_day), as_date(last_day), "new_posts")
 
 
 def run_app_daily_metrics(spark: SparkSession, data_dir: str, first_day=SPAN_FIRST, last_day=SPAN_LAST) -> DataFrame:
@@ -222,10 +253,8 @@ def run_app_daily_metrics(spark: SparkSession, data_dir: str, first_day=SPAN_FIR
 
 def run_app_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | str = REPORT_AS_OF) -> DataFrame:
     """Daily app report: eight days of ten metrics, exported as CSV, digests sent to the outbox."""
-    as_of = as_date(as_of)
-    logs = Logs(spark, data_dir)
-    report = app_daily_report(logs.feed, logs.messages, as_of).cache()
-    export_csv(report.orderBy("event_date"), job_path(spark, "app_daily_report", f"as_of={as_of}"))
+    report = _report(spark, data_dir, as_of).cache()
+    export_csv(report.orderBy("event_date"), job_path(spark, "app_daily_report", source_tag(data_dir), f"as_of={as_date(as_of)}"))
     digest = app_digest(report)
     write_outbox(outbox_rows(digest, "app_digest", F.concat(F.col("kind"), F.lit("@"), F.col("event_date")),
                              F.col("event_date"), F.col("text")), job_path(spark, "outbox", source_tag(data_dir)))
@@ -239,13 +268,11 @@ def run_period_change(spark: SparkSession, data_dir: str, first_day=SPAN_FIRST,
 
 
 def run_report_metric_series(spark: SparkSession, data_dir: str, as_of: dt.date | str = REPORT_AS_OF) -> DataFrame:
-    logs = Logs(spark, data_dir)
-    return metric_series(app_daily_report(logs.feed, logs.messages, as_date(as_of)))
+    return metric_series(_report(spark, data_dir, as_of))
 
 
 def run_app_digest(spark: SparkSession, data_dir: str, as_of: dt.date | str = REPORT_AS_OF) -> DataFrame:
-    logs = Logs(spark, data_dir)
-    return app_digest(app_daily_report(logs.feed, logs.messages, as_date(as_of)))
+    return app_digest(_report(spark, data_dir, as_of))
 
 
 # ------------------------------------------------ SQL statements of the results

@@ -95,10 +95,11 @@ def destandardize(z: F.Column, mean: F.Column, std: F.Column) -> F.Column:
     return z * std + mean
 
 
-def repair_days(long: DataFrame, bad: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def repair_days(long: DataFrame, bad: DataFrame, keys: list[str] | None = None, one_side: bool = False) -> DataFrame:
     """Replaces values on bad days by the mean of the nearest good days before and after, per series.
 
-    ``bad`` lists the bad ``event_date`` values. NULL when either neighbour is missing.
+    ``bad`` lists the bad ``event_date`` values. With ``one_side`` a single good neighbour, at the edge of the series, is enough;
+    otherwise the value is then NULL.
     """
     flagged = (long.join(F.broadcast(bad.withColumn("_bad", F.lit(True))), "event_date", "left")
                .withColumn("repaired", F.coalesce("_bad", F.lit(False))).drop("_bad"))
@@ -106,12 +107,13 @@ def repair_days(long: DataFrame, bad: DataFrame, keys: list[str] | None = None)
     order = Window.partitionBy(*(keys or ["metric"])).orderBy("event_date")
     before = F.last(good, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
     after = F.first(good, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))
-    return flagged.withColumn("value", F.when(F.col("repaired"), (before + after) / 2).otherwise(F.col("value")))
+    mean = (F.coalesce(before, after) + F.coalesce(after, before)) / 2 if one_side else (before + after) / 2
+    return flagged.withColumn("value", F.when(F.col("repaired"), mean).otherwise(F.col("value")))
 
 
-def repair_points(series: DataFrame, marks: DataFrame, metrics: list[str] = REPAIRED) -> DataFrame:
+def repair_points(series: DataFrame, marks: DataFrame, metrics: list[str] = REPAIRED, one_side: bool = False) -> DataFrame:
     """Daily series with marked bad days repaired, wide, as doubles, with a ``repaired`` flag."""
-    fixed = repair_days(to_long(series, metrics), day_flags(marks, "bad_day"))
+    fixed = repair_days(to_long(series, metrics), day_flags(marks, "bad_day"), one_side=one_side)
     wide = fixed.groupBy("event_date").pivot("metric", metrics).agg(F.first("value"))
     flags = fixed.groupBy("event_date").agg(F.max("repaired").alias("repaired"))
     return wide.join(flags, "event_date").select("event_date", *metrics, "repaired")
@@ -139,7 +141,7 @@ def impact_input_series(feed: DataFrame, marks: DataFrame) -> DataFrame:
     """
     last_day = campaign(marks).first()["campaign_last"]
     series = daily_feed_series(feed, last_day or dt.date.min)
-    fixed = repair_points(series, marks)
+    fixed = repair_points(series, marks, one_side=True)
     wide = (series.select("event_date", "new_posts").join(fixed, "event_date")
             .withColumn("ctr", ratio("likes", "views")))
     camp = campaign(marks)
@@ -251,13 +253,11 @@ l AS (SELECT s.event_date, kv.metric, kv.value, bad.event_date IS NOT NULL AS re
       LATERAL (VALUES ('dau', CAST(dau AS DOUBLE)), ('views', CAST(views AS DOUBLE)),
                       ('likes', CAST(likes AS DOUBLE)), ('active_posts', CAST(active_posts AS DOUBLE))) kv(metric, value)),
 g AS (SELECT *, CASE WHEN NOT repaired THEN value END AS good FROM l),
-r AS (SELECT event_date, metric, repaired,
-             CASE WHEN repaired THEN
-               (last_value(good IGNORE NULLS) OVER (PARTITION BY metric ORDER BY event_date
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
-              + first_value(good IGNORE NULLS) OVER (PARTITION BY metric ORDER BY event_date
-                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)) / 2
-             ELSE value END AS value FROM g),
+n AS (SELECT *, last_value(good IGNORE NULLS) OVER (PARTITION BY metric ORDER BY event_date
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before,
+                first_value(good IGNORE NULLS) OVER (PARTITION BY metric ORDER BY event_date
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS after FROM g),
+r AS (SELECT event_date, metric, repaired, CASE WHEN repaired THEN (before + after) / 2 ELSE value END AS value FROM n),
 w AS (SELECT event_date, max(value) FILTER (WHERE metric = 'dau') AS dau,
              max(value) FILTER (WHERE metric = 'views') AS views, max(value) FILTER (WHERE metric = 'likes') AS likes,
              max(value) FILTER (WHERE metric = 'active_posts') AS active_posts, bool_or(repaired) AS repaired
@@ -277,7 +277,8 @@ FROM range(1, 31) t(k)
 """
 
 _TO_CAMPAIGN_END = _REPAIR_CORE.replace(
-    "DATE '2026-05-24'", "(SELECT max(last_day) FROM day_marks WHERE kind = 'campaign')")
+    "DATE '2026-05-24'", "(SELECT max(last_day) FROM day_marks WHERE kind = 'campaign')").replace(
+    "(before + after)", "(coalesce(before, after) + coalesce(after, before))")
 
 IMPACT_INPUT_SERIES_SQL = f"""
 WITH {_TO_CAMPAIGN_END},

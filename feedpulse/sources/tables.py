@@ -8,6 +8,7 @@ infers types.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,16 @@ def read_day_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "day_marks")
 
 
+def finished_dates(spark: SparkSession, path: str) -> list[dt.date]:
+    """Dates D of the completely written tables ``path``/through=D."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return [dt.date.fromisoformat(name.getName().removeprefix("through=")) for name in names
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(name, "_SUCCESS"))]
+
+
 @dataclass
 class Logs:
     """The tables of one data folder, read lazily under their declared schemas."""

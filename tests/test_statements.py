@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import etl, experiments, forecast, kpis, monitoring, series, streams
+from feedpulse.plans import audience, etl, experiments, forecast, kpis, monitoring, posts, series, streams
 from tests.oracle import assert_matches
 
 CASES = [
@@ -24,6 +24,7 @@ CASES = [
     (series, "daily_feed_series"), (series, "total_activity_series"), (series, "period_flag"),
     (series, "standardize_series"), (series, "repair_points"), (series, "future_frame"),
     (series, "impact_input_series"), (forecast, "backtest_splits"),
+    (posts, "post_activity_merge"), (posts, "post_lifetime_report"), (audience, "user_retention_cohorts"),
     (streams, "stream_interval_metrics"), (streams, "stream_alerts"),
 ]
 
@@ -36,3 +37,11 @@ def test_job_matches_statement(spark, data_root, folder, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     rows = assert_matches(job(spark, data_dir), data_dir, sql)
     assert rows > 0 or name == "alert_messages"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_metrics_per_user_match_their_statements(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    for found, sql in ((experiments.run_experiment_histograms(spark, data_dir), experiments.USER_METRICS_HISTOGRAM_SQL),
+                       (experiments.run_describe_experiment_metrics(spark, data_dir), experiments.SMOOTHED_CTR_SUMMARY_SQL)):
+        assert_matches(found.where("metric != 'bucket_ctr'"), data_dir, sql)
