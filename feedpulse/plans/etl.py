@@ -499,8 +499,9 @@ def ensure_user_table(spark: SparkSession, feed: DataFrame, messages: DataFrame,
 
 
 def current_users(spark: SparkSession, data_dir: str, day: dt.date) -> DataFrame:
-    """The stored user table, merged at least up to ``day``."""
+    """The stored user table, merged at least up to ``day`` and with all rows that have arrived for the days it covers."""
     logs, root = Logs(spark, data_dir), user_table_root(spark, data_dir)
+    day = max(day, merged_through(spark, root) or day)
     if ensure_user_table(spark, logs.feed, logs.messages, root, day) is None:
         return _with_plain_attributes(spark.createDataFrame([], USER_STATE_SCHEMA))
     return user_table(spark, root)
@@ -522,7 +523,7 @@ def run_daily_segment_etl(spark: SparkSession, data_dir: str, day=ETL_DAY, incre
     (a late backfill) is computed from the history instead.
     """
     day = as_date(day)
-    logs = Logs(spark, data_dir)
+    logs = Logs(spark, data_dir, every_file=True)
     feed, messages = logs.feed, logs.messages
     target = segment_table_path(spark, data_dir)
     root = user_table_root(spark, data_dir)
@@ -537,7 +538,7 @@ def run_daily_segment_etl(spark: SparkSession, data_dir: str, day=ETL_DAY, incre
 def run_segment_etl_backfill(spark: SparkSession, data_dir: str, first_day=SPAN_FIRST,
                              last_day=SPAN_LAST) -> DataFrame:
     """Backfill or catch-up: load every day of the range, then return the whole segment table."""
-    logs = Logs(spark, data_dir)
+    logs = Logs(spark, data_dir, every_file=True)
     target = segment_table_path(spark, data_dir)
     load_segments(logs.feed, logs.messages, as_date(first_day), as_date(last_day), target)
     return read_segments(spark, target)
@@ -564,7 +565,7 @@ def run_user_first_seen_merge(spark: SparkSession, data_dir: str, last_day=SPAN_
 
 def run_feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw feed files, quarantine bad rows, write the clean day-partitioned feed table."""
-    clean, bad = validate_feed(Logs(spark, data_dir).feed)
+    clean, bad = validate_feed(Logs(spark, data_dir, every_file=True).feed)
     tag = source_tag(data_dir)
     return ingest(clean, bad, job_path(spark, "clean", tag, "feed_actions"),
                   job_path(spark, "quarantine", tag, "feed_actions"))
@@ -572,7 +573,7 @@ def run_feed_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_message_actions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate raw message files, quarantine bad rows, write the clean day-partitioned message table."""
-    clean, bad = validate_messages(Logs(spark, data_dir).messages)
+    clean, bad = validate_messages(Logs(spark, data_dir, every_file=True).messages)
     tag = source_tag(data_dir)
     return ingest(clean, bad, job_path(spark, "clean", tag, "message_actions"),
                   job_path(spark, "quarantine", tag, "message_actions"))

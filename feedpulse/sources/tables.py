@@ -9,10 +9,18 @@ infers types.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedpulse.session import pin_utc, table_path
 from feedpulse.sources.schemas import SCHEMAS
@@ -39,17 +47,54 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, what: st
     return spark.read.schema(schema).parquet(path)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables from ``data_dir`` under its declared schema."""
+def _footer_schema(uri: str) -> T.StructType:
+    """The schema of one Parquet file, from its footer; as Spark wrote it, where it did."""
+    source, path = fs.FileSystem.from_uri(uri)
+    with source.open_input_file(path) as file:
+        footer = pq.read_metadata(file)
+    written = (footer.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata")
+    return T.StructType.fromJson(json.loads(written)) if written else from_arrow_schema(footer.schema.to_arrow_schema())
+
+
+def check_every_file(spark: SparkSession, path: str, schema: T.StructType, what: str) -> None:
+    """Fail, naming a file, unless every file of a table has the declared columns and types.
+
+    Reading under a declared schema would turn columns that a file lacks into NULLs. The footers are read by a
+    distributed job, so the check takes as long as one footer for each task slot's share of the files.
+    """
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) < 2:
+        return
+    declared = str(_shape(schema))
+
+    def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [str(_shape(_footer_schema(unquote(file)))) for file in batch["file"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["file"], pa.array(found)], ["file", "shape"])
+
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(
+        min(len(files), 4 * spark.sparkContext.defaultParallelism))
+    bad = listed.mapInArrow(shapes, "file string, shape string").where(F.col("shape") != declared).orderBy("file").first()
+    if bad:
+        raise SchemaMismatch(f"{what}: file {bad['file']} has columns {bad['shape']}, declared {declared}")
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, every_file: bool = False) -> DataFrame:
+    """Read one of the known tables from ``data_dir`` under its declared schema.
+
+    Jobs that load data check every file; reports trust the first one.
+    """
+    if every_file:
+        check_every_file(spark, table_path(data_dir, name), SCHEMAS[name], name)
     return read_declared(spark, table_path(data_dir, name), SCHEMAS[name], name)
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_actions")
+def read_feed(spark: SparkSession, data_dir: str, every_file: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "feed_actions", every_file)
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "message_actions")
+def read_messages(spark: SparkSession, data_dir: str, every_file: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "message_actions", every_file)
 
 
 def read_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +109,10 @@ def finished_dates(spark: SparkSession, path: str) -> list[dt.date]:
     """Dates D of the completely written tables ``path``/through=D."""
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [status.getPath() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath() for status in store.listStatus(folder)] if store.exists(folder) else []
     return [dt.date.fromisoformat(name.getName().removeprefix("through=")) for name in names
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(name, "_SUCCESS"))]
+            if store.exists(jvm.org.apache.hadoop.fs.Path(name, "_SUCCESS"))]
 
 
 @dataclass
@@ -76,17 +121,18 @@ class Logs:
 
     spark: SparkSession
     data_dir: str
+    every_file: bool = False
 
     def __post_init__(self) -> None:
         pin_utc(self.spark)
 
     @property
     def feed(self) -> DataFrame:
-        return read_feed(self.spark, self.data_dir)
+        return read_feed(self.spark, self.data_dir, self.every_file)
 
     @property
     def messages(self) -> DataFrame:
-        return read_messages(self.spark, self.data_dir)
+        return read_messages(self.spark, self.data_dir, self.every_file)
 
     @property
     def experiments(self) -> DataFrame:
