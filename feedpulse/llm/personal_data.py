@@ -12,6 +12,8 @@ reported alike. Very long texts are searched whole. An empty table gives an empt
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ MIN_TRUST = 0.6
 MIN_SEEDS = 3
 MIN_DIGITS = 5
 CONTEXT_CHARS = 120
+BLOCK = 256
 
 # Possessive quantifiers and the look-behind only spare the search repeated tries from the middle of a run.
 PATTERNS = {
@@ -38,24 +41,48 @@ _IDENTIFIER = r"(?:\G|(?<![^\x20\x09-\x0D]))(?:\+[0-9][\x20().0-9-]+[0-9]|[(\[]?
 _OVER_255 = r"(?:^|\.)0*(?:[1-9][0-9]{3}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is read there."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _positions(values: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """The position before each value, from 0; ``advance`` gives the next one from a position and a value.
+
+    Adding to an array copies it. So positions are gathered in blocks, and the blocks are joined at the end.
+    """
+    none = F.expr("cast(array() AS array<bigint>)")
+
+    def add(done: Column, value: Column) -> Column:
+        return F.struct(advance(done["at"], value).alias("at"), F.concat(done["seen"], F.array(done["at"])).alias("seen"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        first = F.struct(done["last"]["at"].alias("at"), none.alias("seen"))
+        return F.struct(F.aggregate(block, first, add).alias("last"), F.concat(done["blocks"], F.array(done["last"]["seen"])).alias("blocks"))
+
+    start = F.struct(F.struct(F.lit(0).cast("long").alias("at"), none.alias("seen")).alias("last"), F.expr("cast(array() AS array<array<bigint>>)").alias("blocks"))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(values) / BLOCK).cast("int")), lambda k: F.slice(values, k * BLOCK + 1, F.lit(BLOCK)))
+    return F.aggregate(blocks, start, add_block, lambda done: F.flatten(F.concat(done["blocks"], F.array(done["last"]["seen"]))))
+
+
 def _located(text: Column, pattern: str) -> Column:
     """Matches as an array of (start, end, value, before, after): the texts between matches give the positions."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
     gaps = F.arrays_zip(
         F.slice(between, F.lit(1), F.greatest(F.size(between) - 1, F.lit(0))).alias("before"), found.alias("value"),
         F.slice(between, F.lit(2), F.size(between)).alias("after"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.expr(
-        "cast(array() AS array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>)").alias("spans"))
 
-    def step(done: Column, gap: Column) -> Column:
-        begin = done["at"] + F.char_length(gap["before"])
-        end = begin + F.char_length(gap["value"])
-        span = F.struct(begin.alias("start"), end.alias("end"), gap["value"].alias("value"),
+    def span(gap: Column, at: Column) -> Column:
+        begin = at + F.char_length(gap["before"])
+        return F.struct(begin.alias("start"), (begin + F.char_length(gap["value"])).alias("end"), gap["value"].alias("value"),
                         F.right(gap["before"], F.lit(CONTEXT_CHARS)).alias("before"),
                         F.left(gap["after"], F.lit(CONTEXT_CHARS)).alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
-    return F.aggregate(gaps, start, step, lambda done: done["spans"])
+    def spans(gaps: Column) -> Column:
+        lengths = F.transform(gaps, lambda gap: (F.char_length(gap["before"]) + F.char_length(gap["value"])).cast("long"))
+        return F.zip_with(gaps, _once(lengths, lambda n: _positions(n, lambda at, length: at + length)), span)
+
+    return _once(gaps, spans)
 
 
 def _digits(value: Column) -> Column:
@@ -91,6 +118,17 @@ def _base_spans(text: Column) -> Column:
     return F.concat(*[F.coalesce(spans, empty) for spans in lists])
 
 
+def _certain_kind(value: Column) -> Column:
+    """The first kind whose format a part of an identifier has, or NULL."""
+    def has(kind: str) -> Column:
+        if kind == "email":
+            return value.rlike(PATTERNS[kind])
+        return F.exists(F.regexp_extract_all(value, F.lit(PATTERNS[kind]), 0), lambda part: _valid(kind, part))
+
+    hints = {kind: F.char_length(value) >= 13 if kind == "card" else F.contains(value, F.lit(HINTS[kind])) for kind in KINDS}
+    return F.coalesce(*[F.when(hints[kind], F.when(has(kind), F.lit(rank))) for rank, kind in enumerate(KINDS)])
+
+
 def _words(text: Column) -> Column:
     bare = F.transform(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: F.regexp_replace(w, r"^[^\p{L}]+|[^\p{L}]+$", ""))
     return F.array_remove(bare, "")
@@ -113,11 +151,10 @@ def scan(docs: DataFrame) -> DataFrame:
 
 def discover(scanned: DataFrame, rounds: int = ROUNDS, min_trust: float = MIN_TRUST, min_seeds: int = MIN_SEEDS) -> DataFrame:
     """Spans found by context alone: doc_id, text_key, kind, start, end."""
-    each = scanned.select("doc_id", "text_key", "base", F.explode("found").alias("f"))
-    over = F.filter("base", lambda b: (b["start"] < F.col("f.end")) & (b["end"] > F.col("f.start")))
+    each = scanned.select("doc_id", "text_key", F.explode("found").alias("f"))
     bare = F.regexp_replace(F.lower("f.value"), r"^[^\p{L}0-9+@]+|[^\p{L}0-9]+$", "")
     items = checkpointed(each.select(
-        "doc_id", "text_key", "f.start", "f.end", bare.alias("identifier"), F.get(over, F.lit(0))["kind"].alias("seed"),
+        "doc_id", "text_key", "f.start", "f.end", bare.alias("identifier"), _certain_kind(F.col("f.value")).alias("seed"),
         _contexts(F.col("f")).alias("contexts")))
     links = checkpointed(items.select(F.explode("contexts").alias("pattern"), "identifier", "seed").distinct())
     kinds = range(len(KINDS))
@@ -159,7 +196,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, counts of the certain formats, their digest, and all spans as kind:start:end."""
     scanned = checkpointed(scan(docs))
     rows = _with_discovered(scanned.select("doc_id", "text_key", "base"), discover(scanned), F.col("text_key"))
-    every = F.when(F.col("__more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "__more")))
+    apart = F.filter("__more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"])))
+    every = F.when(F.col("__more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", apart)))
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return rows.select("doc_id", *counts, F.sha2(_spelled(F.col("base")), 256).alias("base_sha256"), _spelled(every).alias("spans"))
@@ -173,20 +211,25 @@ def redact(docs: DataFrame) -> DataFrame:
     found = discover(checkpointed(scan(docs)))
     rows = _with_discovered(docs, found, F.xxhash64(F.coalesce("text", F.lit(""))))
     empty = F.expr("cast(array() AS array<struct<kind:int,start:bigint,end:bigint>>)")
-    by_start = F.transform(F.concat(_base_spans(F.coalesce("text", F.lit(""))), F.coalesce("__more", empty)),
+    text = F.coalesce("text", F.lit(""))
+    by_start = F.transform(F.concat(_base_spans(text), F.coalesce("__more", empty)),
                            lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    rows = rows.withColumn("__spans", F.sort_array(by_start))
+    rows = rows.withColumn("__found", F.sort_array(by_start))
     names = F.array(*map(F.lit, KINDS))
-
-    def step(done: Column, span: Column) -> Column:
-        between = F.substring("text", (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        marked = F.concat(done["text"], between, F.lit("<"), F.get(names, span["kind"]), F.lit(">"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < done["at"], done["text"]).otherwise(marked).alias("text"))
-
-    rest = F.aggregate("__spans", F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("text")), step, lambda done: F.concat(
-        done["text"], F.substring("text", (done["at"] + 1).cast("int"), F.char_length("text"))))
-    clean = rows.withColumn("text", F.when(F.size("__spans") > 0, rest).otherwise(F.col("text")))
+    length = F.char_length("text").cast("long")
+    # A last span without a kind brings the text after all others.
+    rows = rows.withColumn("__spans", F.concat("__found", F.array(F.struct(length.alias("start"), length.alias("end"), F.lit(None).cast("int").alias("kind")))))
+
+    def piece(letters: Column) -> Callable[[Column, Column], Column]:
+        def of(span: Column, at: Column) -> Column:
+            between = F.array_join(F.slice(letters, (at + 1).cast("int"), F.greatest(span["start"] - at, F.lit(0)).cast("int")), "")
+            mark = F.when(span["kind"].isNull() | (span["start"] < at), "").otherwise(F.concat(F.lit("<"), F.get(names, span["kind"]), F.lit(">")))
+            return F.concat(between, mark)
+        return of
+
+    reached = _positions(F.transform("__spans", lambda s: s["end"]), F.greatest)
+    clean = rows.withColumn("text", F.when(F.size("__found") > 0, _once(F.split("text", ""), lambda letters: F.array_join(
+        F.zip_with("__spans", reached, piece(letters)), ""))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)

@@ -248,3 +248,15 @@ def test_empty_tables_give_empty_results(spark):
                repeated_passages.summarize_repeats(none), mixing.document_shares(none), pieces.encode_documents(none), quality_rules.judge_documents(none),
                sketches.compare_edited(none), pitman_yor.score_documents(none)]
     assert [r.count() for r in results] == [0] * 10
+
+
+def test_texts_full_of_personal_data_are_searched_whole(spark):
+    """The addresses are made up. Positions go on across blocks of matches, characters of two units count once, and overlaps become one."""
+    many = " ".join(f"é𝄞 u{k}@x.co" for k in range(1500))
+    both = "call +177.100.20.30 now"
+    frame = spark.createDataFrame([(1, many), (2, both)], "doc_id long, text string")
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(frame).collect()}
+    spans = [f"email:{many.index(f'u{k}@')}:{many.index(f'u{k}@') + len(f'u{k}@x.co')}" for k in range(1500)]
+    assert found[1]["n_email"] == 1500 and found[1]["spans"] == ",".join(spans)
+    clean = {r["doc_id"]: r["text"] for r in personal_data.redact(frame).collect()}
+    assert clean == {1: " ".join(["é𝄞 <email>"] * 1500), 2: "call <phone> now"}
