@@ -90,10 +90,10 @@ def _with_plan(frame: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def document_shares(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, size, source_size, target, copies and taken, the words that the mix takes from it."""
+    """Per document: doc_id, size, source_size, target, taken (the words that the mix takes from it) and copies."""
     sizes = checkpointed(docs.select("doc_id", "source", word_count().alias("size")))
     planned = _with_plan(sizes, mixing_plan(sizes)).withColumn("copies", copies())
-    return planned.select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def mix(docs: DataFrame) -> DataFrame:

@@ -143,13 +143,13 @@ def base_failed() -> Column:
 
 
 def judge_documents(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Per document: doc_id, its counts, base_failed, the posterior probability of a good text, and kept."""
+    """Per document: doc_id, its counts, base_failed, kept, and the posterior probability of a good text."""
     measured = checkpointed(docs.select("doc_id", text_measures(utf8()).alias("m")).select("doc_id", "m.*"))
     judged = measured.join(broadcast_if_small(pattern_posteriors(measured)), "votes", "left")
     return judged.select(
         "doc_id", *COUNTS,
-        base_failed().alias("base_failed"), F.col("posterior"),
-        (~base_failed() & (F.coalesce("posterior", F.lit(0.0)) >= threshold)).alias("kept"))
+        base_failed().alias("base_failed"),
+        (~base_failed() & (F.coalesce("posterior", F.lit(0.0)) >= threshold)).alias("kept"), F.col("posterior"))
 
 
 def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:

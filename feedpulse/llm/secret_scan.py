@@ -150,7 +150,8 @@ def scan_texts(texts: pd.Series) -> pd.DataFrame:
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, counts by kind, the digest of the certain formats, and all spans as kind:start:end."""
-    return docs.select("doc_id", scan_texts(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", scan_texts(F.coalesce("text", F.lit(""))).alias("s")).select(
+        "doc_id", *[f"s.n_{kind}" for kind in KINDS[:3]], "s.base_sha256", "s.spans", f"s.n_{KINDS[3]}")
 
 
 def run_secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
