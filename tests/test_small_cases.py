@@ -356,7 +356,8 @@ def test_histogram_with_a_single_ctr_value_and_null_ctrs(spark):
     units = spark.createDataFrame(
         [(1, 1, "control", 10, 1, 2, 0.5), (1, 2, "treatment", 11, 2, 4, 0.5), (1, 2, "treatment", 12, 1, 0, None)],
         "exp_id long, exp_group int, side string, user_id long, likes long, views long, ctr double")
-    rows = experiments.ctr_histogram(units).collect()
+    registry = spark.createDataFrame([(1, 1, 2)], "exp_id long, control_group int, treatment_group int")
+    rows = experiments.ctr_histogram(units, registry).collect()
     assert len(rows) == 40
     assert {(r.lower, r.upper) for r in rows} == {(0.5, 0.5)}
     filled = {(r.exp_group, r.bin): r.users for r in rows if r.users}
