@@ -336,7 +336,7 @@ def test_reports_replace_their_outbox_entries_on_rerun(spark, data_root):
     assert outbox.groupBy("kind", "key").count().where("count > 1").count() == 0
     assert outbox.where(F.col("kind") == "feed_daily_report").count() == 1
     assert outbox.where(F.col("kind") == "app_digest").count() == 2
-    csv = spark.read.option("header", True).csv(job_path(spark, "app_daily_report", "as_of=2026-05-25"))
+    csv = spark.read.option("header", True).csv(job_path(spark, "app_daily_report", source_tag(data_dir), "as_of=2026-05-25"))
     assert csv.columns[0] == "event_date" and csv.count() == 8
 
 
