@@ -36,7 +36,7 @@ def add_posts(parts: DataFrame) -> DataFrame:
                                         F.sum("views").alias("views"), F.sum("likes").alias("likes"))
 
 
-def merge_posts(feed: DataFrame, root: str, last_arrival: dt.date | None = None, days_per_job: int = 31,
+def merge_posts(feed: DataFrame, root: str, last_arrival: dt.date | None = None, days_per_job: int = 92,
                 fold_days: int = FOLD_DAYS) -> dt.date | None:
     """Merge arrival days up to ``last_arrival`` (by default all) into the table at ``root``; returns the last merged day.
 
@@ -56,7 +56,9 @@ def merge_posts(feed: DataFrame, root: str, last_arrival: dt.date | None = None,
     while start <= last_arrival:
         end = min(last_arrival, start + dt.timedelta(days=days_per_job - 1))
         arrived = feed.where(ts_on_days(start, end, "received_at"))
-        write_partitions(reduce_posts(arrived, utc_day("received_at").alias("arrival_day")), f"{root}/days", ["arrival_day"])
+        reduced = reduce_posts(arrived, utc_day("received_at").alias("arrival_day"))
+        # Gathered by day, so that a day has few files; a day too large for one task is split.
+        write_partitions(reduced.hint("rebalance", "arrival_day"), f"{root}/days", ["arrival_day"])
         write_table(spark.range(1), f"{root}/merged/through={end}")
         merged, start = end, end + dt.timedelta(days=1)
     base = max(finished_dates(spark, f"{root}/base"), default=None)
