@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
 
 def student_t_two_sided(t: Column, df: Column) -> Column:
@@ -31,3 +32,8 @@ def normal_two_sided(z: Column) -> Column:
 def normal_upper_tail(z: Column) -> Column:
     """One-sided tail P(Z > |z|)."""
     return normal_two_sided(z) / 2
+
+
+def chi_squared_upper_tail(x: Column, df: Column) -> Column:
+    """Upper tail of the chi-squared distribution: Q(df/2, x/2)."""
+    return F.try_reflect(F.lit(_GAMMA), F.lit("regularizedGammaQ"), (df / 2).cast("double"), (x / 2).cast("double")).cast("double")

@@ -405,13 +405,22 @@ def user_table(spark: SparkSession, root: str) -> DataFrame:
 INGEST_REASONS_FEED = [("ts", "ts is null"), ("user_id", "user_id is null"), ("post_id", "post_id is null")]
 
 
+def feed_faults() -> F.Column:
+    """Why a raw feed row must be quarantined; empty for a good one."""
+    checks = [F.when(F.col(c).isNull(), F.lit(msg)) for c, msg in INGEST_REASONS_FEED]
+    checks.append(F.when(~F.coalesce(normalized_action("action").isin("view", "like"), F.lit(False)), F.lit("action is not view or like")))
+    return F.concat_ws("; ", *checks)
+
+
+def message_faults() -> F.Column:
+    """Why a raw message row must be quarantined; empty for a good one."""
+    return F.concat_ws("; ", *[F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in ("ts", "user_id", "recipient_id")])
+
+
 def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw feed rows into clean rows (normalized action, event_date) and rows to quarantine."""
     action = normalized_action("action")
-    checks = [F.when(F.col(c).isNull(), F.lit(msg)) for c, msg in INGEST_REASONS_FEED]
-    checks.append(F.when(~F.coalesce(action.isin("view", "like"), F.lit(False)), F.lit("action is not view or like")))
-    reason = F.concat_ws("; ", *checks)
-    tagged = feed.withColumn("_reason", reason)
+    tagged = feed.withColumn("_reason", feed_faults())
     clean = (tagged.where(F.col("_reason") == "")
              .select(utc_day("ts").alias("event_date"), *[action.alias("action") if c == "action" else F.col(c)
                                                           for c in feed.columns]))
@@ -421,8 +430,7 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def validate_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw message rows into clean rows (with event_date) and rows to quarantine."""
-    checks = [F.when(F.col(c).isNull(), F.lit(f"{c} is null")) for c in ("ts", "user_id", "recipient_id")]
-    tagged = messages.withColumn("_reason", F.concat_ws("; ", *checks))
+    tagged = messages.withColumn("_reason", message_faults())
     clean = tagged.where(F.col("_reason") == "").select(utc_day("ts").alias("event_date"), *messages.columns)
     bad = tagged.where(F.col("_reason") != "").withColumnRenamed("_reason", "reason")
     return clean, bad

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import is_like, is_view, on_days, ratio, utc_day
 from feedpulse.functions.hashing import hash_bucket
+from feedpulse.functions.stats import chi_squared_upper_tail
 from feedpulse.operators.quantiles import exact_quantiles
 from feedpulse.operators.resample import dense_index, poisson_replicates, subsample_draws
 from feedpulse.operators.two_sample import CONTROL, TREATMENT, mann_whitney, side_moments, welch_from_moments, \
@@ -301,6 +302,42 @@ def experiment_segment_effects(feed: DataFrame, experiments: DataFrame, dimensio
     return adjusted_p_values(tests, "exp_id").select(*keys, "n_control", "n_treatment", "mean_control", "mean_treatment", "p_value", "p_adjusted")
 
 
+def split_balance(feed: DataFrame, experiments: DataFrame, dimensions: tuple[str, ...] = SEGMENT_DIMENSIONS) -> DataFrame:
+    """Per experiment and user attribute: do both sides have the same make-up, by a chi-squared test? A last row, 'size', tests for equal sides.
+
+    A user's latest known value on the side's own rows counts; users without one form a group of their own. Users of both sides count on each.
+    """
+    sides = {"c": F.col("side") == CONTROL, "t": F.col("side") == TREATMENT}
+    of_side = [F.max(F.when(on & F.col(d).isNotNull(), F.struct("ts", d)))[d].cast("string").alias(f"{s}_{d}")
+               for s, on in sides.items() for d in dimensions]
+    users = unit_rows(feed, experiments, "ts", *dimensions).groupBy("exp_id", "user_id").agg(
+        *[F.max(on.cast("int")).alias(s) for s, on in sides.items()], *of_side)
+
+    def cell(dimension: str, value: F.Column, c: F.Column, t: F.Column) -> F.Column:
+        return F.struct(F.lit(dimension).alias("dimension"), value.alias("value"), c.alias("c"), t.alias("t"))
+
+    none, nobody = F.lit(None).cast("string"), F.lit(0)
+    cells = [cell(d, F.col(f"c_{d}"), F.col("c"), nobody) for d in dimensions] + [cell(d, F.col(f"t_{d}"), nobody, F.col("t")) for d in dimensions]
+    dealt = users.select("exp_id", (F.col("c") * F.col("t")).alias("both"), F.inline(F.array(*cells, cell("size", none, F.col("c"), F.col("t")))))
+    counts = dealt.where("c + t > 0").groupBy("exp_id", "dimension", "value").agg(*[F.sum(name).alias(name) for name in ("c", "t", "both")])
+    whole = Window.partitionBy("exp_id", "dimension")
+    counts = counts.withColumns({"n_control": F.sum("c").over(whole), "n_treatment": F.sum("t").over(whole)})
+    share = (F.col("c") + F.col("t")) / (F.col("n_control") + F.col("n_treatment"))
+    off = [F.try_divide((F.col(o) - F.col(n) * share) ** 2, F.col(n) * share) for o, n in (("c", "n_control"), ("t", "n_treatment"))]
+    tested = counts.withColumn("off", off[0] + off[1]).groupBy("exp_id", "dimension", "n_control", "n_treatment").agg(
+        F.sum("off").alias("chi2"), (F.count(F.lit(1)) - 1).cast("int").alias("df"), F.sum("both").alias("both"))
+    by_size = F.col("dimension") == "size"
+    tested = tested.withColumn("chi2", F.when(by_size, (F.col("n_control") - F.col("n_treatment")) ** 2 / (F.col("n_control") + F.col("n_treatment"))).when(
+        (F.col("df") > 0) & (F.col("n_control") > 0) & (F.col("n_treatment") > 0), F.col("chi2")))
+    tested = tested.withColumn("df", F.when(F.col("chi2").isNotNull(), F.when(by_size, 1).otherwise(F.col("df"))))
+    both = F.max(F.when(by_size, F.col("both"))).over(Window.partitionBy("exp_id"))
+    tested = tested.withColumn("n_both", both).drop("both")
+    every = experiments.select("exp_id", F.explode(F.array(*map(F.lit, (*dimensions, "size")))).alias("dimension"))
+    filled = every.join(tested, ["exp_id", "dimension"], "left").fillna(0, subset=["n_control", "n_treatment", "n_both"])
+    return filled.select("exp_id", "dimension", "n_control", "n_treatment", "n_both", "chi2", "df",
+                         chi_squared_upper_tail(F.col("chi2"), F.col("df")).alias("p_value"))
+
+
 def poisson_bootstrap_ctr(units: DataFrame, replicates: int = 2000, seed: int = SEED) -> DataFrame:
     """Per experiment and replicate: pooled CTR of each side with Poisson(1) user weights."""
     return poisson_replicates(units, "exp_id", replicates, seed)
@@ -475,6 +512,12 @@ def run_experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFr
     return experiment_segment_effects(logs.feed, logs.experiments)
 
 
+def run_experiment_split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each experiment's user split is sound: equal sides, nobody on both, the same make-up."""
+    logs = Logs(spark, data_dir)
+    return split_balance(logs.feed, logs.experiments)
+
+
 def run_poisson_bootstrap_ctr(spark: SparkSession, data_dir: str, replicates: int = 2000,
                               seed: int = SEED) -> DataFrame:
     units, exps = _units(spark, data_dir, "ab")
@@ -587,3 +630,23 @@ SELECT exp_id, exp_group, 'smoothed_ctr' AS metric, count(value) AS n, avg(value
        quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q75, max(value) AS max
 FROM {_GROUPS} g LEFT JOIN (SELECT * FROM ({_METRICS}) WHERE metric = 'smoothed_ctr') USING (exp_id, exp_group) GROUP BY 1, 2
 """
+
+_SPLIT_ROWS = " UNION ALL ".join(f"""
+SELECT exp_id, '{d}' AS dimension, user_id, side, CAST(arg_max({d}, (ts, {d})) FILTER (WHERE {d} IS NOT NULL) AS VARCHAR) AS v
+FROM r GROUP BY exp_id, user_id, side""" for d in SEGMENT_DIMENSIONS)
+
+SPLIT_BALANCE_SQL = f"""
+WITH r AS (SELECT exp_id, exp_group = treatment_group AS side, f.* FROM feed_actions f JOIN experiments e
+           ON exp_group IN (control_group, treatment_group) AND CAST(timezone('UTC', ts) AS DATE) BETWEEN first_day AND last_day),
+u AS ({_SPLIT_ROWS}),
+n AS (SELECT exp_id, count(DISTINCT user_id) FILTER (WHERE NOT side) AS c, count(DISTINCT user_id) FILTER (WHERE side) AS t,
+             c + t - count(DISTINCT user_id) AS b FROM r GROUP BY 1),
+o AS (SELECT exp_id, dimension, v, count(*) FILTER (WHERE NOT side) AS oc, count(*) FILTER (WHERE side) AS ot FROM u GROUP BY ALL),
+x AS (SELECT exp_id, dimension, CAST(count(*) - 1 AS INT) AS df,
+             sum((oc - c * (oc + ot) / (c + t)) ** 2 / (c * (oc + ot) / (c + t)) + (ot - t * (oc + ot) / (c + t)) ** 2 / (t * (oc + ot) / (c + t))) AS chi2
+      FROM o JOIN n USING (exp_id) WHERE c > 0 AND t > 0 GROUP BY 1, 2 HAVING count(*) > 1
+      UNION ALL SELECT exp_id, 'size', 1, ((c - (c + t) / 2) ** 2 + (t - (c + t) / 2) ** 2) / ((c + t) / 2) FROM n)
+SELECT exp_id, dimension, coalesce(c, 0) AS n_control, coalesce(t, 0) AS n_treatment, coalesce(b, 0) AS n_both, chi2, df
+FROM experiments CROSS JOIN (VALUES {', '.join(f"('{d}')" for d in (*SEGMENT_DIMENSIONS, 'size'))}) d(dimension)
+LEFT JOIN n USING (exp_id) LEFT JOIN x USING (exp_id, dimension)
+"""

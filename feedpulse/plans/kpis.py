@@ -58,13 +58,32 @@ def feed_daily_kpis(feed: DataFrame, as_of: dt.date, days: int = 7, exact: bool
 def feed_digest_text(kpis: DataFrame) -> DataFrame:
     """Adds ``digest``: the text of the latest day's four KPIs, NULL on other days."""
     latest = F.max("event_date").over(Window.partitionBy(F.lit(0)))
-    text = F.concat(
-        F.lit("Key feed metrics for "), day_label(F.col("event_date")), F.lit("\n"),
+    text = F.concat(F.lit("Key feed metrics for "), day_label(F.col("event_date")), F.lit("\n"), _kpi_lines())
+    return kpis.withColumn("digest", F.when(F.col("event_date") == latest, text))
+
+
+def _kpi_lines() -> F.Column:
+    return F.concat(
         F.lit("DAU: "), grouped_int(F.col("dau")), F.lit("\n"),
         F.lit("Views: "), grouped_int(F.col("views")), F.lit("\n"),
         F.lit("Likes: "), grouped_int(F.col("likes")), F.lit("\n"),
         F.lit("CTR: "), short_decimal(F.col("ctr")))
-    return kpis.withColumn("digest", F.when(F.col("event_date") == latest, text))
+
+
+def segment_daily_report(feed: DataFrame, as_of: dt.date, segment: str = "os", days: int = 7) -> DataFrame:
+    """The feed KPIs of the last ``days`` days per value of ``segment``, with a digest of the latest day for each.
+
+    The value on each row counts, so a user can be in several segments. A segment seen on any of the days has a row for each.
+    """
+    first, last = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
+    rows = on_days(feed, first, last).withColumn(segment, F.coalesce(F.col(segment).cast("string"), F.lit("unknown")))
+    counts = rows.groupBy(segment, utc_day("ts").alias("event_date")).agg(
+        F.count_distinct("user_id").alias("dau"), F.count_if(is_view()).alias("views"), F.count_if(is_like()).alias("likes"))
+    every = counts.select(segment).distinct().withColumn("event_date", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    filled = every.join(counts, [segment, "event_date"], "left").fillna(0, subset=["dau", "views", "likes"])
+    text = F.concat(F.lit("Key feed metrics for "), F.col(segment), F.lit(", "), day_label(F.col("event_date")), F.lit("\n\n"), _kpi_lines())
+    return filled.withColumn("ctr", rounded_ctr()).select(
+        segment, "event_date", "dau", "views", "likes", "ctr", F.when(F.col("event_date") == F.lit(last), text).alias("digest"))
 
 
 def daily_active_posts(feed: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
@@ -216,6 +235,15 @@ def run_feed_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | s
     return report
 
 
+def run_segment_daily_report(spark: SparkSession, data_dir: str, as_of: dt.date | str = REPORT_AS_OF) -> DataFrame:
+    """Daily report per os: seven days of KPIs, and a digest for each segment's owner in the outbox."""
+    report = segment_daily_report(Logs(spark, data_dir).feed, as_date(as_of)).cache()
+    key = F.concat_ws("@", "os", "event_date")
+    write_outbox(outbox_rows(report.where(F.col("digest").isNotNull()), "segment_daily_report", key, F.col("event_date"), F.col("digest")),
+                 job_path(spark, "outbox", source_tag(data_dir)))
+    return report
+
+
 def run_feed_daily_kpis_approx(spark: SparkSession, data_dir: str,
                                as_of: dt.date | str = REPORT_AS_OF) -> DataFrame:
     """Seven days of feed KPIs with HyperLogLog++ DAU (1% relative standard deviation)."""
@@ -392,6 +420,22 @@ SELECT *, CASE WHEN event_date = DATE '2026-05-24' THEN
 FROM k
 """
 
+SEGMENT_DAILY_REPORT_SQL = f"""
+WITH r AS (SELECT coalesce(os, 'unknown') AS os, {_DAY} AS event_date, user_id, {_ACTION} AS act FROM feed_actions
+           WHERE {_DAY} BETWEEN DATE '2026-05-18' AND DATE '2026-05-24'),
+a AS (SELECT os, event_date, count(DISTINCT user_id) AS dau, count(*) FILTER (WHERE act = 'view') AS views,
+             count(*) FILTER (WHERE act = 'like') AS likes FROM r GROUP BY 1, 2),
+g AS (SELECT os, CAST(d AS DATE) AS event_date FROM (SELECT DISTINCT os FROM r),
+             generate_series(DATE '2026-05-18', DATE '2026-05-24', INTERVAL 1 DAY) t(d)),
+k AS (SELECT os, event_date, coalesce(dau, 0) AS dau, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
+             round_even(CAST(likes AS DOUBLE) / nullif(views, 0), 3) AS ctr FROM g LEFT JOIN a USING (os, event_date))
+SELECT *, CASE WHEN event_date = DATE '2026-05-24' THEN
+  'Key feed metrics for ' || os || ', ' || strftime(event_date, '%a %d %b') || chr(10) || chr(10) ||
+  'DAU: ' || replace(format('{{:,}}', dau), ',', ' ') || chr(10) || 'Views: ' || replace(format('{{:,}}', views), ',', ' ') || chr(10) ||
+  'Likes: ' || replace(format('{{:,}}', likes), ',', ' ') || chr(10) || 'CTR: ' || coalesce(CAST(ctr AS VARCHAR), 'n/a') END AS digest
+FROM k
+"""
+
 FEED_DAILY_KPIS_EXACT_SQL = f"""
 SELECT event_date, dau, views, likes, ctr FROM ({FEED_DAILY_REPORT_SQL})
 """

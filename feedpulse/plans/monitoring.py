@@ -35,8 +35,8 @@ FEED_METRICS = ["users_feed", "views", "likes"]
 # ------------------------------------------------------------ interval counts
 
 def tagged_events(feed: DataFrame, messages: DataFrame | None, start: dt.datetime, end: dt.datetime,
-                  seconds: int, visible_at: dt.datetime | None = None) -> DataFrame:
-    """Both logs as one row stream: (bucket, feed user, view, like, sender, message) per event."""
+                  seconds: int, visible_at: dt.datetime | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Both logs as one row stream: (bucket, feed user, view, like, sender, message) per event, and the columns in ``keep``."""
     def window(df: DataFrame) -> DataFrame:
         cond = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
         if visible_at is not None:
@@ -49,12 +49,12 @@ def tagged_events(feed: DataFrame, messages: DataFrame | None, start: dt.datetim
     null_id = F.lit(None).cast("bigint")
     f = window(feed).select(floor_seconds("ts", seconds).alias("bucket"), F.col("user_id").alias("feed_user"),
                             is_view().cast("int").alias("v"), is_like().cast("int").alias("l"),
-                            null_id.alias("sender"), F.lit(0).alias("m"))
+                            null_id.alias("sender"), F.lit(0).alias("m"), *keep)
     if messages is None:
         return f
     m = window(messages).select(floor_seconds("ts", seconds).alias("bucket"), null_id.alias("feed_user"),
                                 F.lit(0).alias("v"), F.lit(0).alias("l"), F.col("user_id").alias("sender"),
-                                F.lit(1).alias("m"))
+                                F.lit(1).alias("m"), *keep)
     return f.unionByName(m)
 
 
@@ -176,44 +176,62 @@ def display_bands(feed: DataFrame, messages: DataFrame, start: dt.datetime, end:
     return bands.select("metric", "bucket", "value", "q25", "q75", "iqr", "low", "up")
 
 
-def segment_interval_alerts(feed: DataFrame, start: dt.datetime, end: dt.datetime, segment: str = "os",
-                            every: str = "1 hour", a: float = 4.0, n: int = 5) -> DataFrame:
-    """The alert rule per segment value: feed metrics per segment and bucket, trailing bands."""
+SEGMENTS = ("gender", "age", "os")
+SERIES = ["dimension", "dimension_value"]
+
+
+def segment_series(feed: DataFrame, messages: DataFrame | None, start: dt.datetime, end: dt.datetime, every: str, dims: tuple[str, ...],
+                   metrics: list[str], visible_at: dt.datetime | None = None, whole_app: bool = False) -> DataFrame:
+    """Metrics of every bucket per value of each dimension ('unknown' when NULL), in long form, and of the whole app if asked for.
+
+    Each row's own values count. Rows are reduced to one per bucket, values and user, and only these are dealt out to the dimensions,
+    so the logs are read once. A value seen anywhere in the span has all its buckets.
+    """
     seconds = interval_seconds(every)
-    rows = (feed.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end)))
-            .select(F.coalesce(F.col(segment).cast("string"), F.lit("unknown")).alias(segment),
-                    floor_seconds("ts", seconds).alias("bucket"), "user_id",
-                    is_view().cast("int").alias("v"), is_like().cast("int").alias("l")))
-    counts = rows.groupBy(segment, "bucket").agg(
-        F.count_distinct("user_id").alias("users_feed"), F.sum("v").cast("bigint").alias("views"),
-        F.sum("l").cast("bigint").alias("likes"))
-    # every bucket of the span for each segment value seen in it
-    last = end - dt.timedelta(seconds=seconds)
-    grid = (counts.select(segment).distinct()
-            .select(segment, F.explode(F.sequence(F.lit(start), F.lit(last),
-                                                  F.make_dt_interval(secs=F.lit(seconds)))).alias("bucket")))
-    wide = grid.join(counts, [segment, "bucket"], "left").fillna(0, subset=FEED_METRICS)
-    bands = iqr_bands(to_long(wide, FEED_METRICS, [segment]), [segment, "metric"], a, n, centred=False)
+    events = tagged_events(feed, messages, start, end, seconds, visible_at, dims)
+    user, sums = ["feed_user", "sender"], [F.sum(c).alias(c) for c in "vlm"]
+    reduced = events.groupBy("bucket", *dims, *user).agg(*sums)
+    every_value = [(F.lit(d), F.coalesce(F.col(d).cast("string"), F.lit("unknown"))) for d in dims]
+    if whole_app:
+        every_value.append((F.lit("all"), F.lit("all")))
+    dealt = F.inline(F.array(*[F.struct(name.alias("dimension"), value.alias("dimension_value")) for name, value in every_value]))
+    per_user = reduced.select("bucket", *user, *"vlm", dealt).groupBy(*SERIES, "bucket", *user).agg(*sums)
+    counts = per_user.groupBy(*SERIES, "bucket").agg(
+        F.count("feed_user").alias("users_feed"), F.sum("v").alias("views"), F.sum("l").alias("likes"),
+        F.count("sender").alias("users_messenger"), F.sum("m").alias("messages"))
+    series = counts.select(*SERIES)
+    if whole_app:
+        series = series.union(feed.sparkSession.range(1).select(F.lit("all"), F.lit("all")))
+    buckets = F.sequence(F.lit(start), F.lit(end - dt.timedelta(seconds=seconds)), F.make_dt_interval(secs=F.lit(seconds)))
+    grid = series.distinct().withColumn("bucket", F.explode(buckets))
+    return to_long(grid.join(counts, [*SERIES, "bucket"], "left").fillna(0, subset=METRICS), metrics, SERIES)
+
+
+def segment_anomaly_history(feed: DataFrame, start: dt.datetime, end: dt.datetime, dims: tuple[str, ...] = SEGMENTS,
+                            every: str = "1 hour", a: float = 4.0, n: int = 5) -> DataFrame:
+    """The alert rule over the feed metrics of every segment value of each dimension; the alerting rows."""
+    series = segment_series(feed, None, start, end, every, dims, FEED_METRICS)
+    bands = iqr_bands(series, [*SERIES, "metric"], a, n, centred=False)
     return (bands.where(outside(F.col("value"), F.col("low"), F.col("up")))
-            .select(segment, "metric", "bucket", "value", "low", "up"))
+            .select(*SERIES, "metric", "bucket", "value", "low", "up"))
 
 
-def segment_anomaly_history(feed: DataFrame, start: dt.datetime, end: dt.datetime,
-                            dims: tuple[str, ...] = ("gender", "age", "os"), every: str = "1 hour",
-                            a: float = 4.0, n: int = 5) -> DataFrame:
-    """The alert rule over every segment value of each dimension, in long form.
+def segment_interval_alerts(feed: DataFrame, start: dt.datetime, end: dt.datetime, segment: str = "os",
+                            every: str = "1 hour", a: float = 4.0, n: int = 5) -> DataFrame:
+    """As ``segment_anomaly_history`` for one dimension, whose values are in a column of its name."""
+    return segment_anomaly_history(feed, start, end, (segment,), every, a, n).select(
+        F.col("dimension_value").alias(segment), "metric", "bucket", "value", "low", "up")
 
-    Each row's own attribute decides its segment ('unknown' when NULL); the
-    dimensions are unioned into one (dimension, dimension_value) key so all
-    segment series are counted and judged in one plan.
-    """
-    parts = [segment_interval_alerts(feed, start, end, d, every, a, n)
-             .select(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value"), "metric", "bucket", "value",
-                     "low", "up") for d in dims]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def segment_alert_check(feed: DataFrame, messages: DataFrame, as_of: dt.datetime, dims: tuple[str, ...] = SEGMENTS, every: str = "1 hour",
+                        a: float = 4.0, n: int = 5) -> DataFrame:
+    """Judge the latest closed bucket before ``as_of`` for the whole app and every segment, as ``interval_alert_check`` does for the app."""
+    start, end = check_window(as_of, interval_seconds(every))
+    series = segment_series(feed, messages, start, end, every, dims, METRICS, visible_at=as_of, whole_app=True)
+    bands = iqr_bands(series, [*SERIES, "metric"], a, n, centred=False)
+    latest = end - dt.timedelta(seconds=interval_seconds(every))
+    return bands.where(F.col("bucket") == F.lit(latest)).select(
+        *SERIES, "metric", "bucket", "value", "low", "up", outside(F.col("value"), F.col("low"), F.col("up")).alias("is_alert"), "prev_value")
 
 
 # ------------------------------------------------------------------------ jobs
@@ -241,10 +259,19 @@ def run_interval_alert_check(spark: SparkSession, data_dir: str, as_of=CHECK_AS_
     return check.drop("prev_value")
 
 
-def send_alerts(spark: SparkSession, data_dir: str, messages: DataFrame) -> None:
+def run_interval_alert_check_hourly(spark: SparkSession, data_dir: str, as_of=CHECK_AS_OF, a: float = 4.0, n: int = 5) -> DataFrame:
+    """The hourly job: judge the latest closed hour of the app and of segments too sparse for quarter hours, and send alert messages."""
+    logs = Logs(spark, data_dir)
+    check = segment_alert_check(logs.feed, logs.messages, as_timestamp(as_of), a=a, n=n).cache()
+    named = F.when(F.col("dimension") == "all", F.col("metric")).otherwise(F.concat("metric", F.lit(" for "), "dimension", F.lit(" "), "dimension_value"))
+    send_alerts(spark, data_dir, alert_messages(check.withColumn("metric", named), 3600), "hourly_alert")
+    return check.drop("prev_value")
+
+
+def send_alerts(spark: SparkSession, data_dir: str, messages: DataFrame, kind: str = "interval_alert") -> None:
     """Writes alert texts to the input's outbox, one entry per metric and bucket."""
     key = F.concat(F.col("metric"), F.lit("@"), F.date_format("bucket", "yyyy-MM-dd'T'HHmm"))
-    write_outbox(outbox_rows(messages, "interval_alert", key, F.to_date("bucket"), F.col("message")),
+    write_outbox(outbox_rows(messages, kind, key, F.to_date("bucket"), F.col("message")),
                  job_path(spark, "outbox", source_tag(data_dir)))
 
 
@@ -352,6 +379,30 @@ SELECT metric, bucket, value, low, up, coalesce(value < low OR value > up, false
 FROM b WHERE bucket = (SELECT max(bucket) FROM b)
 """
 
+_HOURLY = f"""
+SELECT coalesce(CAST(gender AS VARCHAR), 'unknown') AS gender, coalesce(CAST(age AS VARCHAR), 'unknown') AS age, coalesce(os, 'unknown') AS os,
+       {_bucket(3600)} AS bucket, received_at, user_id"""
+
+INTERVAL_ALERT_CHECK_HOURLY_SQL = f"""
+WITH b AS ({_bands_sql(f"""
+WITH ev AS ({_HOURLY} AS feed_user, {_ACTION} AS act, NULL AS sender FROM feed_actions
+            UNION ALL {_HOURLY.replace("user_id", "NULL")}, NULL, user_id FROM message_actions),
+seen AS (SELECT * FROM ev WHERE received_at <= TIMESTAMPTZ '2026-05-20 10:15:00+00'
+                            AND bucket BETWEEN TIMESTAMPTZ '2026-05-19 00:00:00+00' AND TIMESTAMPTZ '2026-05-20 09:00:00+00'),
+s AS (SELECT seen.*, dimension, dimension_value FROM seen,
+             LATERAL (VALUES ('all', 'all'), ('gender', gender), ('age', age), ('os', os)) v(dimension, dimension_value)),
+n AS (SELECT dimension, dimension_value, bucket, count(DISTINCT feed_user) AS users_feed, count(*) FILTER (WHERE act = 'view') AS views,
+             count(*) FILTER (WHERE act = 'like') AS likes, count(DISTINCT sender) AS users_messenger, count(sender) AS messages FROM s GROUP BY 1, 2, 3),
+g AS (SELECT dimension, dimension_value, h AS bucket FROM (SELECT dimension, dimension_value FROM n UNION SELECT 'all', 'all'),
+             generate_series(TIMESTAMPTZ '2026-05-19 00:00:00+00', TIMESTAMPTZ '2026-05-20 09:00:00+00', INTERVAL 1 HOUR) t(h))
+SELECT dimension, dimension_value, bucket, coalesce(users_feed, 0) AS users_feed, coalesce(views, 0) AS views, coalesce(likes, 0) AS likes,
+       coalesce(users_messenger, 0) AS users_messenger, coalesce(messages, 0) AS messages
+FROM g LEFT JOIN n USING (dimension, dimension_value, bucket)""", 'dimension, dimension_value, metric', False)})
+SELECT dimension, dimension_value, metric, timezone('UTC', bucket) AS bucket, value, low, up, coalesce(value < low OR value > up, false) AS is_alert
+FROM b WHERE bucket = (SELECT max(bucket) FROM b)
+"""
+
+
 def _segment_alerts_sql(dim: str) -> str:
     """Trailing-band alerts of hourly feed metrics per value of ``dim`` (column ``seg``)."""
     return f"""

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import as_date, is_like, is_view, ts_on_days, utc_day
+from feedpulse.functions.columns import as_date, is_like, is_view, on_days, ts_on_days, utc_day
 from feedpulse.session import job_path, source_tag
 from feedpulse.sources.sinks import write_partitions, write_table
 from feedpulse.sources.tables import Logs, finished_dates
@@ -106,6 +106,21 @@ def post_lifetimes(feed: DataFrame, day_marks: DataFrame) -> DataFrame:
         "event_date", "age_days", "active_posts", "views", "likes", F.coalesce("marked", F.lit(False)).alias("in_campaign"))
 
 
+def campaign_prize_posts(feed: DataFrame, posts: DataFrame, day_marks: DataFrame, places: int = 3) -> DataFrame:
+    """Per campaign: the posts first seen during it that gathered the most likes by its end; equal likes share a place.
+
+    ``posts`` is the stored table, so only the days of campaigns are read from the feed.
+    """
+    campaigns = day_marks.where("kind = 'campaign' AND first_day <= last_day")
+    first, last = campaigns.agg(F.min("first_day"), F.max("last_day")).first()
+    days = campaigns.select("mark_id", F.col("first_day").alias("opened"), F.explode(F.sequence("first_day", "last_day")).alias("event_date"))
+    daily = on_days(feed, first, last).where(is_like()).groupBy("post_id", utc_day("ts").alias("event_date")).agg(F.count(F.lit(1)).alias("likes"))
+    liked = daily.join(days, "event_date").groupBy("mark_id", "opened", "post_id").agg(F.sum("likes").alias("likes"))
+    new = liked.join(posts.select("post_id", "first_day"), "post_id").where("first_day >= opened")
+    place = F.rank().over(Window.partitionBy("mark_id").orderBy(F.desc("likes")))
+    return new.withColumn("place", place).where(F.col("place") <= places).select("mark_id", "post_id", "place", "likes")
+
+
 # ----------------------------------------------------------------------- jobs
 
 def run_post_activity_merge(spark: SparkSession, data_dir: str, last_arrival_day: dt.date | str | None = None) -> DataFrame:
@@ -118,6 +133,11 @@ def run_post_lifetime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_lifetimes(logs.feed, logs.day_marks)
 
 
+def run_campaign_prize_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = Logs(spark, data_dir)
+    return campaign_prize_posts(logs.feed, current_posts(spark, data_dir), logs.day_marks)
+
+
 # ------------------------------------------------ SQL statements of the results
 # DuckDB SQL over views named like the tables.
 
@@ -137,3 +157,12 @@ SELECT {_DAY} AS event_date, CAST({_DAY} - first_day AS INT) AS age_days, count(
        EXISTS (SELECT 1 FROM day_marks m WHERE m.kind = 'campaign' AND {_DAY} BETWEEN m.first_day AND m.last_day) AS in_campaign
 FROM feed_actions JOIN born USING (post_id) GROUP BY ALL
 """
+
+CAMPAIGN_PRIZE_POSTS_SQL = f"""
+WITH born AS (SELECT post_id, min({_DAY}) AS first_day FROM feed_actions GROUP BY 1),
+n AS (SELECT m.mark_id, f.post_id, count(*) AS likes
+      FROM feed_actions f JOIN born USING (post_id) JOIN day_marks m
+           ON m.kind = 'campaign' AND {_DAY} BETWEEN m.first_day AND m.last_day AND born.first_day BETWEEN m.first_day AND m.last_day
+      WHERE {_ACTION} = 'like' GROUP BY 1, 2)
+SELECT mark_id, post_id, CAST(rank() OVER (PARTITION BY mark_id ORDER BY likes DESC) AS INT) AS place, likes FROM n QUALIFY place <= 3
+"""

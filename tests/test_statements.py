@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedpulse.plans import audience, etl, experiments, forecast, kpis, monitoring, posts, series, streams
+from feedpulse.plans import audience, etl, experiments, forecast, kpis, log_health, monitoring, posts, series, streams
 from tests.oracle import assert_matches
 
 CASES = [
@@ -25,6 +25,9 @@ CASES = [
     (series, "standardize_series"), (series, "repair_points"), (series, "future_frame"),
     (series, "impact_input_series"), (forecast, "backtest_splits"),
     (posts, "post_activity_merge"), (posts, "post_lifetime_report"), (audience, "user_retention_cohorts"),
+    (kpis, "segment_daily_report"), (posts, "campaign_prize_posts"), (audience, "weekly_audience_flow"),
+    (audience, "campaign_audience_report"), (log_health, "log_quality_report"), (log_health, "report_restatements"),
+    (monitoring, "interval_alert_check_hourly"),
     (streams, "stream_interval_metrics"), (streams, "stream_alerts"),
 ]
 
@@ -45,3 +48,10 @@ def test_metrics_per_user_match_their_statements(spark, data_root, folder):
     for found, sql in ((experiments.run_experiment_histograms(spark, data_dir), experiments.USER_METRICS_HISTOGRAM_SQL),
                        (experiments.run_describe_experiment_metrics(spark, data_dir), experiments.SMOOTHED_CTR_SUMMARY_SQL)):
         assert_matches(found.where("metric != 'bucket_ctr'"), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_split_balance_matches_its_statement(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    found = experiments.run_experiment_split_balance(spark, data_dir)
+    assert assert_matches(found.drop("p_value"), data_dir, experiments.SPLIT_BALANCE_SQL) > 0
