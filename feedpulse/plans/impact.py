@@ -24,6 +24,7 @@ from feedpulse.sources.tables import Logs
 
 Z95 = 1.959963984540054
 TREND_METRICS = ["dau", "views", "likes"]
+PLACEBO_FIT_DAYS = 41
 SEGMENT_METRICS = ["dau", "views", "likes", "ctr", "active_posts", "new_posts"]
 
 
@@ -102,6 +103,28 @@ def impact_summary(fits: DataFrame, keys: list[str]) -> DataFrame:
     return out.select(*keys, *SUMMARY_COLUMNS)
 
 
+def placebo_periods(series: DataFrame, days: int, fit_days: int = PLACEBO_FIT_DAYS) -> DataFrame:
+    """The quiet days before a campaign, cut into every run of ``days`` days that has ``fit_days`` days before it.
+
+    Each run is a series of its own, numbered by ``run``: its days are labelled 'post', the ones just before it 'pre'.
+    """
+    by_day = Window.partitionBy("metric").orderBy("event_date")
+    quiet = series.where("period = 'pre'").withColumn("at", F.row_number().over(by_day)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("metric")))
+    first = F.greatest(F.col("at") - days + 1, F.lit(fit_days + 1))  # runs that begin here or later hold the day or are fitted on it
+    last = F.least(F.col("at") + fit_days, F.col("n") - days + 1)
+    runs = quiet.where(first <= last).withColumn("run", F.explode(F.sequence(first, last)))
+    return runs.select("metric", "run", "event_date", "value", F.when(F.col("at") < F.col("run"), "pre").otherwise("post").alias("period"))
+
+
+def impact_placebo_check(series: DataFrame, days: int) -> DataFrame:
+    """Effects that the local-level model reports for quiet periods as long as the campaign, where there was none."""
+    keys = ["metric", "run"]
+    fits = counterfactual_fits(placebo_periods(series, days), keys)
+    spans = fits.groupBy(*keys).agg(F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"))
+    return impact_summary(fits, keys).join(spans, keys).select(
+        "metric", "first_day", "last_day", "actual_avg", "pred_avg", "abs_effect", "lower", "upper", F.col("significant").alias("false_alarm"))
+
+
 def covariate_series(long: DataFrame, response: str, covariates: list[str]) -> DataFrame:
     """Response values with covariate columns side by side, joined on the day."""
     base = long.where(F.col("metric") == response)
@@ -190,6 +213,14 @@ def run_campaign_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(summary_path).select("model", "metric", *SUMMARY_COLUMNS)
 
 
+def run_impact_placebo_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the campaign's impact method finds an effect in periods without a campaign."""
+    logs = Logs(spark, data_dir)
+    first, last = campaign(logs.day_marks).first()
+    days = (last - first).days + 1 if first else 1  # without a campaign the series is empty
+    return impact_placebo_check(impact_input_series(logs.feed, logs.day_marks), days)
+
+
 def run_segment_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local-level campaign impact for every feed metric of every gender, age and os segment."""
     logs = Logs(spark, data_dir)

@@ -234,6 +234,46 @@ def segment_alert_check(feed: DataFrame, messages: DataFrame, as_of: dt.datetime
         *SERIES, "metric", "bucket", "value", "low", "up", outside(F.col("value"), F.col("low"), F.col("up")).alias("is_alert"), "prev_value")
 
 
+FEED_DIMENSIONS = ("gender", "age", "country", "city", "os", "source", "user_id", "exp_group", "post_id")
+MESSAGE_DIMENSIONS = ("gender", "age", "country", "city", "os", "source", "user_id", "recipient_id")
+
+
+def alert_drilldown(feed: DataFrame, messages: DataFrame, alerts: DataFrame, every: str = "15 minutes", n: int = 5, places: int = 3) -> DataFrame:
+    """For each alert and dimension: the values whose metric moved most in the alert's direction, against the ``n`` buckets before.
+
+    ``alerts`` are rows of ``anomaly_history``, no more than the calendar has buckets. Only the buckets that they need are kept from the logs, and are
+    reduced to one row per bucket, dimension value and user before they meet the alerts.
+    """
+    seconds = interval_seconds(every)
+    back = F.explode(F.sequence(F.lit(0), F.lit(n)))
+    wanted = alerts.select("metric", "bucket", F.when(F.col("value") > F.col("up"), "up").otherwise("down").alias("direction"), back.alias("back"))
+    wanted = wanted.withColumn("at", F.timestamp_seconds(F.unix_seconds("bucket") - F.col("back") * seconds))
+    needed = wanted.select("at").distinct()
+
+    def moved(log: DataFrame, dims: tuple[str, ...], metrics: dict[str, Column]) -> DataFrame:
+        text = [F.struct(F.lit(d).alias("dimension"), F.coalesce(F.col(d).cast("string"), F.lit("unknown")).alias("dimension_value")) for d in dims]
+        rows = log.withColumn("at", floor_seconds("ts", seconds)).join(needed, "at")
+        # Equal rows in all but time are counted before they are dealt out to the dimensions.
+        flags = rows.groupBy("at", *dims).agg(*[F.sum(flag.cast("bigint")).alias(name) for name, flag in metrics.items()])
+        per_user = flags.select("at", F.col("user_id").alias("user"), *metrics, F.inline(F.array(*text))).groupBy(
+            "at", *SERIES, "user").agg(*[F.sum(name).alias(name) for name in metrics])
+        users = "users_feed" if "views" in metrics else "users_messenger"
+        counts = per_user.groupBy("at", *SERIES).agg(F.count("user").alias(users), *[F.sum(name).alias(name) for name in metrics])
+        return counts.unpivot(["at", *SERIES], [users, *metrics], "metric", "count").where("count > 0")
+
+    counts = moved(feed, FEED_DIMENSIONS, {"views": is_view(), "likes": is_like()}).unionByName(
+        moved(messages, MESSAGE_DIMENSIONS, {"messages": F.lit(True)}))
+    key = ["metric", "bucket", "direction", "dimension"]
+    summed = counts.join(wanted, ["metric", "at"]).groupBy(*key, "dimension_value").agg(
+        F.sum(F.when(F.col("back") == 0, F.col("count")).otherwise(0)).alias("value"),
+        F.sum(F.when(F.col("back") > 0, F.col("count")).otherwise(0)).alias("before"))
+    excess = summed.withColumn("excess", n * F.col("value") - F.col("before"))
+    towards = F.when(F.col("direction") == "up", -F.col("excess")).otherwise(F.col("excess"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(towards, "dimension_value"))
+    return excess.withColumn("place", place).where(F.col("place") <= places).select(
+        *key, "place", "dimension_value", "value", "before", "excess")
+
+
 # ------------------------------------------------------------------------ jobs
 
 def run_interval_feed_metrics(spark: SparkSession, data_dir: str, as_of=CHECK_AS_OF) -> DataFrame:
@@ -294,6 +334,13 @@ def run_anomaly_history(spark: SparkSession, data_dir: str, every: str = "15 min
     return anomaly_history(logs.feed, logs.messages, as_timestamp(start), as_timestamp(end), every)
 
 
+def run_alert_drilldown(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Which users, posts and segments were behind each alert of the history."""
+    logs = Logs(spark, data_dir)
+    alerts = anomaly_history(logs.feed, logs.messages, as_timestamp(start), as_timestamp(end)).cache()
+    return alert_drilldown(logs.feed, logs.messages, alerts)
+
+
 def run_segment_anomaly_history(spark: SparkSession, data_dir: str, start=SPAN_START, end=SPAN_END,
                                 every: str = "1 hour") -> DataFrame:
     """Hourly alert history of the feed metrics for every gender, age and os segment."""
@@ -448,3 +495,26 @@ SELECT metric, bucket, CAST(value AS BIGINT) AS value, change_pct, direction,
        CASE direction WHEN 'up' THEN ' {ARROW_UP}' WHEN 'down' THEN ' {ARROW_DOWN}' ELSE '' END AS message
 FROM d
 """
+
+
+def _drilldown_rows_sql(log: str, metrics: dict[str, tuple[str, str]], dims: tuple[str, ...]) -> str:
+    """The metrics per bucket and value of each dimension: an aggregate and the rows that it counts."""
+    return " UNION ALL ".join(
+        f"SELECT '{metric}' AS metric, '{d}' AS dimension, coalesce(CAST({d} AS VARCHAR), 'unknown') AS dimension_value, timezone('UTC', {_bucket(900)}) AS slot, {count} AS c "
+        f"FROM {log} WHERE {rows} GROUP BY ALL" for metric, (count, rows) in metrics.items() for d in dims)
+
+
+ALERT_DRILLDOWN_SQL = f"""
+WITH al AS ({ANOMALY_HISTORY_SQL}),
+c AS ({_drilldown_rows_sql("feed_actions", {"users_feed": ("count(DISTINCT user_id)", "true"), "views": ("count(*)", f"{_ACTION} = 'view'"),
+                                            "likes": ("count(*)", f"{_ACTION} = 'like'")}, FEED_DIMENSIONS)}
+      UNION ALL {_drilldown_rows_sql("message_actions", {"users_messenger": ("count(DISTINCT user_id)", "true"), "messages": ("count(*)", "true")}, MESSAGE_DIMENSIONS)}),
+s AS (SELECT metric, bucket, CASE WHEN value > up THEN 'up' ELSE 'down' END AS direction, dimension, dimension_value,
+             CAST(coalesce(sum(c) FILTER (WHERE slot = bucket), 0) AS BIGINT) AS value, CAST(coalesce(sum(c) FILTER (WHERE slot < bucket), 0) AS BIGINT) AS before
+      FROM al JOIN c USING (metric) WHERE slot BETWEEN bucket - INTERVAL 75 MINUTE AND bucket GROUP BY metric, bucket, al.value, up, dimension, dimension_value),
+e AS (SELECT *, 5 * value - before AS excess FROM s)
+SELECT metric, bucket, direction, dimension,
+       CAST(row_number() OVER (PARTITION BY metric, bucket, dimension ORDER BY CASE direction WHEN 'up' THEN -excess ELSE excess END, dimension_value) AS INT) AS place,
+       dimension_value, value, before, excess
+FROM e QUALIFY place <= 3
+"""

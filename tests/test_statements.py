@@ -27,7 +27,7 @@ CASES = [
     (posts, "post_activity_merge"), (posts, "post_lifetime_report"), (audience, "user_retention_cohorts"),
     (kpis, "segment_daily_report"), (posts, "campaign_prize_posts"), (audience, "weekly_audience_flow"),
     (audience, "campaign_audience_report"), (log_health, "log_quality_report"), (log_health, "report_restatements"),
-    (monitoring, "interval_alert_check_hourly"),
+    (monitoring, "interval_alert_check_hourly"), (monitoring, "alert_drilldown"),
     (streams, "stream_interval_metrics"), (streams, "stream_alerts"),
 ]
 
