@@ -18,7 +18,6 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -90,11 +89,6 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=2)
-def vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path)
-
-
 def marked(text: str) -> str:
     """A text as the model reads it: a space before it, and spaces as marks."""
     return SPACE + text.replace(SPACE, _OWN_SPACE_MARK).replace(" ", SPACE) if text else ""
@@ -177,7 +171,7 @@ def _chunks_of(words: Vocabulary, text: str, size: int) -> Iterator[tuple[int, s
 def encode_giants(docs: DataFrame, model: str, chunk_chars: int) -> DataFrame:
     """Encodes rows (row, text), chunk by chunk: row, token_ids."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = vocabulary(model)
+        words = Vocabulary(model)
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
                 for number, part, start, end in _chunks_of(words, marked(text), chunk_chars):
@@ -188,7 +182,7 @@ def encode_giants(docs: DataFrame, model: str, chunk_chars: int) -> DataFrame:
         return Chunk(words, bytes(part).decode("utf-8", "surrogatepass"), start, end)
 
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = vocabulary(model)
+        words = Vocabulary(model)
         for batch in batches:
             chunks = [read(words, *c) for c in zip(batch["part"], batch["start"], batch["end"])]
             yield pd.DataFrame({
@@ -211,7 +205,7 @@ def encode_giants(docs: DataFrame, model: str, chunk_chars: int) -> DataFrame:
         return pd.DataFrame({"row": rows["row"], "number": rows["number"], "entry": ["0:"] + leaving[:-1], "exit": leaving})
 
     def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = vocabulary(model)
+        words = Vocabulary(model)
 
         def state(name: str) -> tuple[int, str]:
             over, piece = name.split(":", 1)
@@ -234,7 +228,7 @@ def encode_documents(docs: DataFrame, model: str | None = None, giant_chars: int
     model = model or default_model()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(model)
+        words = Vocabulary(model)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
@@ -246,9 +240,10 @@ def encode_documents(docs: DataFrame, model: str | None = None, giant_chars: int
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens, restored], ["doc_id", "token_ids", "restored"])
 
     @F.pandas_udf("boolean")
-    def restores(ids: pd.Series, texts: pd.Series) -> pd.Series:
-        words = vocabulary(model)
-        return pd.Series([words.decode(np.asarray(i)) == text for i, text in zip(ids, texts)], dtype=bool)
+    def restores(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        words = Vocabulary(model)
+        for ids, texts in batches:
+            yield pd.Series([words.decode(np.asarray(i)) == text for i, text in zip(ids, texts)], dtype=bool)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     is_giant = F.char_length("text") > giant_chars

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -32,11 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.llm.frames import read_documents, shuffle_partitions, utf8
+from feedpulse.llm.frames import checkpointed, read_documents, shuffle_partitions, utf8
 
 CODED = 65_000
 TABLED = 2_000
 TABLE_LIMIT = 128
+EXACT_LEVELS = 1024
 SWEEPS = 2
 SAMPLES = 4
 DISCOUNT, STRENGTH = 0.75, 1.0
@@ -52,7 +52,6 @@ _CELL = np.dtype([("context", "u2"), ("word", "u2"), ("chance", "f8")])
 _COUNT = np.dtype([("word", "u8"), ("context", "u2"), ("count", "i8")])
 
 
-@lru_cache(maxsize=4)
 def log_partitions(discount: float) -> np.ndarray:
     """Log generalised Stirling numbers: the weight of seating c customers at t tables, by c and t."""
     table = np.full((TABLE_LIMIT + 1, TABLE_LIMIT + 1), -np.inf)
@@ -249,7 +248,11 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def frequent_words(docs: DataFrame, most: int) -> np.ndarray:
-    """Hashes of the most frequent words of the training documents."""
+    """Hashes of the most frequent words of the training documents.
+
+    The numbers of words by frequency tell how frequent a word must be, so the driver gets few more than it asks for, whatever
+    the number of partitions. Of equally frequent words those with the lowest hashes are taken; they are spread evenly.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words: Counter[bytes] = Counter()
@@ -258,7 +261,20 @@ def frequent_words(docs: DataFrame, most: int) -> np.ndarray:
             yield pd.DataFrame({"word": word_hashes(list(words)).view(np.int64), "n": np.array(list(words.values()), np.int64)})
 
     counted = docs.filter("learned").select("raw").mapInPandas(count, "word long, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
+    words = checkpointed(counted.groupBy("word").agg(F.sum("n").alias("n")).withColumn(
+        "level", F.when(F.col("n") < EXACT_LEVELS, F.col("n")).otherwise(EXACT_LEVELS + F.floor(64 * F.log2(F.col("n") / EXACT_LEVELS)))))
+    above = level = size = 0
+    for level, size in words.groupBy("level").count().orderBy(F.desc("level")).collect():
+        if above + size >= most:
+            break
+        above += size
+    likely = F.col("level") > level
+    rest = most - above
+    if level < EXACT_LEVELS and size > 4 * (rest + 100):  # far more equals than places: the lowest hashes are surely among these
+        likely = likely | (F.col("level") == level) & (F.col("word") < int((2 * (rest + 100) / size - 0.5) * 2 ** 64))
+    else:
+        likely = likely | (F.col("level") == level)
+    top = words.where(likely).orderBy(F.desc("n"), "word").limit(most).collect()
     return np.array([r["word"] for r in top], np.int64).view(np.uint64)
 
 
@@ -315,12 +331,11 @@ def score_documents(docs: DataFrame, coded: int = CODED, tabled: int = TABLED) -
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", (~held_out).alias("learned"), utf8().alias("raw"))
     codes = Codes(np.append(np.uint64(_END), frequent_words(texts, coded)), tabled)
-    shared = context.broadcast(codes)
     rows = texts.rdd.map(lambda r: (r[0], r[1], r[2], bytes(r[3])))
-    dishes = rows.mapPartitions(lambda part: _dealer(shared.value, parts)(part)).partitionBy(parts)
+    dishes = rows.mapPartitions(lambda part: _dealer(codes, parts)(part)).partitionBy(parts)
 
     def opened(k: int, items: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        here = Dishes(items, shared.value, parts)
+        here = Dishes(items, codes, parts)
         yield from here.report(k, 0, np.minimum(here.customers, 1), np.minimum(here.count, 1))
 
     def summed(reports: RDD, turn: int) -> Totals:
@@ -331,17 +346,16 @@ def score_documents(docs: DataFrame, coded: int = CODED, tabled: int = TABLED) -
     totals = summed(first, 0)
     answers = first.mapPartitions(lambda items: answer(items, 0)).partitionBy(parts)
     for turn in range(1, SWEEPS + 1):
-        def swept(k: int, items: Iterable[tuple], known=context.broadcast(totals), turn: int = turn) -> Iterator[tuple[int, tuple]]:
-            here = Dishes(items, shared.value, parts)
-            *_, (tables, parent_tables, _) = here.sweep(known.value, np.random.default_rng([turn, k]), 2)
+        def swept(k: int, items: Iterable[tuple], totals: Totals = totals, turn: int = turn) -> Iterator[tuple[int, tuple]]:
+            here = Dishes(items, codes, parts)
+            *_, (tables, parent_tables, _) = here.sweep(totals, np.random.default_rng([turn, k]), 2)
             yield from here.report(k, turn, tables, parent_tables)
         reports = dishes.union(answers).mapPartitionsWithIndex(swept).partitionBy(parts)
         totals = summed(reports, turn)
         answers = first.union(reports).mapPartitions(lambda items, turn=turn: answer(items, turn)).partitionBy(parts)
-    known = context.broadcast(totals)
 
     def score_rare(k: int, items: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        here, totals = Dishes(items, shared.value, parts), known.value
+        here = Dishes(items, codes, parts)
         chances = here.probabilities(totals, np.random.default_rng([SWEEPS + 1, k]))
         number = np.full(len(here.words), _OTHER)
         number[here.shared] = here.number
@@ -371,14 +385,14 @@ def score_documents(docs: DataFrame, coded: int = CODED, tabled: int = TABLED) -
     model = context.broadcast(np.log10(table))
 
     def score_common(rows: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-        logs, counts = model.value, known.value.counts
-        codes = Codes(shared.value.hashes[: len(counts)], len(counts))
-        base = known.value.base(counts)
+        logs, counts = model.value, totals.counts
+        common = Codes(codes.hashes[: len(counts)], len(counts))
+        base = totals.base(counts)
         for row, doc_id, learned, raw in rows:
             words = np.append(word_hashes(raw.lower().split()), np.uint64(_END))
-            dish = codes.of(words)
+            dish = common.of(words)
             before = np.append(0, dish[:-1])
-            mine = (dish < codes.tabled) & (before < codes.tabled)
+            mine = (dish < common.tabled) & (before < common.tabled)
             before, dish = before[mine], dish[mine]
             yield row % parts, ("text", row, doc_id, not learned, len(words), int((counts[dish] > 0).sum()), float(base[dish].sum()), float(logs[before, dish].sum()))
 

@@ -1,7 +1,11 @@
 """Corpus operations against brute force, on small texts made up for the tests."""
 
 import hashlib
+import os
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -241,6 +245,41 @@ def test_frequent_words_are_counted_whole(spark):
     assert len(found) == 5 and found[0] == pitman_yor.word_hashes([b"w77"])[0]
 
 
+def test_most_frequent_words_among_many_equals(spark):
+    """Thousands of words occur once, a hundred twice and one often."""
+    text = " ".join([*(f"w{k}" for k in range(6000)), *(f"w{k}" for k in range(100))] + ["often"] * 3000)
+    docs = spark.createDataFrame([(text, True)], "text string, learned boolean").select("learned", F.col("text").cast("binary").alias("raw"))
+    hashes = {f"w{k}": int(h) for k, h in enumerate(pitman_yor.word_hashes([f"w{k}".encode() for k in range(6000)]).view(np.int64))}
+    ranked = [int(pitman_yor.word_hashes([b"often"]).view(np.int64)[0])] + sorted(hashes[f"w{k}"] for k in range(100)) + sorted(
+        hashes[f"w{k}"] for k in range(100, 6000))
+    for most in (1, 60, 150, 5000, 9000):
+        assert pitman_yor.frequent_words(docs, most).view(np.int64).tolist() == ranked[:most]
+
+
+def test_workers_do_not_need_the_package(tmp_path):
+    """The session's own process finds the package; its Python workers, started elsewhere, do not."""
+    root = str(Path(pieces.__file__).parents[2])
+    script = tmp_path / "job.py"
+    script.write_text(f"""
+import sys
+sys.path.insert(0, {root!r})
+from feedpulse.session import build_session
+from feedpulse.llm import pieces, pitman_yor
+spark = build_session(master="local[2]", shuffle_partitions=2, extra={{"spark.checkpoint.dir": {str(tmp_path / "shared")!r}}})
+docs = spark.createDataFrame([(k, "one two three " * (k + 1)) for k in range(12)], "doc_id long, text string")
+def importable(batches):
+    import importlib.util
+    for batch in batches:
+        yield batch.assign(found=importlib.util.find_spec("feedpulse") is not None)[["found"]]
+assert not docs.mapInPandas(importable, "found boolean").where("found").count()
+assert pitman_yor.score_documents(docs).count() == 12
+assert pieces.encode_documents(docs, giant_chars=60, chunk_chars=30).where("restored").count() == 12
+""")
+    env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-3000:]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
