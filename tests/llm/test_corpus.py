@@ -145,15 +145,7 @@ def test_byte_network_learns_junk_it_has_not_seen(spark):
     assert 0 <= scored[900]["score"] == scored[901]["score"] <= 1
 
 
-def test_repeated_passages_equal_brute_force(spark):
-    draw = np.random.default_rng(3)
-    base = "".join(draw.choice(list("abcdefgh "), 2500))
-    texts = []
-    for _ in range(60):
-        start, cut = int(draw.integers(0, 1500)), int(draw.integers(0, 300))
-        part = base[start: start + int(draw.integers(350, 1000))]
-        texts.append("".join(draw.choice(list("klmnop"), 40)) + part[:cut] + "X" * int(draw.integers(0, 2)) + part[cut:])
-    texts += ["ab " * n for n in (133, 134, 140, 300)] + ["x" * 400, "x" * 401, None, "", base[:400], base[:400]]
+def assert_repeats_equal_brute_force(spark, texts):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = {r["doc_id"]: r for r in repeated_passages.summarize_repeats(frame).collect()}
     raw = [(text or "").encode() for text in texts]
@@ -167,6 +159,26 @@ def test_repeated_passages_equal_brute_force(spark):
         assert (found[doc_id]["n_removed"], found[doc_id]["kept_sha256"]) == (gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    draw = np.random.default_rng(3)
+    base = "".join(draw.choice(list("abcdefgh "), 2500))
+    texts = []
+    for _ in range(60):
+        start, cut = int(draw.integers(0, 1500)), int(draw.integers(0, 300))
+        part = base[start: start + int(draw.integers(350, 1000))]
+        texts.append("".join(draw.choice(list("klmnop"), 40)) + part[:cut] + "X" * int(draw.integers(0, 2)) + part[cut:])
+    texts += ["ab " * n for n in (133, 134, 140, 300)] + ["x" * 400, "x" * 401, None, "", base[:400], base[:400]]
+    assert_repeats_equal_brute_force(spark, texts)
+
+
+def test_passages_repeated_within_a_text_are_removed_whole(spark):
+    """Blocks of random letters, repeated up to somewhere in the fourth copy, where neighbouring keys lie a multiple of a cell apart."""
+    texts = []
+    for seed, size, cut in ((202, 288, 105), (245, 338, 139), (336, 224, 115)):
+        texts.append(("".join(np.random.default_rng(seed).choice(list("abcdefgh "), size)) * 4)[:-cut])
+    assert_repeats_equal_brute_force(spark, texts)
+
+
 def test_mix_meets_targets(docs):
     shares = mixing.document_shares(docs).toPandas()
     assert len(shares) == docs.count()
