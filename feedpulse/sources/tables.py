@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedpulse.session import pin_utc, table_path
+from feedpulse.session import fit_shuffles, pin_utc, table_path
 from feedpulse.sources.schemas import SCHEMAS
 
 
@@ -105,6 +105,13 @@ def read_day_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "day_marks")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of a table's files; 0 without the table."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getContentSummary(folder).getLength() if store.exists(folder) else 0
+
+
 def finished_dates(spark: SparkSession, path: str) -> list[dt.date]:
     """Dates D of the completely written tables ``path``/through=D."""
     jvm = spark.sparkContext._jvm
@@ -125,6 +132,7 @@ class Logs:
 
     def __post_init__(self) -> None:
         pin_utc(self.spark)
+        fit_shuffles(self.spark, sum(stored_bytes(self.spark, table_path(self.data_dir, name)) for name in ("feed_actions", "message_actions")))
 
     @property
     def feed(self) -> DataFrame:
