@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 OUTPUT_ROOT_CONF = "feedpulse.output.root"
 TASK_INPUT_BYTES = 4 << 20
 TASK_SHUFFLE_BYTES = 8 << 20
+TASK_FILE_BYTES = 32 << 20
 
 
 def build_session(master: str = "local[*]", app_name: str = "feedpulse", shuffle_partitions: int = 8,
@@ -37,15 +38,17 @@ def pin_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
-    """Lets the number of shuffle partitions grow with the input, so that what one task aggregates does not.
+def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Lets the number of tasks grow with the input, so that what one of them sorts or aggregates does not.
 
-    Log rows take up to 50 times as much memory in an aggregate as in their files. Small partitions are still merged, and
-    streams keep the session's own number, which their stored state depends on.
+    Log rows take up to 50 times as much memory in an aggregate as in their files, so tasks also read less of these at once than
+    Spark's 128 MB. Small shuffle partitions are still merged, and streams keep the session's own number, which their stored
+    state depends on.
     """
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes // TASK_INPUT_BYTES)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_SHUFFLE_BYTES)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", TASK_FILE_BYTES)
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedpulse.session import fit_shuffles, pin_utc, table_path
+from feedpulse.session import fit_tasks, pin_utc, table_path
 from feedpulse.sources.schemas import SCHEMAS
 
 
@@ -132,7 +132,7 @@ class Logs:
 
     def __post_init__(self) -> None:
         pin_utc(self.spark)
-        fit_shuffles(self.spark, sum(stored_bytes(self.spark, table_path(self.data_dir, name)) for name in ("feed_actions", "message_actions")))
+        fit_tasks(self.spark, sum(stored_bytes(self.spark, table_path(self.data_dir, name)) for name in ("feed_actions", "message_actions")))
 
     @property
     def feed(self) -> DataFrame:
