@@ -43,12 +43,13 @@ def fit_tasks(spark: SparkSession, input_bytes: int) -> None:
 
     Log rows take up to 50 times as much memory in an aggregate as in their files, so tasks also read less of these at once than
     Spark's 128 MB. Small shuffle partitions are still merged, and streams keep the session's own number, which their stored
-    state depends on.
+    state depends on. A session that asks for smaller tasks keeps them.
     """
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), input_bytes // TASK_INPUT_BYTES)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_SHUFFLE_BYTES)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", TASK_FILE_BYTES)
+    size_of = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name, most in (("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_SHUFFLE_BYTES), ("spark.sql.files.maxPartitionBytes", TASK_FILE_BYTES)):
+        spark.conf.set(name, min(size_of(spark.conf.get(name)), most))
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

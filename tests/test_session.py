@@ -23,6 +23,18 @@ def test_tasks_read_less_than_a_whole_large_file(spark, tmp_path):
     assert spark.read.text(str(tmp_path / "lines.txt")).rdd.getNumPartitions() >= (1 << 30) // TASK_FILE_BYTES
 
 
+def test_a_session_keeps_its_own_smaller_tasks(spark):
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    earlier = [spark.conf.get(name) for name in names]
+    for name in names:
+        spark.conf.set(name, "2m")
+    fit_tasks(spark, 0)
+    found = [spark.conf.get(name) for name in names]
+    for name, value in zip(names, earlier):
+        spark.conf.set(name, value)
+    assert found == [str(2 << 20)] * 2
+
+
 def test_stored_bytes_of_files_folders_and_missing_tables(spark, tmp_path):
     (tmp_path / "folder").mkdir()
     for name in ("one", "folder/two", "folder/three"):
